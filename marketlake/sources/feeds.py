@@ -41,10 +41,17 @@ def newest_poll_per_day(df: DataFrame) -> DataFrame:
     return picked.select("symbol", "date", *[F.col(f"_row.{c}").alias(c) for c in value_cols])
 
 
-def daily_feed(daily_bars: DataFrame, as_of=None, symbols=None) -> DataFrame:
-    """Validated daily feed known at the end of ``as_of``: NaN as NULL, newest poll per day."""
+def daily_feed(daily_bars: DataFrame, as_of=None, symbols=None,
+               polled_until: dt.datetime | None = None) -> DataFrame:
+    """Validated daily feed: NaN as NULL, newest poll per (symbol, date).
+
+    Only polls before the end of ``as_of`` (UTC) count, or before
+    ``polled_until`` when that is given instead.
+    """
     df = typed_daily_bars(daily_bars)
-    if as_of is not None:
+    if polled_until is not None:
+        df = polled_before(df, polled_until)
+    elif as_of is not None:
         df = polled_before(df, end_of_day(as_of))
     if symbols is not None:
         df = df.filter(F.col("symbol").isin(list(symbols)))
