@@ -9,6 +9,7 @@ return what the run produced.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -325,8 +326,15 @@ def rebase_100(spark, folder, symbols=None, n: int = 252):
 
 
 def daily_range(spark, folder, symbol=None, n: int = 60):
-    sym = symbol if symbol is not None else _first_listed(spark, folder, "column_name")
-    return analytics.daily_range(_t(spark, folder, "prices"), sym, n)
+    """High minus low of one symbol (default: the first listed symbol with stored prices)."""
+    prices = _t(spark, folder, "prices")
+    sym = symbol
+    if sym is None:
+        stored = prices.select(F.col("symbol").alias("column_name")).distinct()
+        row = (load_universe(_t(spark, folder, "universe")).join(stored, "column_name")
+               .orderBy("ordinal").select("column_name").first())
+        sym = row[0] if row is not None else _first_listed(spark, folder, "column_name")
+    return analytics.daily_range(prices, sym, n)
 
 
 def table_stats(spark, folder):
@@ -473,8 +481,7 @@ GROUP BY s.yf_ticker
 def sql_query(spark, folder, text: str = ANALYST_SQL, args=None):
     tables = {n: _t(spark, folder, n) for n in ("prices", "adjusted_prices", "securities", "bars")}
     bound = args if args is not None else {
-        "start": F.lit("2025-01-01").cast("date"), "end": F.lit(AS_OF).cast("date"),
-        "active": True}
+        "start": dt.date(2025, 1, 1), "end": dt.date.fromisoformat(AS_OF), "active": True}
     return run_sql(spark, tables, text, bound)
 
 
@@ -498,5 +505,5 @@ def jdbc_roundtrip(spark, folder, url: str | None = None):
     jdbc.write_table(adjusted, target, "ADJUSTED_PRICES")
     return jdbc.read_query(
         spark, target,
-        "SELECT s.yf_ticker, a.\"date\", a.adj_close, a.volume FROM ADJUSTED_PRICES a "
-        "JOIN SECURITIES s ON a.security_id = s.security_id")
+        'SELECT s."yf_ticker", a."date", a."adj_close", a."volume" FROM ADJUSTED_PRICES a '
+        'JOIN SECURITIES s ON a."security_id" = s."security_id"')
