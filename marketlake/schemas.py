@@ -93,14 +93,41 @@ FILES_PROCESSED = TableSpec(
     "files_processed", "filename STRING, processed_at TIMESTAMP, rows_ingested INT",
     ("filename",))
 
+# Streams keep the polls they have seen (so results never depend on how polls
+# were split into micro-batches) and what each live update was based on.
+DAILY_POLLS = TableSpec(
+    "daily_polls",
+    "symbol STRING, date DATE, open DOUBLE, high DOUBLE, low DOUBLE, close DOUBLE, "
+    "adj_close DOUBLE, volume DOUBLE, polled_at TIMESTAMP",
+    ("symbol", "date", "polled_at"), ("poll_day",))
+
+INTERVAL_POLLS = TableSpec(
+    "interval_polls",
+    "symbol STRING, interval STRING, ts TIMESTAMP, open DOUBLE, high DOUBLE, low DOUBLE, "
+    "close DOUBLE, volume DOUBLE, polled_at TIMESTAMP",
+    ("symbol", "interval", "ts", "polled_at"), ("interval", "poll_day"))
+
+LIVE_PRICES = TableSpec(
+    "live_prices",
+    f"field STRING, date DATE, symbol STRING, value {PRICE}, source_date DATE, polled_at TIMESTAMP",
+    ("field", "date", "symbol"), ("field", "month"))
+
+ADJUSTED_POLL_MARKS = TableSpec(
+    "adjusted_poll_marks",
+    "security_id BIGINT, date DATE, first_polled_at TIMESTAMP, last_polled_at TIMESTAMP, "
+    "stored_before BOOLEAN",
+    ("security_id", "date"), ("month",))
+
 STORED_TABLES = {spec.name: spec for spec in (
     SECURITIES, ADJUSTED_PRICES, CORPORATE_ACTIONS, PRICES, SLOPES, BARS, NAMES, SOURCES,
-    IDENTITY, INDEX_MEMBERSHIP, FUNDAMENTALS, FILES_PROCESSED)}
+    IDENTITY, INDEX_MEMBERSHIP, FUNDAMENTALS, FILES_PROCESSED, DAILY_POLLS, INTERVAL_POLLS,
+    LIVE_PRICES, ADJUSTED_POLL_MARKS)}
 
 # Derived partition columns, computed from a column of the table.
 PARTITION_COLUMNS = {
     "month": lambda: F.trunc(F.col("date"), "MM"),
     "day": lambda: F.to_date(F.col("ts")),
+    "poll_day": lambda: F.to_date(F.col("polled_at")),
 }
 
 

@@ -49,6 +49,13 @@ class Warehouse:
         except Exception:
             return None
 
+    def read_seed(self, name: str) -> DataFrame:
+        """The table as it was before any write of this store."""
+        seeded = self._seeded(name)
+        spec = self.spec(name)
+        return conform(seeded, spec) if seeded is not None else self.spark.createDataFrame(
+            [], spec.schema)
+
     def exists(self, name: str) -> bool:
         return self.written(name) or self._seeded(name) is not None
 
@@ -74,6 +81,8 @@ class Warehouse:
         if spec.partition_by:
             writer = writer.partitionBy(*spec.partition_by)
         writer.parquet(self.path(spec.name))
+        # Later reads must list the files this write left behind.
+        self.spark.catalog.refreshByPath(self.path(spec.name))
 
     def create_if_absent(self, name: str) -> bool:
         """Create an empty table with its fixed schema; True if it was created."""
