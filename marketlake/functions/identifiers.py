@@ -37,7 +37,7 @@ def column_style(alias: Column) -> Column:
 
 
 def slope_style(alias: Column) -> Column:
-    plain = _digit_prefix(F.translate(F.lower(alias), "- ^.", "___"))
+    plain = _digit_prefix(F.translate(F.lower(alias), "- .^", "___"))
     return F.coalesce(_index_name(alias), plain)
 
 

@@ -4,7 +4,7 @@ WITH a AS (
   WHERE ticker IS NOT NULL),
 s AS (
   SELECT alias, translate(lower(alias), '- ', '__') AS tb, translate(lower(alias), '- ^', '__') AS cl,
-         translate(lower(alias), '- ^.', '___') AS sl
+         translate(lower(alias), '- .^', '___') AS sl
   FROM a WHERE alias <> '')
 SELECT alias,
   CASE WHEN regexp_matches(tb, '^[0-9]') THEN 't_' || tb ELSE tb END AS table_style,

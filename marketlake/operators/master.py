@@ -14,7 +14,8 @@ def profile_names(profiles: DataFrame) -> DataFrame:
     name = F.when(F.col("long_name").isNull() | (F.col("long_name") == ""),
                   F.col("short_name")).otherwise(F.col("long_name"))
     return profiles.select(F.col("symbol").alias("yf_ticker"), name.alias("profile_name"),
-                           F.col("exchange").alias("profile_exchange"))
+                           F.col("exchange").alias("profile_exchange"),
+                           F.lit(True).alias("_has_profile"))
 
 
 def securities_merge(universe: DataFrame, profiles: DataFrame, securities: DataFrame,
@@ -50,7 +51,7 @@ def securities_merge(universe: DataFrame, profiles: DataFrame, securities: DataF
         "listed_date", "delisted_date", "notes", "created_at",
         F.when(changed, now).otherwise(F.col("updated_at")).alias("updated_at"),
         F.lit(True).alias("_was_stored"), is_listed.alias("_listed_now"),
-        (is_listed & F.col("profile_name").isNull()).alias("_no_profile"))
+        (is_listed & F.col("_has_profile").isNull()).alias("_no_profile"))
 
     # New symbols: ids continue after the largest stored id, in file order.
     # The ranking runs over the new symbols only (at most the symbol list).
@@ -65,7 +66,7 @@ def securities_merge(universe: DataFrame, profiles: DataFrame, securities: DataF
         F.lit(None).cast("date").alias("delisted_date"), F.lit(None).cast("string").alias("notes"),
         now.alias("created_at"), now.alias("updated_at"),
         F.lit(False).alias("_was_stored"), F.lit(True).alias("_listed_now"),
-        F.col("profile_name").isNull().alias("_no_profile"))
+        F.col("_has_profile").isNull().alias("_no_profile"))
     result = kept.unionByName(added)
     report = result.agg(
         F.count_if(~F.col("_was_stored")).alias("inserted"),

@@ -15,12 +15,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from marketlake.schemas import STORED_TABLES, TableSpec, conform, with_partitions
 from marketlake.session import configure, work_root
 from marketlake.sources.tables import load
 
 
+DERIVED_PARTITION_TYPES = {"month": DateType(), "day": DateType(), "poll_day": DateType()}
+
+
+def read_schema(spec: TableSpec) -> StructType:
+    schema = StructType(list(spec.schema.fields))
+    for col in spec.partition_by:
+        if col not in spec.columns:
+            schema = schema.add(StructField(col, DERIVED_PARTITION_TYPES[col]))
+    return schema
+
+
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str, seed_folder: str | None = None):
         self.spark = configure(spark)
@@ -66,7 +78,9 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         spec = self.spec(name)
         if self.written(name):
-            return conform(self.spark.read.parquet(self.path(name)), spec)
+            # The declared schema also types the partition columns; inference
+            # would read an interval value such as '1d' as a number.
+            return conform(self.spark.read.schema(read_schema(spec)).parquet(self.path(name)), spec)
         seeded = self._seeded(name)
         if seeded is not None:
             return conform(seeded, spec)
