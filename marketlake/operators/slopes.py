@@ -114,10 +114,14 @@ def rolling_slopes(adjusted_prices: DataFrame, securities: DataFrame,
     # Days before the first output only matter inside the longest window.
     first_idx = max(0, out_first - max(lookbacks) + 1)
     cal = cal.filter(F.col("day_idx").between(first_idx, last_idx))
+    prices = adjusted_prices.select("security_id", "date", "adj_close")
+    if first_idx > 0:
+        # Prune the scan (and date partitions) to the days the windows need.
+        first_date = cal.filter(F.col("day_idx") == first_idx).select("date").first()[0]
+        prices = prices.filter(F.col("date") >= F.lit(first_date))
 
     ids = active_ids(securities)
-    points = (adjusted_prices.select("security_id", "date", "adj_close")
-              .filter(F.col("adj_close").isNotNull())
+    points = (prices.filter(F.col("adj_close").isNotNull())
               .join(ids, "security_id", "left_semi")
               .join(F.broadcast(cal), "date")
               .select("security_id", "day_idx", _micros(F.col("adj_close")).alias("y"),
