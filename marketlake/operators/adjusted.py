@@ -13,14 +13,15 @@ from marketlake.operators.master import attach_security_id
 ADJUSTED_COLUMNS = ["security_id", "date", "raw_close", "adj_factor", "adj_close", "volume"]
 
 
-def adjustment_factors(feed: DataFrame, securities: DataFrame) -> DataFrame:
+def adjustment_factors(feed: DataFrame, securities: DataFrame, keep=()) -> DataFrame:
     """Validated adjusted rows from feed rows (one per symbol and date, NaN as NULL).
 
     Unknown symbols are dropped; rows with NULL close or adjusted close, or
     a zero close, are dropped (negative prices pass).  Prices keep six
     places and the factor ten, rounding the exact binary value half to even;
     the factor is computed from the unrounded doubles.  Volume is truncated
-    toward zero and stays NULL when missing.
+    toward zero and stays NULL when missing.  ``keep`` names feed columns
+    to carry along (such as the poll time).
     """
     rows = attach_security_id(feed, securities).filter(
         F.col("close").isNotNull() & F.col("adj_close").isNotNull() & (F.col("close") != 0))
@@ -29,7 +30,7 @@ def adjustment_factors(feed: DataFrame, securities: DataFrame) -> DataFrame:
         round_half_even_exact(F.col("close"), 6).alias("raw_close"),
         round_half_even_exact(F.col("adj_close") / F.col("close"), 10).alias("adj_factor"),
         round_half_even_exact(F.col("adj_close"), 6).alias("adj_close"),
-        truncate_volume(F.col("volume")).alias("volume"))
+        truncate_volume(F.col("volume")).alias("volume"), *keep)
 
 
 def price_rounding(daily_bars: DataFrame) -> DataFrame:

@@ -14,7 +14,8 @@ from marketlake.functions.dates import as_date, as_timestamp, start_of_day
 from marketlake.operators.adjusted import round_price_column
 from marketlake.operators.calendar import proxy_calendar, require_calendar
 from marketlake.operators.reshape import universe_grid
-from marketlake.sources.feeds import daily_feed, download_at
+from marketlake.sources.feeds import daily_feed, download_at, nan_as_null
+from marketlake.sources.tables import typed_daily_bars
 from marketlake.sources.universe import universe_load
 from marketlake.sources.warehouse import Warehouse
 
@@ -84,20 +85,51 @@ def wide_initial_load(store: Warehouse, daily_bars: DataFrame, universe: DataFra
     return table, verify
 
 
-def latest_values(download: DataFrame, uni: DataFrame, fields=FIELDS) -> DataFrame:
+def latest_values(download: DataFrame, uni: DataFrame, fields=FIELDS,
+                  keys=()) -> DataFrame:
     """Per listed symbol and field: the value on the latest date where it is
-    non-NULL, and that date; NULL for both when there is none."""
+    non-NULL, and that date; NULL for both when there is none.
+
+    ``keys`` are extra grouping columns of ``download`` (one result per key
+    value and listed symbol); without keys every listed symbol gets a row.
+    """
+    keys = list(keys)
     aggs = []
     for f in fields:
         when_set = F.when(F.col(f).isNotNull(), F.col("date"))
         aggs += [F.max_by(F.col(f), when_set).alias(f"{f}_value"), F.max(when_set).alias(f"{f}_date")]
-    per_symbol = download.groupBy("symbol").agg(*aggs)
-    keyed = uni.select("yf_ticker", "column_name").join(
-        per_symbol.withColumnRenamed("symbol", "yf_ticker"), "yf_ticker", "left")
-    stacked = keyed.select("column_name", F.explode(F.array(*[
+    per_symbol = download.groupBy(*keys, "symbol").agg(*aggs).withColumnRenamed("symbol", "yf_ticker")
+    if keys:
+        base = universe_grid(download.select(*keys).distinct(), uni).select(*keys, "yf_ticker",
+                                                                           "column_name")
+    else:
+        base = uni.select("yf_ticker", "column_name")
+    keyed = base.join(per_symbol, [*keys, "yf_ticker"], "left")
+    stacked = keyed.select(*keys, "column_name", F.explode(F.array(*[
         F.struct(F.lit(f).alias("field"), F.col(f"{f}_value").alias("value"),
                  F.col(f"{f}_date").alias("source_date")) for f in fields])).alias("_v"))
-    return stacked.select("column_name", "_v.field", "_v.value", "_v.source_date")
+    return stacked.select(*keys, "column_name", "_v.field", "_v.value", "_v.source_date")
+
+
+def live_rows(polls: DataFrame, universe: DataFrame, times: DataFrame,
+              fields=FIELDS) -> DataFrame:
+    """Live upsert rows for many target dates at once.
+
+    ``times`` has one row per target ``date`` with its poll time ``at`` (a
+    handful of rows: the dates one stream batch touches), so it is broadcast
+    and each poll is matched to the targets at or after it.  Per target and
+    symbol the newest poll at or before ``at`` is the download.
+    """
+    uni = universe_load(universe)
+    listed = listed_feed(nan_as_null(typed_daily_bars(polls)), uni)
+    targets = times.select(F.col("date").alias("target"), "at")
+    cand = listed.join(F.broadcast(targets), F.col("polled_at") <= F.col("at"))
+    last = cand.groupBy("target", "symbol").agg(F.max("polled_at").alias("polled_at"))
+    download = (cand.join(last, ["target", "symbol", "polled_at"], "left_semi")
+                .dropDuplicates(["target", "symbol", "date"]))
+    values = latest_values(download, uni, fields, keys=["target"])
+    return values.select("field", F.col("target").alias("date"), F.col("column_name").alias("symbol"),
+                         round_price_column(F.col("value")).alias("value"), "source_date")
 
 
 def wide_live_upsert(store: Warehouse, daily_bars: DataFrame, universe: DataFrame,

@@ -29,10 +29,7 @@ def poll_rows(batch: DataFrame, securities: DataFrame) -> DataFrame:
     newest = counted.groupBy("polled_at").agg(F.max("date").alias("date"))
     rows = counted.join(newest, ["polled_at", "date"], "left_semi").dropDuplicates(
         ["symbol", "date", "polled_at"])
-    adj = adjustment_factors(rows, securities)
-    return adj.join(rows.select("symbol", "date", "polled_at").join(
-        securities.select(F.col("yf_ticker").alias("symbol"), "security_id"), "symbol"),
-        KEYS).dropDuplicates(KEYS + ["polled_at"])
+    return adjustment_factors(rows, securities, keep=["polled_at"])
 
 
 def handle_batch(store: Warehouse, batch: DataFrame, run_at) -> None:
@@ -85,8 +82,9 @@ def handle_batch(store: Warehouse, batch: DataFrame, run_at) -> None:
 def stream_adjusted_prices(store: Warehouse, landing: str, checkpoint: str, run_at,
                            once: bool = True,
                            max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run the stream; returns the adjusted rows of every day a poll updated."""
+    """Run the stream; returns all adjusted rows of every day a poll updated."""
     stream = file_stream(store.spark, landing, DAILY_POLLS.schema, max_files_per_trigger)
     run_available(stream, lambda df, _id: handle_batch(store, df, run_at), checkpoint, once)
-    touched = store.read("adjusted_poll_marks").select(*KEYS)
-    return store.read("adjusted_prices").join(touched, KEYS, "left_semi").select(*ADJUSTED_COLUMNS)
+    days = store.read("adjusted_poll_marks").select("date").distinct()
+    return (store.read("adjusted_prices").join(F.broadcast(days), "date", "left_semi")
+            .select(*ADJUSTED_COLUMNS))

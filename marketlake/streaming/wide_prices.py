@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.dates import in_market_session
-from marketlake.plans.wide import wide_live_upsert
+from marketlake.plans.wide import PRICE_COLUMNS, live_rows, overwrite_dates
 from marketlake.schemas import DAILY_POLLS
 from marketlake.sources.warehouse import Warehouse
 from marketlake.streaming.runner import file_stream, run_available
@@ -26,26 +26,29 @@ def handle_batch(store: Warehouse, universe: DataFrame, batch: DataFrame) -> Non
             return
         store.append("daily_polls", batch)
         counted = batch.filter(in_market_session(F.col("polled_at")))
-        newest = {r["date"]: r["at"] for r in counted.groupBy(F.to_date("polled_at").alias("date"))
-                  .agg(F.max("polled_at").alias("at")).collect()}  # one row per poll date
+        # One row per poll date: the newest counted poll of that date in the batch.
+        newest = counted.groupBy(F.to_date("polled_at").alias("date")).agg(
+            F.max("polled_at").alias("at"))
+        applied = store.read("live_prices").groupBy("date").agg(
+            F.max("polled_at").alias("applied"))
         oldest_new = batch.agg(F.min("polled_at")).first()[0]
-        applied = {r["date"]: r["polled_at"] for r in store.read("live_prices")
-                   .groupBy("date").agg(F.max("polled_at").alias("polled_at")).collect()}
-        todo = {}
-        for day, at in applied.items():
-            if at is not None and oldest_new is not None and oldest_new <= at:
-                todo[day] = at
-        for day, at in newest.items():
-            if day not in applied or applied[day] is None or at > applied[day]:
-                todo[day] = at if day not in todo else max(todo[day], at)
-        archive = store.read("daily_polls")
-        for day, at in sorted(todo.items()):
-            rows, _ = wide_live_upsert(store, archive, universe, at)
-            live = rows.withColumn("polled_at", F.lit(at))
-            old = store.partitions_of("live_prices", live.select(
-                "field", F.trunc("date", "MM").alias("month"))).drop("month")
-            keep = old.join(live.select("field", "date").distinct(), ["field", "date"], "left_anti")
-            store.replace_partitions("live_prices", keep.unionByName(live.select(*keep.columns)))
+        # Dates to recompute: a newer counted poll arrived, or an older poll
+        # arrived that an applied date's download may now include.
+        times = (newest.join(applied, "date", "full_outer")
+                 .select("date", F.greatest("at", "applied").alias("at"),
+                         ((F.col("applied").isNull() | (F.col("at") > F.col("applied")))
+                          | (F.col("applied") >= F.lit(oldest_new))).alias("todo"))
+                 .filter("todo").drop("todo").checkpoint(eager=True))
+        if times.isEmpty():
+            return
+        rows = live_rows(store.read("daily_polls"), universe, times).join(
+            F.broadcast(times), "date").checkpoint(eager=True)
+        live = rows.withColumnRenamed("at", "polled_at")
+        old = store.partitions_of("live_prices", live.select(
+            "field", F.trunc("date", "MM").alias("month"))).drop("month")
+        keep = old.join(live.select("field", "date").distinct(), ["field", "date"], "left_anti")
+        store.replace_partitions("live_prices", keep.unionByName(live.select(*keep.columns)))
+        overwrite_dates(store, rows.select(*PRICE_COLUMNS))
     finally:
         batch.unpersist()
 
