@@ -208,6 +208,19 @@ def adjusted_initial_load(spark, folder, as_of=AS_OF):
     return table
 
 
+def corporate_actions_log(spark, folder, as_of=AS_OF, runs: int = 2):
+    """The corporate-action log after the weekly factor refresh ran ``runs`` times.
+
+    Actions are keyed by (security_id, action_date), so reruns log nothing new.
+    """
+    store = _store(spark, folder, "corporate_actions_log")
+    bars = _t(spark, folder, "daily_bars")
+    for _ in range(runs):
+        adj_plans.adjusted_refresh(store, bars, as_of, run_at=RUN_AT)
+    return store.read("corporate_actions").select(
+        "security_id", "action_date", "action_type", "factor", "description")
+
+
 def corporate_actions(spark, folder, threshold: float = 0.01):
     return adj_ops.corporate_actions(_t(spark, folder, "adjusted_prices"), threshold)
 
