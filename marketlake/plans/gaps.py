@@ -92,9 +92,14 @@ def gap_repair_run(store: Warehouse, daily_bars: DataFrame, universe: DataFrame,
                    as_of="2025-11-28", days_back: int = 30,
                    lookbacks=LOOKBACKS) -> DataFrame:
     """Refill wide and adjusted prices, then slopes (after the adjusted fill),
-    and summarise missing and filled counts per table, family and overall."""
+    and summarise per table, family and overall the days missing before the
+    run and the days (adjusted: security-days) filled."""
     spark = store.spark
     rows: list[tuple[str, str, int, int]] = []
+    # Slope gaps as they stand before any fill (the adjusted fill adds days).
+    slope_missing = {int(r["lookback"]): int(r["missing"]) for r in slope_plans.missing_slope_dates(
+        store.read("adjusted_prices"), store.read("slopes"), as_of, days_back, lookbacks)
+        .groupBy("lookback").agg(F.count("*").alias("missing")).collect()}
     _, wide_report = wide_plans.wide_gap_fill(store, daily_bars, universe, as_of, days_back)
     by_field = {r["field"]: r for r in wide_report.collect()}
     for table, field in WIDE_TABLES.items():
@@ -107,6 +112,6 @@ def gap_repair_run(store: Warehouse, daily_bars: DataFrame, universe: DataFrame,
     by_lb = {int(r["lookback"]): r for r in slope_report.collect()}
     for n in lookbacks:
         r = by_lb.get(int(n))
-        rows.append(("slope", f"slope_{n}", int(r["missing"]) if r else 0,
+        rows.append(("slope", f"slope_{n}", slope_missing.get(int(n), 0),
                      int(r["filled"]) if r else 0))
     return summarize(rows, spark)

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from marketlake.functions.dates import month_bucket
+
 PRICE = "decimal(18,6)"
 RATIO = "decimal(18,10)"
 FUNDAMENTAL = "decimal(38,10)"
@@ -125,7 +127,7 @@ STORED_TABLES = {spec.name: spec for spec in (
 
 # Derived partition columns, computed from a column of the table.
 PARTITION_COLUMNS = {
-    "month": lambda: F.trunc(F.col("date"), "MM"),
+    "month": lambda: month_bucket(F.col("date")),
     "day": lambda: F.to_date(F.col("ts")),
     "poll_day": lambda: F.to_date(F.col("polled_at")),
 }
