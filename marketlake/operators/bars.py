@@ -73,7 +73,7 @@ def append_after_watermark(polls: DataFrame, stored_bars: DataFrame) -> DataFram
     norm = _normalized(polls)
     keys = ["symbol", "interval", "polled_at", "ts"]
     one_per_ts = norm.groupBy(*keys).agg(
-        F.max_by(F.struct(*PRICES4, "volume"), F.col("orig_ts")).alias("_b"))
+        *[F.max_by(c, "orig_ts").alias(c) for c in (*PRICES4, "volume")])
     per_poll = one_per_ts.groupBy("symbol", "interval", "polled_at").agg(
         F.max("ts").alias("poll_max"))
     earlier = (Window.partitionBy("symbol", "interval").orderBy("polled_at")
@@ -87,8 +87,7 @@ def append_after_watermark(polls: DataFrame, stored_bars: DataFrame) -> DataFram
         F.col("mark").isNull() | (F.col("ts") > F.col("mark")))
     return fresh.select(
         "symbol", "interval", "ts",
-        *[round_half_up_exact(F.col(f"_b.{p}"), 6).alias(p) for p in PRICES4],
-        F.col("_b.volume").alias("volume"))
+        *[round_half_up_exact(F.col(p), 6).alias(p) for p in PRICES4], "volume")
 
 
 def daily_last_close(bars: DataFrame, limit_days: int | None = None) -> DataFrame:

@@ -28,17 +28,28 @@ def polled_before(df: DataFrame, cutoff: dt.datetime) -> DataFrame:
     return df.filter(F.col("polled_at") < F.lit(cutoff))
 
 
+def latest_by(df: DataFrame, keys, order: str) -> DataFrame:
+    """Per key, every other column taken from the row with the greatest ``order``.
+
+    One ``max_by`` per column (rather than over a struct) keeps the
+    aggregation in fixed-width hash buffers with partial aggregation before
+    the shuffle.  Ties on ``order`` occur only between exact copies, so the
+    columns always come from the same row.
+    """
+    keys = list(keys)
+    values = [c for c in df.columns if c not in keys]
+    aggs = [F.max(order).alias(c) if c == order else F.max_by(c, order).alias(c) for c in values]
+    return df.groupBy(*keys).agg(*aggs).select(*df.columns)
+
+
 def newest_poll_per_day(df: DataFrame) -> DataFrame:
     """One row per (symbol, date): the one with the latest ``polled_at``.
 
-    Within one poll a (symbol, date) appears once except for exact copies, so
-    the pick is deterministic.  ``max_by`` aggregates partially before the
-    shuffle (map-side combine).
+    Within one poll a (symbol, date) appears once except for exact copies,
+    so the pick is deterministic; keys include the date, so a heavily polled
+    symbol is spread over many groups.
     """
-    value_cols = [c for c in df.columns if c not in ("symbol", "date")]
-    picked = df.groupBy("symbol", "date").agg(
-        F.max_by(F.struct(*value_cols), F.col("polled_at")).alias("_row"))
-    return picked.select("symbol", "date", *[F.col(f"_row.{c}").alias(c) for c in value_cols])
+    return latest_by(df, ["symbol", "date"], "polled_at")
 
 
 def daily_feed(daily_bars: DataFrame, as_of=None, symbols=None,
@@ -116,7 +127,4 @@ def interval_bars_scan(interval_bars: DataFrame, symbols=None, interval="1m",
         & (F.col("ts") > F.lit(at - dt.timedelta(days=period_days))) & (F.col("ts") <= F.lit(at)))
     if symbols is not None:
         df = df.filter(F.col("symbol").isin(list(symbols)))
-    values = [c for c in df.columns if c not in ("symbol", "interval", "ts")]
-    picked = df.groupBy("symbol", "interval", "ts").agg(
-        F.max_by(F.struct(*values), F.col("polled_at")).alias("_row"))
-    return picked.select("symbol", "interval", "ts", *[F.col(f"_row.{c}").alias(c) for c in values])
+    return latest_by(df, ["symbol", "interval", "ts"], "polled_at")
