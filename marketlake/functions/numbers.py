@@ -39,9 +39,9 @@ def round_exact(col: Column, scale: int, half_even: bool, precision: int = 18) -
     large for the type give NULL.
 
     Spark casts a double to decimal through its shortest decimal string d.
-    Rounding d equals rounding the binary value unless d sits exactly on a
-    tie; only then the binary value x = mant / 2**s is compared with d
-    using exact integer decimals.
+    For |x| < 2**33 (prices never come close) rounding d equals rounding the
+    binary value unless d sits exactly on a tie; only then the binary value
+    x = mant / 2**s is compared with d using exact integer decimals.
     """
     x = col.cast("double")
     a = F.abs(x)
@@ -65,7 +65,16 @@ def round_exact(col: Column, scale: int, half_even: bool, precision: int = 18) -
     q = F.when(frac == F.lit(0.5), at_tie).when(frac > F.lit(0.5), base + 1).otherwise(base)
     unsigned = (q / F.lit(10 ** scale).cast(f"decimal({scale + 1},0)")).cast(f"decimal({precision},{scale})")
     finite = x.isNotNull() & ~F.isnan(x) & (a < F.lit(min(10.0 ** (precision - scale), 1e12)))
-    return F.when(finite, F.when(x < 0, -unsigned).otherwise(unsigned))
+    exact = F.when(x < 0, -unsigned).otherwise(unsigned)
+    # Fast path: away from a tie, Spark's cast (which rounds the shortest
+    # decimal string) already gives the exact result.  The test runs in
+    # double arithmetic, accurate to far better than the 1e-3 margin while
+    # the scaled value stays below 1e12; only near-ties take the exact path.
+    scaled = a * F.lit(10.0 ** scale)
+    frac = scaled - F.floor(scaled)
+    far_from_tie = (scaled < F.lit(1e12)) & (F.abs(frac - F.lit(0.5)) > F.lit(1e-3))
+    fast = x.cast(f"decimal({precision},{scale})")
+    return F.when(finite, F.when(far_from_tie, fast).otherwise(exact))
 
 
 def round_half_even_exact(col: Column, scale: int, precision: int = 18) -> Column:

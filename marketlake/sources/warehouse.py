@@ -37,6 +37,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str, seed_folder: str | None = None):
         self.spark = configure(spark)
         self.root = root.rstrip("/")
+        if seed_folder is not None and seed_folder.rstrip("/") == self.root:
+            raise ValueError("the seed folder must differ from the store folder")
         self.seed_folder = seed_folder
         work_root(spark)  # make sure a checkpoint folder is set
 
@@ -121,8 +123,10 @@ class Warehouse:
         if self.written(name):
             self._write(ready, spec, "append")
         else:
+            # First write: the seed lives in another folder, so no lineage cut
+            # is needed before writing it together with the new rows.
             base = with_partitions(self.read(name), spec)
-            self._write(base.unionByName(ready).checkpoint(eager=True), spec, "overwrite")
+            self._write(base.unionByName(ready), spec, "overwrite")
         return ready.select(*spec.columns)
 
     def replace_partitions(self, name: str, df: DataFrame) -> DataFrame:
@@ -145,7 +149,7 @@ class Warehouse:
             touched = ready.select(*spec.partition_by).distinct()
             base = with_partitions(self.read(name), spec).join(
                 F.broadcast(touched), list(spec.partition_by), "left_anti")
-            self._write(base.unionByName(ready).checkpoint(eager=True), spec, "overwrite")
+            self._write(base.unionByName(ready), spec, "overwrite")
         return ready.select(*spec.columns)
 
     def partitions_of(self, name: str, keys: DataFrame) -> DataFrame:
