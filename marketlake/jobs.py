@@ -508,7 +508,7 @@ def jdbc_roundtrip(spark, folder, url: str | None = None):
     """Write securities and adjusted prices over JDBC and read a join back.
 
     Without a URL an in-memory embedded Derby database is used; it lives in
-    the driver JVM, so it serves single-process sessions only.
+    the Spark driver JVM, so it serves single-process sessions only.
     """
     target = url or f"jdbc:derby:memory:marketlake_{uuid.uuid4().hex[:8]};create=true"
     securities = _t(spark, folder, "securities").select(

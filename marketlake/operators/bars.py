@@ -98,7 +98,7 @@ def daily_last_close(bars: DataFrame, limit_days: int | None = None) -> DataFram
     """
     df = bars.filter(F.col("close").isNotNull()).withColumn("date", F.to_date("ts"))
     if limit_days is not None:
-        newest = df.agg(F.max("date")).first()[0]  # a driver scalar
+        newest = df.agg(F.max("date")).first()[0]  # a scalar on the Spark driver
         if newest is not None:
             df = df.filter(F.col("date") >= F.lit(newest - dt.timedelta(days=int(limit_days))))
     return df.groupBy("symbol", "date").agg(

@@ -35,7 +35,7 @@ def trading_calendar(adjusted_prices: DataFrame, days_back: int | None = None,
 
 
 def calendar_bounds(calendar: DataFrame) -> tuple[int, object]:
-    """(number of days, latest date) of a calendar, as driver-side scalars."""
+    """(number of days, latest date) of a calendar, as Spark-driver-side scalars."""
     row = calendar.agg(F.count("*").alias("n"), F.max("date").alias("last")).first()
     return int(row["n"]), row["last"]
 

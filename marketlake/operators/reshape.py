@@ -13,7 +13,7 @@ def universe_grid(keys: DataFrame, universe: DataFrame) -> DataFrame:
     key row is expanded with ``sequence(1, U)`` and matched to the symbol
     list by an equi-join on the ordinal.
     """
-    n = universe.count()  # size of the symbol list, a driver scalar
+    n = universe.count()  # size of the symbol list, a scalar on the Spark driver
     if n == 0:
         return keys.sparkSession.createDataFrame(
             [], keys.schema.add("yf_ticker", "string").add("column_name", "string"))
@@ -26,7 +26,7 @@ def pivot_wide(prices: DataFrame, universe: DataFrame, field: str = "close") ->
     """One field as a date-by-symbol matrix, columns in universe order.
 
     The pivot values are the symbol list's column names (collected: the
-    only thing that must reach the driver, to name the output columns).
+    only thing that must reach the Spark driver, to name the output columns).
     Symbols not listed are left out; a listed symbol without data is an
     all-NULL column.
     """

@@ -24,3 +24,42 @@ def test_bar_stream_equals_batch_and_survives_restart(spark, small):
     assert first_rows == sorted(want.collect())
     again = bar_stream.stream_bars(store, f"{base}/landing", f"{base}/ckpt")
     assert sorted(again.collect()) == first_rows
+
+
+def _land(spark, small, base, files):
+    from marketlake.schemas import DAILY_POLLS
+    polls = conform(load(spark, small, "daily_bars"), DAILY_POLLS)
+    polls.repartition(files, "polled_at").write.parquet(f"{base}/landing")
+    return f"{base}/landing"
+
+
+def test_adjusted_stream_split_independent_and_restartable(spark, small):
+    from marketlake.streaming import adjusted_prices as adj_stream
+
+    results = []
+    for files, per_batch in ((1, None), (8, 2)):
+        base = scratch_folder(spark, f"test-adj-{uuid.uuid4().hex[:6]}")
+        landing = _land(spark, small, base, files)
+        store = Warehouse(spark, f"{base}/tables", seed_folder=small)
+        out = adj_stream.stream_adjusted_prices(store, landing, f"{base}/ckpt",
+                                                "2025-11-28 22:00:00",
+                                                max_files_per_trigger=per_batch)
+        results.append(sorted(out.collect()))
+    assert results[0] == results[1] and results[0]
+    again = adj_stream.stream_adjusted_prices(store, landing, f"{base}/ckpt",
+                                              "2025-11-28 22:00:00")
+    assert sorted(again.collect()) == results[1]
+
+
+def test_live_price_stream_split_independent(spark, small):
+    from marketlake.streaming import wide_prices
+
+    results = []
+    for files, per_batch in ((1, None), (6, 2)):
+        base = scratch_folder(spark, f"test-wide-{uuid.uuid4().hex[:6]}")
+        landing = _land(spark, small, base, files)
+        store = Warehouse(spark, f"{base}/tables", seed_folder=small)
+        out = wide_prices.stream_wide_prices(store, load(spark, small, "universe"), landing,
+                                             f"{base}/ckpt", max_files_per_trigger=per_batch)
+        results.append(sorted(out.collect()))
+    assert results[0] == results[1] and results[0]
