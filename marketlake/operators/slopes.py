@@ -4,11 +4,13 @@ slope = (n*Sxy - Sx*Sy) / (n*Sxx - Sx^2), the population covariance of
 (x, y) over the population variance of x, in price per trading day.
 
 Rolling trends use exact running sums instead of sliding-frame aggregates:
-every security's series is laid on the dense trading-day grid, five running
+every security's series is laid on the dense trading-day grid, running
 totals are taken in one window pass, and the total over the last N days is
 ``T(d) - T(d - N)``.  All lookbacks share the same window (one shuffle by
 security, one sort) and the work per row does not grow with N.  Prices
-enter as integer millionths so the sums are exact decimals; only the final
+enter as integer millionths split into high and low 32-bit halves, so every
+running total is an exact BIGINT (no overflow below about 46,000 trading
+days) and decimals appear only in the per-row slope formula; only the final
 ratio is a double.
 
 Two gap modes:
@@ -124,10 +126,11 @@ def rolling_slopes(adjusted_prices: DataFrame, securities: DataFrame,
     points = (prices.filter(F.col("adj_close").isNotNull())
               .join(ids, "security_id", "left_semi")
               .join(F.broadcast(cal), "date")
-              .select("security_id", "day_idx", _micros(F.col("adj_close")).alias("y"),
+              .select("security_id", "day_idx",
+                      _micros(F.col("adj_close")).cast("long").alias("y"),
                       F.lit(0).alias("kind")))
     grid = (ids.withColumn("day_idx", F.explode(F.sequence(F.lit(first_idx), F.lit(last_idx))))
-            .select("security_id", "day_idx", F.lit(None).cast(_MICRO).alias("y"),
+            .select("security_id", "day_idx", F.lit(None).cast("long").alias("y"),
                     F.lit(1).alias("kind")))
     rows = points.unionByName(grid)
 
@@ -140,25 +143,34 @@ def rolling_slopes(adjusted_prices: DataFrame, securities: DataFrame,
     else:
         rows = rows.withColumn("x", F.when(F.col("y").isNotNull(),
                                            F.count("y").over(running).cast("long")))
-    x, y = F.col("x"), F.col("y")
+    x = F.col("x")
+    # y = hi * 2**32 + lo with 0 <= lo < 2**32 (shiftright floors).
+    hi = F.shiftright(F.col("y"), 32)
+    lo = F.col("y") - F.shiftleft(hi, 32)
+
+    def run(col: Column) -> Column:
+        return F.coalesce(F.sum(col).over(running), F.lit(0).cast("long"))
+
     totals = rows.select(
         "security_id", "day_idx", "kind",
-        F.count(y).over(running).alias("t_n"),
-        F.coalesce(F.sum(x).over(running), F.lit(0)).alias("t_sx"),
-        F.coalesce(F.sum(x * x).over(running), F.lit(0)).alias("t_sxx"),
-        F.coalesce(F.sum(y).over(running), F.lit(0).cast("decimal(38,0)")).alias("t_sy"),
-        F.coalesce(F.sum(x.cast("decimal(20,0)") * y).over(running),
-                   F.lit(0).cast("decimal(38,0)")).alias("t_sxy"),
+        F.count("y").over(running).alias("t_n"),
+        run(x).alias("t_sx"), run(x * x).alias("t_sxx"),
+        run(hi).alias("t_syh"), run(lo).alias("t_syl"),
+        run(x * hi).alias("t_sxyh"), run(x * lo).alias("t_sxyl"),
     ).filter(F.col("kind") == 1)
 
     # Same partitioning and ordering as above: no new shuffle or sort.
     by_day = Window.partitionBy("security_id").orderBy("day_idx")
+    two32 = F.lit(2 ** 32).cast("decimal(11,0)")
     cols = {}
     for n in lookbacks:
         def frame(name: str, n=n) -> Column:
             return F.col(name) - F.coalesce(F.lag(name, n).over(by_day), F.lit(0))
-        slope = _slope_from_sums(frame("t_n"), frame("t_sx"), frame("t_sxx"), frame("t_sy"),
-                                 frame("t_sxy"))
+
+        def joined(high: str, low: str) -> Column:
+            return frame(high).cast("decimal(20,0)") * two32 + frame(low).cast("decimal(20,0)")
+        slope = _slope_from_sums(frame("t_n"), frame("t_sx"), frame("t_sxx"),
+                                 joined("t_syh", "t_syl"), joined("t_sxyh", "t_sxyl"))
         cols[f"slope_{n}"] = F.when(F.col("day_idx") >= n - 1, slope)
     result = totals.select("security_id", "day_idx", *[c.alias(k) for k, c in cols.items()])
     result = result.filter(F.col("day_idx") >= out_first).join(F.broadcast(cal), "day_idx")

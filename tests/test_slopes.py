@@ -32,6 +32,7 @@ def _tables(spark, series: dict[int, list]):
     ([10, None, None, 16, 18], 2.0, 4.0),
     ([None, 3, None, 9], 3.0, 6.0),
     ([None, None, 7], None, None),
+    ([-3.5, None, -1.25, -4.0], 0.017857142857142856, -0.25),
 ])
 def test_window_cases(spark, window, positional, compact):
     # Security 2 has a price every day so every date is a calendar day.
