@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.dates import as_timestamp
 from marketlake.operators import snapshots as snap
+from marketlake.operators.joins import broadcast_if_small
 from marketlake.operators.merge import merge_overwrite
 from marketlake.schemas import FUNDAMENTALS, IDENTITY, INDEX_MEMBERSHIP
 from marketlake.sources.warehouse import Warehouse
@@ -28,7 +29,7 @@ def snapshot_ingest(store: Warehouse, workbook_rows: DataFrame,
     dated = snap.snapshot_dates(workbook_rows.join(todo, "filename", "left_semi"))
     quarantined = dated.filter(F.col("status") != "ok").checkpoint(eager=True)
     loadable = dated.filter(F.col("status") == "ok").select("filename")
-    rows = workbook_rows.join(F.broadcast(loadable), "filename", "left_semi")
+    rows = workbook_rows.join(broadcast_if_small(loadable), "filename", "left_semi")
     typed = snap.latest_per_ticker_date(snap.snapshot_normalize(rows)).checkpoint(eager=True)
 
     for spec in (IDENTITY, INDEX_MEMBERSHIP, FUNDAMENTALS):

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from marketlake.functions.dates import as_date, as_timestamp, start_of_day
 from marketlake.operators.adjusted import round_price_column
 from marketlake.operators.calendar import proxy_calendar, require_calendar
+from marketlake.operators.joins import slices
 from marketlake.operators.reshape import universe_grid
 from marketlake.sources.feeds import daily_feed, download_at, nan_as_null
 from marketlake.sources.tables import typed_daily_bars
@@ -115,17 +116,24 @@ def live_rows(polls: DataFrame, universe: DataFrame, times: DataFrame,
               fields=FIELDS) -> DataFrame:
     """Live upsert rows for many target dates at once.
 
-    ``times`` has one row per target ``date`` with its poll time ``at`` (a
-    handful of rows: the dates one stream batch touches), so it is broadcast
-    and each poll is matched to the targets at or after it.  Per target and
-    symbol the newest poll at or before ``at`` is the download.
+    ``times`` has one row per target ``date`` with its poll time ``at``.
+    Per target and listed symbol the download is the newest poll at or
+    before ``at``.  That poll is found on the poll keys alone (one row per
+    symbol and poll, two columns read), matched to the targets by a range
+    join against the broadcast targets; only then are the rows of the
+    chosen polls read, by an equi join on (symbol, poll time).
     """
     uni = universe_load(universe)
-    listed = listed_feed(nan_as_null(typed_daily_bars(polls)), uni)
+    typed = typed_daily_bars(polls)
+    keys = listed_feed(typed.select("symbol", "polled_at").distinct(), uni)
     targets = times.select(F.col("date").alias("target"), "at")
-    cand = listed.join(F.broadcast(targets), F.col("polled_at") <= F.col("at"))
-    last = cand.groupBy("target", "symbol").agg(F.max("polled_at").alias("polled_at"))
-    download = (cand.join(last, ["target", "symbol", "polled_at"], "left_semi")
+    matched = [keys.join(part, F.col("polled_at") <= F.col("at")) for part in slices(targets)]
+    cand = matched[0]
+    for more in matched[1:]:
+        cand = cand.unionByName(more)
+    chosen = cand.groupBy("target", "symbol").agg(F.max("polled_at").alias("polled_at"))
+    rows = listed_feed(nan_as_null(typed), uni)
+    download = (rows.join(chosen, ["symbol", "polled_at"])
                 .dropDuplicates(["target", "symbol", "date"]))
     values = latest_values(download, uni, fields, keys=["target"])
     return values.select("field", F.col("target").alias("date"), F.col("column_name").alias("symbol"),

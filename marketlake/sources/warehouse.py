@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
+from marketlake.operators.joins import broadcast_if_small
 from marketlake.schemas import STORED_TABLES, TableSpec, conform, with_partitions
 from marketlake.session import configure, work_root
 from marketlake.sources.tables import load
@@ -148,7 +149,7 @@ class Warehouse:
         else:
             touched = ready.select(*spec.partition_by).distinct()
             base = with_partitions(self.read(name), spec).join(
-                F.broadcast(touched), list(spec.partition_by), "left_anti")
+                broadcast_if_small(touched), list(spec.partition_by), "left_anti")
             self._write(base.unionByName(ready), spec, "overwrite")
         return ready.select(*spec.columns)
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.dates import in_market_session
+from marketlake.operators.joins import broadcast_if_small
 from marketlake.plans.wide import PRICE_COLUMNS, live_rows, overwrite_dates
 from marketlake.schemas import DAILY_POLLS
 from marketlake.sources.warehouse import Warehouse
@@ -42,7 +43,7 @@ def handle_batch(store: Warehouse, universe: DataFrame, batch: DataFrame) -> Non
         if times.isEmpty():
             return
         rows = live_rows(store.read("daily_polls"), universe, times).join(
-            F.broadcast(times), "date").checkpoint(eager=True)
+            broadcast_if_small(times), "date").checkpoint(eager=True)
         live = rows.withColumnRenamed("at", "polled_at")
         old = store.partitions_of("live_prices", live.select(
             "field", F.trunc("date", "MM").alias("month"))).drop("month")
