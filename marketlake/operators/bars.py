@@ -75,14 +75,23 @@ def append_after_watermark(polls: DataFrame, stored_bars: DataFrame) -> DataFram
     one_per_ts = norm.groupBy(*keys).agg(
         *[F.max_by(c, "orig_ts").alias(c) for c in (*PRICES4, "volume")])
     per_poll = one_per_ts.groupBy("symbol", "interval", "polled_at").agg(
-        F.max("ts").alias("poll_max"))
-    earlier = (Window.partitionBy("symbol", "interval").orderBy("polled_at")
-               .rowsBetween(Window.unboundedPreceding, -1))
-    stored_mark = stored_bars.groupBy("symbol", "interval").agg(F.max("ts").alias("stored_max"))
-    marks = (per_poll.withColumn("prior_max", F.max("poll_max").over(earlier))
-             .join(stored_mark, ["symbol", "interval"], "left")
-             .select("symbol", "interval", "polled_at",
-                     F.greatest("prior_max", "stored_max").alias("mark")))
+        F.max("ts").alias("poll_max")).withColumn("poll_day", F.to_date("polled_at"))
+    # The running maximum over earlier polls is taken in two levels so that
+    # no window holds more than one poll day of one key, however often a
+    # hot symbol is polled: earlier days via their per-day maxima, then the
+    # earlier polls of the same day.
+    key = ["symbol", "interval"]
+    before = Window.unboundedPreceding, -1
+    days = per_poll.groupBy(*key, "poll_day").agg(F.max("poll_max").alias("day_max"))
+    earlier_days = days.select(*key, "poll_day", F.max("day_max").over(
+        Window.partitionBy(*key).orderBy("poll_day").rowsBetween(*before)).alias("days_max"))
+    same_day = Window.partitionBy(*key, "poll_day").orderBy("polled_at").rowsBetween(*before)
+    stored_mark = stored_bars.groupBy(*key).agg(F.max("ts").alias("stored_max"))
+    marks = (per_poll.withColumn("day_prior", F.max("poll_max").over(same_day))
+             .join(earlier_days, [*key, "poll_day"])
+             .join(stored_mark, key, "left")
+             .select(*key, "polled_at",
+                     F.greatest("days_max", "day_prior", "stored_max").alias("mark")))
     fresh = one_per_ts.join(marks, ["symbol", "interval", "polled_at"]).filter(
         F.col("mark").isNull() | (F.col("ts") > F.col("mark")))
     return fresh.select(

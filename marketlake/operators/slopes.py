@@ -7,7 +7,9 @@ Rolling trends use exact running sums instead of sliding-frame aggregates:
 every security's series is laid on the dense trading-day grid, running
 totals are taken in one window pass, and the total over the last N days is
 ``T(d) - T(d - N)``.  All lookbacks share the same window (one shuffle by
-security, one sort) and the work per row does not grow with N.  Prices
+security, one sort) and the work per row does not grow with N.  A security
+has at most one row per trading day, so no window partition outgrows the
+calendar however skewed the securities are.  Prices
 enter as integer millionths split into high and low 32-bit halves, so every
 running total is an exact BIGINT (no overflow below about 46,000 trading
 days) and decimals appear only in the per-row slope formula; only the final

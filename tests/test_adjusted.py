@@ -112,3 +112,38 @@ def test_watermark_cases(spark):
         "close double, volume double, polled_at timestamp")
     out = sorted((r.symbol, r.ts, r.volume) for r in append_after_watermark(polls, stored).collect())
     assert out == [("A", ts(15, 5), 0), ("B", ts(14, 0), 2)]
+
+
+def test_watermark_over_many_polls_and_days_matches_brute_force(spark):
+    # Polls over three days, several a day, some going back in time; one poll
+    # repeats a bar and one row lacks a close (dropped before the marks).
+    base = dt.datetime(2025, 11, 18, 15, 0)
+    raw = []
+    for day in range(3):
+        for k, back in enumerate((0, 40, 5, 90)):
+            poll = base + dt.timedelta(days=day, minutes=10 * k)
+            for lag in (0, 3, 6):
+                t = poll - dt.timedelta(minutes=back + lag)
+                raw.append(("A", "1m", t, 1.0, 1.0, 1.0, 1.0, 1.0, poll))
+    raw.append(raw[0])
+    raw.append(("A", "1m", base + dt.timedelta(days=5), 1.0, 1.0, 1.0, None, 1.0,
+                base + dt.timedelta(days=5)))
+    stored_ts = base - dt.timedelta(minutes=50)
+    stored = spark.createDataFrame(
+        [("A", "1m", stored_ts, 1.0, 1.0, 1.0, 1.0, 1)],
+        "symbol string, interval string, ts timestamp, open double, high double, low double, "
+        "close double, volume long")
+    polls = spark.createDataFrame(
+        raw, "symbol string, interval string, ts timestamp, open double, high double, "
+             "low double, close double, volume double, polled_at timestamp")
+    got = sorted(r.ts for r in append_after_watermark(polls, stored).collect())
+    kept = [r for r in raw if r[6] is not None]
+    poll_max = {}
+    for r in kept:
+        poll_max[r[8]] = max(poll_max.get(r[8], r[2]), r[2])
+    want = set()
+    for r in kept:
+        mark = max([stored_ts] + [m for p, m in poll_max.items() if p < r[8]])
+        if r[2] > mark:
+            want.add((r[2], r[8]))
+    assert got == sorted(t for t, _ in want)
