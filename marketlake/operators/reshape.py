@@ -28,12 +28,14 @@ def pivot_wide(prices: DataFrame, universe: DataFrame, field: str = "close") ->
     The pivot values are the symbol list's column names (collected: the
     only thing that must reach the Spark driver, to name the output columns).
     Symbols not listed are left out; a listed symbol without data is an
-    all-NULL column.
+    all-NULL column.  Stored rows are unique per (field, date, symbol); if a
+    key is repeated anyway the greatest value is taken, so the result does
+    not depend on row order.
     """
     names = [r["column_name"] for r in universe.orderBy("ordinal").select("column_name").collect()]
     rows = prices.filter(F.col("field") == field).select("date", "symbol", "value")
     listed = rows.filter(F.col("symbol").isin(names)) if names else rows.limit(0)
-    wide = listed.groupBy("date").pivot("symbol", names).agg(F.first("value"))
+    wide = listed.groupBy("date").pivot("symbol", names).agg(F.max("value"))
     dates = rows.select("date").distinct()
     out = dates.join(wide, "date", "left")
     return out.select("date", *[F.col(f"`{n}`").cast("decimal(18,6)").alias(n) for n in names])
