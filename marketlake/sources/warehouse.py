@@ -94,6 +94,11 @@ class Warehouse:
         return with_partitions(conform(df, spec), spec).checkpoint(eager=True)
 
     def _write(self, df: DataFrame, spec: TableSpec, mode: str) -> None:
+        if spec.partition_by:
+            # Shuffle by the partition columns so each partition folder gets
+            # a few files, not one per writing task; AQE coalesces small
+            # shuffle partitions and splits oversized ones (a hot day).
+            df = df.hint("rebalance", *spec.partition_by)
         writer = df.write.mode(mode)
         if spec.partition_by:
             writer = writer.partitionBy(*spec.partition_by)
