@@ -30,9 +30,13 @@ def handle_batch(store: Warehouse, universe: DataFrame, batch: DataFrame) -> Non
         # One row per poll date: the newest counted poll of that date in the batch.
         newest = counted.groupBy(F.to_date("polled_at").alias("date")).agg(
             F.max("polled_at").alias("at"))
-        applied = store.read("live_prices").groupBy("date").agg(
-            F.max("polled_at").alias("applied"))
         oldest_new = batch.agg(F.min("polled_at")).first()[0]
+        # Only dates last based on a poll at or after the batch's oldest poll
+        # can change the outcome: an older-based date is recomputed anyway
+        # when the batch has a newer poll for it, and left alone otherwise.
+        # The filter reaches the scan, so each batch reads recent rows only.
+        applied = (store.read("live_prices").filter(F.col("polled_at") >= F.lit(oldest_new))
+                   .groupBy("date").agg(F.max("polled_at").alias("applied")))
         # Dates to recompute: a newer counted poll arrived, or an older poll
         # arrived that an applied date's download may now include.
         times = (newest.join(applied, "date", "full_outer")

@@ -55,11 +55,12 @@ def test_live_price_stream_split_independent(spark, small):
     from marketlake.streaming import wide_prices
 
     results = []
-    for files, per_batch in ((1, None), (6, 2)):
+    # Files are cut by a hash of the poll time, so later batches bring older polls.
+    for files, per_batch in ((1, None), (6, 2), (12, 1)):
         base = scratch_folder(spark, f"test-wide-{uuid.uuid4().hex[:6]}")
         landing = _land(spark, small, base, files)
         store = Warehouse(spark, f"{base}/tables", seed_folder=small)
         out = wide_prices.stream_wide_prices(store, load(spark, small, "universe"), landing,
                                              f"{base}/ckpt", max_files_per_trigger=per_batch)
         results.append(sorted(out.collect()))
-    assert results[0] == results[1] and results[0]
+    assert results[0] and all(r == results[0] for r in results[1:])
