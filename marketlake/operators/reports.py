@@ -89,15 +89,23 @@ def integrity_check(securities: DataFrame, adjusted: DataFrame, prices: DataFram
          adjusted.join(securities.select("security_id").distinct(), "security_id", "left_anti")
          .agg(F.count("*").alias("v"))),
         ("prices", "pk", _dupes(prices, ["field", "date", "symbol"])),
-        ("bars", "pk", _dupes(bars, ["symbol", "interval", "ts"])),
-        ("bars", "not_null", bars.agg(F.count_if(
-            F.col("open").isNull() | F.col("high").isNull() | F.col("low").isNull()
-            | F.col("close").isNull()).alias("v"))),
         ("files_processed", "pk", _dupes(files_processed, ["filename"])),
     ]
     parts = [df.select(F.lit(t).alias("table_name"), F.lit(r).alias("rule"),
                        F.coalesce(F.col("v"), F.lit(0)).cast("long").alias("violations"))
              for t, r, df in checks]
+    # Bars, the largest table, are read once for both of their rules: the
+    # key groups carry their NULL-price counts.
+    null_price = (F.col("open").isNull() | F.col("high").isNull() | F.col("low").isNull()
+                  | F.col("close").isNull())
+    bar_rules = (bars.groupBy("symbol", "interval", "ts")
+                 .agg(F.count("*").alias("n"), F.count_if(null_price).alias("nulls"))
+                 .agg(F.sum(F.col("n") - 1).alias("pk"), F.sum("nulls").alias("not_null")))
+    bar_part = bar_rules.select(F.explode(F.array(*[
+        F.struct(F.lit(r).alias("rule"), F.coalesce(F.col(r), F.lit(0)).cast("long").alias("v"))
+        for r in ("pk", "not_null")])).alias("_r"))
+    parts.insert(len(parts) - 1, bar_part.select(
+        F.lit("bars").alias("table_name"), "_r.rule", F.col("_r.v").alias("violations")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
