@@ -39,31 +39,42 @@ def round_exact(col: Column, scale: int, half_even: bool, precision: int = 18) -
     large for the type give NULL.
 
     Spark casts a double to decimal through its shortest decimal string d.
-    For |x| < 2**33 (prices never come close) rounding d equals rounding the
-    binary value unless d sits exactly on a tie; only then the binary value
-    x = mant / 2**s is compared with d using exact integer decimals.
+    While the scaled value stays below 1e12 the double's spacing is far finer
+    than a unit of the last kept place, so rounding d equals rounding the
+    binary value except near a tie.  Near a tie, or for larger scaled values
+    (where d can round differently), x = mant / 2**s is rounded with exact
+    integer decimals: q = floor(mant * 10**scale / 2**s), and the remainder
+    decides between q and q + 1.
     """
     x = col.cast("double")
     a = F.abs(x)
-    # DECIMAL(32,20) keeps the product below Spark's 38-digit cap without
-    # losing the decimals that decide the tie.
-    t = a.cast("decimal(32,20)") * F.lit(10 ** scale).cast(f"decimal({scale + 1},0)")
-    base = F.floor(t)
-    frac = t - base
-    # Exact binary mantissa and exponent of a (scaling by 2**s is exact).
-    s = F.greatest(F.lit(0), F.lit(52) - F.floor(F.log2(a)).cast("int"))
+    unit = 10.0 ** -scale
+    # Exact binary mantissa and exponent of a.  One bit of slack over the 53
+    # mantissa bits keeps a * 2**s an integer even when the floating-point
+    # log2 lands one off near a power of two; scaling by 2**s is exact.
+    s = F.greatest(F.lit(0), F.lit(53) - F.floor(F.log2(a)).cast("int"))
     mant = (a * F.pow(F.lit(2.0), s)).cast("long").cast("decimal(20,0)")
     two = F.lit(2.0)
     pow2 = (F.pow(two, F.least(s, F.lit(62))).cast("long").cast("decimal(19,0)")
             * F.pow(two, F.greatest(s - F.lit(62), F.lit(0))).cast("long").cast("decimal(19,0)"))
-    # sign(x - d) at a tie, where d = (2*base + 1) * 5 / 10**(scale + 1).
-    diff = (mant * F.lit(10 ** (scale + 1)).cast(f"decimal({scale + 2},0)")
-            - (base * 2 + 1) * 5 * pow2)
-    at_tie = (F.when(diff > 0, base + 1)
-              .when(diff < 0, base)
-              .otherwise(base + (base % 2) if half_even else base + 1))
-    q = F.when(frac == F.lit(0.5), at_tie).when(frac > F.lit(0.5), base + 1).otherwise(base)
-    unsigned = (q / F.lit(10 ** scale).cast(f"decimal({scale + 1},0)")).cast(f"decimal({precision},{scale})")
+    scaled_mant = (mant * F.lit(10 ** scale).cast(f"decimal({scale + 1},0)")).cast("decimal(38,0)")
+    guess = F.floor(scaled_mant / pow2).cast("decimal(38,0)")
+    # The decimal division rounds its quotient; one step fixes the floor.
+    rem = scaled_mant - guess * pow2
+    base = (F.when(rem < 0, guess - 1).when(rem >= pow2, guess + 1).otherwise(guess)
+            .cast("decimal(38,0)"))
+    twice_rem = (scaled_mant - base * pow2) * 2
+    at_tie = base + (base % 2) if half_even else base + 1
+    q = (F.when(a < F.lit(unit / 4), F.lit(0).cast("decimal(38,0)"))
+         .when(twice_rem > pow2, base + 1)
+         .when(twice_rem < pow2, base)
+         .otherwise(at_tie))
+    # A value that rounds up past the type's range becomes NULL, not an error.
+    # Dividing by 10**scale would cap the quotient's scale at 6; multiplying
+    # a DECIMAL(precision, 0) by 10**-scale keeps every kept place.
+    step = F.lit(10.0 ** -scale).cast(f"decimal({scale + 1},{scale})")
+    unsigned = (q.try_cast(f"decimal({precision},0)") * step).try_cast(
+        f"decimal({precision},{scale})")
     finite = x.isNotNull() & ~F.isnan(x) & (a < F.lit(min(10.0 ** (precision - scale), 1e12)))
     exact = F.when(x < 0, -unsigned).otherwise(unsigned)
     # Fast path: away from a tie, Spark's cast (which rounds the shortest
@@ -73,7 +84,7 @@ def round_exact(col: Column, scale: int, half_even: bool, precision: int = 18) -
     scaled = a * F.lit(10.0 ** scale)
     frac = scaled - F.floor(scaled)
     far_from_tie = (scaled < F.lit(1e12)) & (F.abs(frac - F.lit(0.5)) > F.lit(1e-3))
-    fast = x.cast(f"decimal({precision},{scale})")
+    fast = x.try_cast(f"decimal({precision},{scale})")
     return F.when(finite, F.when(far_from_tie, fast).otherwise(exact))
 
 

@@ -39,6 +39,23 @@ def test_exact_rounding_ties_and_pseudo_ties(spark):
         assert r.away == exact.quantize(Decimal("1e-6"), ROUND_HALF_UP)
 
 
+def test_exact_rounding_where_the_shortest_string_misleads(spark):
+    # Above 2**19 a double is spaced wider than 1e-10, so its shortest decimal
+    # string can round differently at 10 places than its binary value; values
+    # next to powers of two check the mantissa split.
+    values = [524288.352022289, 524288.0000000001, 99999999.99999994, 1048576.1234567891,
+              2.0 ** 20 - 2.0 ** -33, 2.0 ** 19, 0.1, 3e-11, 7e-11, -524288.352022289]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    rows = df.select("x", round_exact(F.col("x"), 10, True, 18).alias("even"),
+                     round_exact(F.col("x"), 10, False, 18).alias("away"),
+                     round_exact(F.col("x"), 6, True).alias("r6")).collect()
+    for r in rows:
+        exact = Decimal(r.x)
+        assert r.even == exact.quantize(Decimal("1e-10"), ROUND_HALF_EVEN)
+        assert r.away == exact.quantize(Decimal("1e-10"), ROUND_HALF_UP)
+        assert r.r6 == exact.quantize(Decimal("1e-6"), ROUND_HALF_EVEN)
+
+
 @settings(max_examples=5, deadline=None)
 @given(st.lists(st.floats(min_value=-1e6, max_value=1e6, allow_nan=False), min_size=1,
                 max_size=200))
@@ -56,6 +73,9 @@ def test_exact_rounding_matches_decimal(spark, values):
 def test_rounding_rejects_nan_and_overflow(spark):
     df = spark.createDataFrame([(float("nan"),), (None,), (1e13,)], "x double")
     assert [r[0] for r in df.select(round_exact(F.col("x"), 6, True)).collect()] == [None] * 3
+    # Rounds up to 100.000000, one past the largest DECIMAL(8,6).
+    edge = spark.createDataFrame([(99.9999999,)], "x double")
+    assert edge.select(round_exact(F.col("x"), 6, True, 8)).first()[0] is None
 
 
 def test_coerce_numeric(spark):
