@@ -25,6 +25,7 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from marketlake.llm.corpus import table, text_slices, tokenizer_file
 
@@ -257,7 +258,8 @@ def encode_texts(docs: DataFrame, model_file: str, column: str = "text") -> Data
     replaced.
     """
     kept = docs.drop("token_ids", "decoded_text")
-    schema = kept.schema.add("token_ids", "array<int>").add("decoded_text", "string")
+    added = [StructField("token_ids", ArrayType(IntegerType())), StructField("decoded_text", StringType())]
+    schema = StructType([*kept.schema.fields, *added])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoder_of(model_file)
