@@ -17,6 +17,7 @@ BASE = 0x9E3779B97F4A7C15 | 5
 INVERSE = pow(BASE, -1, 2**64)
 _rng = np.random.default_rng(20)
 BYTE_VALUES = _rng.integers(1, 2**63, 256, dtype=np.uint64)
+STRETCH = 1 << 20  # bytes hashed at once
 IS_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 
 
@@ -72,7 +73,13 @@ def split_words(texts: pa.Array) -> Words:
     starting[edges] = inside[edges]  # words end with their text
     ending[edges - 1] = inside[edges - 1]
     starts, ends = np.flatnonzero(starting), np.flatnonzero(ending) + 1
-    hashes = run_hashes(BYTE_VALUES[data], starts, ends)
+    hashes = np.zeros(len(starts), np.uint64)
+    cuts = np.searchsorted(starts, np.arange(0, len(data) + STRETCH, STRETCH))
+    for a, b in zip(cuts, cuts[1:], strict=False):  # a stretch of bytes at a time
+        if a < b:
+            low = starts[a]
+            values = BYTE_VALUES[data[low : ends[b - 1]]]
+            hashes[a:b] = run_hashes(values, starts[a:b] - low, ends[a:b] - low)
     return Words(hashes, np.diff(np.searchsorted(starts, offsets)), starts, ends, data)
 
 
