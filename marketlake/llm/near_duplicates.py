@@ -10,8 +10,9 @@ cannot matter, so most shingles of a long text stop before their first.
 Documents with the same shingles are one node from the start. Sketch bands
 bring similar nodes into buckets; each bucket compares its nodes with a centre
 of its own, so a large group of copies costs a few comparisons per document.
-Nodes that their bucket's centre does not tie in are compared with all other
-nodes of the bucket. Every comparison is exact, on whole shingle sets.
+Where centres leave nodes apart that buckets connect, those nodes are compared
+with all others so connected, a block of nodes against a block at a time.
+Every comparison is exact, on whole shingle sets.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ SIMILARITY = 0.8
 BANDS, BAND_SLOTS = 32, 6
 SLOTS = BANDS * BAND_SLOTS
 STEP = np.uint64(0x9E3779B97F4A7C15)
+# Nodes per side, and shingles at once, when blocks of nodes are compared.
+BLOCK_NODES, MATRIX_WIDTH = 1000, 4000
 
 
 def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -130,11 +133,16 @@ def sketched(docs: DataFrame, id_column: str, text_column: str, output: str) ->
     return source.mapInArrow(run, f"id {dict(source.dtypes)['id']}, node long{kinds[output]}")
 
 
+def shingle_sets(nodes: DataFrame, docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """`node` and `shingles` of the given nodes, once each."""
+    sets = sketched(docs, id_column, text_column, "shingles").select("node", "shingles")
+    return sets.join(nodes, "node", "left_semi").groupBy("node").agg(F.first("shingles").alias("shingles"))
+
+
 def compare(pairs: DataFrame, docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """Pairs `a`, `b` of nodes whose shingle sets have the wanted Jaccard similarity."""
     asked = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    sets = sketched(docs, id_column, text_column, "shingles").select("node", "shingles")
-    sets = sets.join(asked, "node", "left_semi").groupBy("node").agg(F.first("shingles").alias("shingles"))
+    sets = shingle_sets(asked, docs, id_column, text_column)
     both = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a")), "a").join(
         sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b")), "b"
     )
@@ -143,6 +151,69 @@ def compare(pairs: DataFrame, docs: DataFrame, id_column: str, text_column: str)
     return shared.where(F.col("n") >= SIMILARITY * (F.col("n_a") + F.col("n_b") - F.col("n"))).select("a", "b")
 
 
+def _flat(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Nodes, roots, and the shingles with the row that each belongs to."""
+    lists = rows.column("shingles").combine_chunks()
+    sizes = np.diff(lists.offsets.to_numpy())
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    return rows.column("node").to_numpy(), rows.column("root").to_numpy(), lists.flatten().to_numpy(), owner
+
+
+def compare_blocks(left: pa.Table, right: pa.Table) -> pa.Table:
+    """Similar pairs between two blocks of nodes, by products of membership matrices."""
+    if not left.num_rows or not right.num_rows:
+        return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
+    a, root_a, of_a, owner_a = _flat(left)
+    b, root_b, of_b, owner_b = _flat(right)
+    common = np.intersect1d(of_a, of_b)
+    shared = np.zeros((len(a), len(b)), np.float32)
+    for some in np.array_split(common, -(-len(common) // MATRIX_WIDTH) or 1):
+        sides = []
+        for values, owner, rows in ((of_a, owner_a, len(a)), (of_b, owner_b, len(b))):
+            inside = np.isin(values, some)
+            side = np.zeros((rows, len(some)), np.float32)
+            side[owner[inside], np.searchsorted(some, values[inside])] = 1
+            sides.append(side)
+        shared += sides[0] @ sides[1].T
+    sizes = np.bincount(owner_a, minlength=len(a))[:, None] + np.bincount(owner_b, minlength=len(b))
+    similar = (shared >= SIMILARITY * (sizes - shared)) & (root_a[:, None] != root_b)
+    at_a, at_b = np.nonzero(similar)
+    return pa.table({"a": a[at_a], "b": b[at_b]})
+
+
+def link_the_rest(
+    tried: DataFrame, roots: DataFrame, docs: DataFrame, id_column: str, text_column: str
+) -> DataFrame:
+    """Links between nodes that buckets connect and that still have different roots.
+
+    A region is what buckets connect. Its largest linked part is not compared
+    within itself; every other node meets all nodes of the region.
+    """
+    rooted = components(tried).withColumnRenamed("root", "region").join(roots, "node", "left")
+    rooted = rooted.select("region", "node", F.coalesce("root", "node").alias("root"))
+    parts = rooted.groupBy("region", "root").agg(F.count("*").alias("n"))
+    regions = parts.groupBy("region").agg(
+        F.sum("n").alias("nodes"), F.max("n").alias("most"), F.max_by("root", F.struct("n", "root")).alias("main")
+    ).where("nodes > most and nodes > 2")  # the one pair of a region of two has been compared
+    members = rooted.join(regions, "region").checkpoint()
+    sets = shingle_sets(members.select("node"), docs, id_column, text_column)
+    rows_of_blocks = F.ceil((F.col("nodes") - F.col("most")) / BLOCK_NODES).cast("int")
+    columns_of_blocks = F.ceil(F.col("nodes") / BLOCK_NODES).cast("int")
+    members = members.join(sets, "node").select("*", rows_of_blocks.alias("across"), columns_of_blocks.alias("down"))
+    own = F.xxhash64("node")
+    left = members.where("root <> main").select(
+        "region", "node", "root", "shingles", F.pmod(own, "across").cast("int").alias("x"),
+        F.explode(F.sequence(F.lit(0), F.col("down") - 1)).alias("y"),
+    )
+    right = members.select(
+        "region", "node", "root", "shingles", F.explode(F.sequence(F.lit(0), F.col("across") - 1)).alias("x"),
+        F.pmod(own, "down").cast("int").alias("y"),
+    )
+    right = right.toDF(*right.columns)  # both sides come from one table; new columns tell them apart
+    cell = ("region", "x", "y")
+    return left.groupBy(*cell).cogroup(right.groupBy(*cell)).applyInArrow(compare_blocks, "a long, b long")
+
+
 def components(edges: DataFrame) -> DataFrame:
     """`node` and `root`, the smallest node it is linked with, for nodes with edges."""
     both = edges.union(edges.select("b", "a")).toDF("node", "other").distinct().checkpoint()
@@ -179,22 +250,17 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
     centre = placed.groupBy("bucket").agg(
         F.min_by("node", F.xxhash64("node", "bucket")).alias("centre"), F.count("*").alias("n")
     )
-    shared = placed.join(centre.where("n > 1"), "bucket").select("bucket", "node", "centre").checkpoint()
-    pair = (F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
-    tried = shared.where("node <> centre").select(F.col("node").alias("x"), F.col("centre").alias("y"))
-    tried = tried.select(*pair).distinct().checkpoint()
+    shared = placed.join(centre.where("n > 1"), "bucket").select("node", "centre")
+    tried = shared.where("node <> centre").select(
+        F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")
+    )
+    tried = tried.distinct().checkpoint()
     links = compare(tried, docs, id_column, text_column).checkpoint()
     roots = components(links)
 
-    # What a centre did not tie in meets the rest of its bucket.
-    rooted = shared.join(roots, "node", "left").select("bucket", "node", "centre", F.coalesce("root", "node").alias("root"))
-    centres = roots.select(F.col("node").alias("centre"), F.col("root").alias("centre_root"))
-    loose = rooted.join(centres, "centre", "left").where(F.col("root") != F.coalesce("centre_root", "centre"))
-    others = rooted.select("bucket", F.col("node").alias("y"), F.col("root").alias("other_root"))
-    rest = loose.select("bucket", F.col("node").alias("x"), "root").join(others, "bucket").where("root <> other_root")
-    rest = rest.select(*pair).distinct().join(tried, ["a", "b"], "left_anti").checkpoint()
-    if not rest.isEmpty():
-        roots = components(links.union(compare(rest, docs, id_column, text_column)))
+    more = link_the_rest(tried, roots, docs, id_column, text_column).checkpoint()
+    if not more.isEmpty():
+        roots = components(links.union(more))
 
     rows = sketched(docs, id_column, text_column, "node").join(roots, "node", "left")
     rows = rows.select("id", "node", F.coalesce("root", "node").alias("root")).checkpoint()
