@@ -272,6 +272,20 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
     )
 
 
+def keep_first(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """One row of each near-duplicate class: the one with the smallest id.
+
+    All columns pass through. Of repeated rows one stays; rows without words
+    are no duplicates and stay.
+    """
+    firsts = near_duplicate_classes(docs, id_column, text_column).where("is_first and node is not null")
+    firsts = firsts.select(F.struct(F.col(id_column).alias("id"), "node").alias("key")).distinct()
+    rows = sketched(docs.select(F.struct("*").alias("row"), text_column), "row", text_column, "node")
+    keyed = rows.select(F.struct(F.col(f"id.{id_column}").alias("id"), "node").alias("key"), F.col("id").alias("row"))
+    with_words = keyed.where("key.node is not null").join(firsts, "key", "left_semi").dropDuplicates(["key"])
+    return with_words.unionByName(keyed.where("key.node is null")).select("row.*")
+
+
 def document_classes(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate class of every document."""
     return near_duplicate_classes(table(spark, folder, "documents")).select("doc_id", "class_id")
