@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from marketlake.llm.corpus import learning_rows, table, text_slices
+from marketlake.session import work_root
 
 # The learning sample: so many texts of either label, by hashed id.
 SAMPLE_TEXTS = 5000
@@ -162,15 +163,20 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(features(hits) @ self.weights, -30, 30)))
 
 
-def learn_toxicity(labelled: DataFrame) -> ToxicityModel:
-    """Fit on a bounded sample of rows with doc_id, text and toxic (0 or 1).
+def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Fit on a bounded sample of labelled documents.
 
-    Rows without text or label teach nothing. If a label is missing
+    `docs` has doc_id and text, `labels` has doc_id and toxic (0 or 1). The
+    sample is drawn from the labels alone, so only its few ids travel to the
+    texts. Rows without text or label teach nothing. If a label is missing
     altogether, every text scores 0.
     """
-    rows = labelled.where("text is not null and toxic in (0, 1)").select("doc_id", "text", F.col("toxic").cast("int").alias("toxic"))
+    work_root(docs.sparkSession)
     order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
-    sample = rows.withColumn("n", F.row_number().over(order)).where(F.col("n") <= SAMPLE_TEXTS).checkpoint()
+    drawn = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    drawn = drawn.withColumn("n", F.row_number().over(order)).where(F.col("n") <= SAMPLE_TEXTS).drop("n")
+    texts = docs.where("text is not null").select("doc_id", "text")
+    sample = texts.join(F.broadcast(drawn), "doc_id").checkpoint()  # two times SAMPLE_TEXTS ids at most
     counts = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
     if len(counts) < 2:
         return ToxicityModel([], np.append(np.zeros(len(PATTERNS) + 3), -30.0))
@@ -210,7 +216,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "te
 def learn_from_folder(spark: SparkSession, folder: str) -> ToxicityModel:
     """The model of a corpus folder, from its labels outside the held-out quarter."""
     labels = table(spark, folder, "labels").select("doc_id", "toxic").where(learning_rows())
-    return learn_toxicity(table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    return learn_toxicity(table(spark, folder, "documents"), labels)
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
