@@ -48,6 +48,24 @@ def round_exact(col: Column, scale: int, half_even: bool, precision: int = 18) -
     """
     x = col.cast("double")
     a = F.abs(x)
+    finite = x.isNotNull() & ~F.isnan(x) & (a < F.lit(min(10.0 ** (precision - scale), 1e12)))
+    # Away from a tie, Spark's cast (which rounds the shortest decimal string)
+    # already gives the exact result.  The test runs in double arithmetic,
+    # accurate to far better than the 1e-3 margin while the scaled value stays
+    # below 1e12; only near-ties take the exact path.
+    scaled = a * F.lit(10.0 ** scale)
+    frac = scaled - F.floor(scaled)
+    far_from_tie = (scaled < F.lit(1e12)) & (F.abs(frac - F.lit(0.5)) > F.lit(1e-3))
+    fast = x.try_cast(f"decimal({precision},{scale})")
+    # Inside a lambda the long exact expression stays out of the generated
+    # code, which would otherwise grow past what the JVM compiles.
+    exact = F.get(F.transform(F.array(x), lambda v: _round_binary(v, scale, half_even, precision)), 0)
+    return F.when(finite, F.when(far_from_tie, fast).otherwise(exact))
+
+
+def _round_binary(x: Column, scale: int, half_even: bool, precision: int) -> Column:
+    """Round a finite double by exact integer arithmetic on its mantissa."""
+    a = F.abs(x)
     unit = 10.0 ** -scale
     # Exact binary mantissa and exponent of a.  One bit of slack over the 53
     # mantissa bits keeps a * 2**s an integer even when the floating-point
@@ -75,17 +93,7 @@ def round_exact(col: Column, scale: int, half_even: bool, precision: int = 18) -
     step = F.lit(10.0 ** -scale).cast(f"decimal({scale + 1},{scale})")
     unsigned = (q.try_cast(f"decimal({precision},0)") * step).try_cast(
         f"decimal({precision},{scale})")
-    finite = x.isNotNull() & ~F.isnan(x) & (a < F.lit(min(10.0 ** (precision - scale), 1e12)))
-    exact = F.when(x < 0, -unsigned).otherwise(unsigned)
-    # Fast path: away from a tie, Spark's cast (which rounds the shortest
-    # decimal string) already gives the exact result.  The test runs in
-    # double arithmetic, accurate to far better than the 1e-3 margin while
-    # the scaled value stays below 1e12; only near-ties take the exact path.
-    scaled = a * F.lit(10.0 ** scale)
-    frac = scaled - F.floor(scaled)
-    far_from_tie = (scaled < F.lit(1e12)) & (F.abs(frac - F.lit(0.5)) > F.lit(1e-3))
-    fast = x.try_cast(f"decimal({precision},{scale})")
-    return F.when(finite, F.when(far_from_tie, fast).otherwise(exact))
+    return F.when(x < 0, -unsigned).otherwise(unsigned)
 
 
 def round_half_even_exact(col: Column, scale: int, precision: int = 18) -> Column:

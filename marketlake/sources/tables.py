@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,15 +13,24 @@ INTERVAL_BAR_MEASURES = ("open", "high", "low", "close", "volume")
 
 
 def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<folder>/<name>.parquet`` (or ``<folder>/<name>``)."""
+    """Read ``<folder>/<name>.parquet`` (or ``<folder>/<name>``).
+
+    Only a missing path leads to the second name; unreadable files raise.
+    """
     configure(spark)
     base = folder.rstrip("/")
     try:
         return spark.read.parquet(f"{base}/{name}.parquet")
-    except Exception:
+    except AnalysisException as error:
+        if not path_missing(error):
+            raise
         return spark.read.parquet(f"{base}/{name}")
 
 
+def path_missing(error: AnalysisException) -> bool:
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 def require_columns(df: DataFrame, columns, what: str) -> None:
     missing = [c for c in columns if c not in df.columns]
     if missing:

@@ -13,6 +13,7 @@ written so that re-running it is harmless, and ledgers are written last.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
@@ -20,8 +21,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 from marketlake.operators.joins import broadcast_if_small
 from marketlake.schemas import STORED_TABLES, TableSpec, conform, with_partitions
 from marketlake.session import configure, work_root
-from marketlake.sources.tables import load
-
+from marketlake.sources.tables import load, path_missing
 
 DERIVED_PARTITION_TYPES = {"month": DateType(), "day": DateType(), "poll_day": DateType()}
 
@@ -61,8 +61,10 @@ class Warehouse:
             return None
         try:
             return load(self.spark, self.seed_folder, name)
-        except Exception:
-            return None
+        except AnalysisException as error:
+            if path_missing(error):
+                return None
+            raise  # an unreadable table is not an empty one
 
     def read_seed(self, name: str) -> DataFrame:
         """The table as it was before any write of this store."""
@@ -93,13 +95,14 @@ class Warehouse:
     def _prepare(self, df: DataFrame, spec: TableSpec) -> DataFrame:
         return with_partitions(conform(df, spec), spec).checkpoint(eager=True)
 
-    def _write(self, df: DataFrame, spec: TableSpec, mode: str) -> None:
+    def _write(self, df: DataFrame, spec: TableSpec, mode: str,
+               partitions: str = "static") -> None:
         if spec.partition_by:
             # Shuffle by the partition columns so each partition folder gets
             # a few files, not one per writing task; AQE coalesces small
             # shuffle partitions and splits oversized ones (a hot day).
             df = df.hint("rebalance", *spec.partition_by)
-        writer = df.write.mode(mode)
+        writer = df.write.mode(mode).option("partitionOverwriteMode", partitions)
         if spec.partition_by:
             writer = writer.partitionBy(*spec.partition_by)
         writer.parquet(self.path(spec.name))
@@ -146,11 +149,7 @@ class Warehouse:
             return self.overwrite(name, df)
         ready = self._prepare(df, spec)
         if self.written(name):
-            self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-            try:
-                self._write(ready, spec, "overwrite")
-            finally:
-                self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+            self._write(ready, spec, "overwrite", partitions="dynamic")
         else:
             touched = ready.select(*spec.partition_by).distinct()
             base = with_partitions(self.read(name), spec).join(
