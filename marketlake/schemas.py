@@ -68,6 +68,10 @@ BARS = TableSpec(
     f"close {PRICE}, volume BIGINT",
     ("symbol", "interval", "ts"), ("interval", "day"))
 
+# Newest stored bar per key before a stream's first batch.
+BAR_MARKS = TableSpec("bar_marks", "symbol STRING, interval STRING, ts TIMESTAMP",
+                      ("symbol", "interval"))
+
 NAMES = TableSpec("names", "symbol STRING, name STRING", ("symbol",))
 SOURCES = TableSpec("sources", "symbol STRING, source STRING", ("symbol",))
 
@@ -122,7 +126,7 @@ ADJUSTED_POLL_MARKS = TableSpec(
 
 STORED_TABLES = {spec.name: spec for spec in (
     SECURITIES, ADJUSTED_PRICES, CORPORATE_ACTIONS, PRICES, SLOPES, BARS, NAMES, SOURCES,
-    IDENTITY, INDEX_MEMBERSHIP, FUNDAMENTALS, FILES_PROCESSED, DAILY_POLLS, INTERVAL_POLLS,
+    IDENTITY, INDEX_MEMBERSHIP, FUNDAMENTALS, FILES_PROCESSED, DAILY_POLLS, INTERVAL_POLLS, BAR_MARKS,
     LIVE_PRICES, ADJUSTED_POLL_MARKS)}
 
 # Derived partition columns, computed from a column of the table.

@@ -3,7 +3,8 @@
 Intraday polls (1m, 5m) count only inside the market session; daily polls
 always count.  Counted polls are archived; for the (symbol, interval) keys a
 batch touches, the appended bars are recomputed from all archived polls of
-those keys against the bars stored before the stream.  The result is that
+those keys against the marks of the bars stored before the first batch.
+Those stored bars are never changed or removed.  The result is that
 of processing every poll in ``polled_at`` order, whatever the batch split,
 file order or restarts.
 """
@@ -31,11 +32,15 @@ def handle_batch(store: Warehouse, batch: DataFrame) -> DataFrame:
     counted = counted_polls(batch).checkpoint(eager=True)
     if counted.isEmpty():
         return counted.limit(0)
+    if not store.written("bar_marks"):  # before any poll is archived
+        store.overwrite("bar_marks", store.read("bars").groupBy(*KEY).agg(F.max("ts").alias("ts")))
     store.append("interval_polls", counted)
     keys = counted.select(*KEY).distinct()
     polls = store.read("interval_polls").join(keys, KEY, "left_semi")
-    initial = store.read_seed("bars").join(keys, KEY, "left_semi")
-    appended = append_after_watermark(polls, initial)
+    marks = store.read("bar_marks").join(keys, KEY, "left_semi")
+    appended = append_after_watermark(polls, marks)
+    before = marks.withColumnRenamed("ts", "mark")
+    initial = store.read("bars").join(before, KEY).filter("ts <= mark").drop("mark")
     new_rows = initial.unionByName(appended.select(*initial.columns)).checkpoint(eager=True)
     current = store.read("bars")
     old_rows = current.join(keys, KEY, "left_semi")

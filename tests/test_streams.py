@@ -2,6 +2,8 @@
 
 import uuid
 
+import pytest
+
 from marketlake.operators.bars import append_after_watermark
 from marketlake.schemas import INTERVAL_POLLS, conform
 from marketlake.session import scratch_folder
@@ -64,3 +66,26 @@ def test_live_price_stream_split_independent(spark, small):
                                              f"{base}/ckpt", max_files_per_trigger=per_batch)
         results.append(sorted(out.collect()))
     assert results[0] and all(r == results[0] for r in results[1:])
+
+
+def test_bar_stream_keeps_bars_written_earlier(spark, small):
+    # Prices made up for the test.
+    bar = "'A' symbol, '1d' interval, timestamp'2025-11-2{} 05:00:00' ts, 1D open, 1D high, 1D low, 1D close, {} volume"
+    for seed in (None, small):
+        base = scratch_folder(spark, f"test-kept-{uuid.uuid4().hex[:6]}")
+        store = Warehouse(spark, f"{base}/tables", seed_folder=seed)
+        before = store.read("bars").count()
+        store.append("bars", spark.sql(f"SELECT {bar.format(4, '5L')} UNION ALL SELECT {bar.format(5, '5L')}"))
+        polls = spark.sql(f"SELECT {bar.format(6, '7D')}, timestamp'2025-11-26 22:00:00' polled_at")
+        conform(polls, INTERVAL_POLLS).write.parquet(f"{base}/landing")
+        out = bar_stream.stream_bars(store, f"{base}/landing", f"{base}/ckpt")
+        assert out.count() == before + 3
+        assert [r.ts.day for r in out.filter("symbol = 'A'").orderBy("ts").collect()] == [24, 25, 26]
+
+
+def test_damaged_table_is_an_error(spark, tmp_path):
+    (tmp_path / "prices.parquet").write_bytes(b"not a table")  # deliberately damaged
+    store = Warehouse(spark, f"file://{tmp_path}/store", seed_folder=f"file://{tmp_path}")
+    with pytest.raises(Exception, match="(?i)parquet|footer"):
+        store.read("prices").count()
+    assert store.read("slopes").count() == 0
