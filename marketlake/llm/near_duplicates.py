@@ -189,8 +189,12 @@ def link_the_rest(
     A region is what buckets connect. Its largest linked part is not compared
     within itself; every other node meets all nodes of the region.
     """
-    rooted = components(tried).withColumnRenamed("root", "region").join(roots, "node", "left")
-    rooted = rooted.select("region", "node", F.coalesce("root", "node").alias("root"))
+    nodes = tried.select(F.col("a").alias("node")).union(tried.select("b")).distinct().join(roots, "node", "left")
+    nodes = nodes.select("node", F.coalesce("root", "node").alias("root")).checkpoint()
+    # Regions are found on linked parts, which are far fewer than their nodes.
+    between = tried.join(nodes.toDF("a", "root_a"), "a").join(nodes.toDF("b", "root_b"), "b").where("root_a <> root_b")
+    between = between.select(F.least("root_a", "root_b").alias("a"), F.greatest("root_a", "root_b").alias("b")).distinct()
+    rooted = nodes.join(components(between).toDF("root", "region"), "root").select("region", "node", "root")
     parts = rooted.groupBy("region", "root").agg(F.count("*").alias("n"))
     regions = parts.groupBy("region").agg(
         F.sum("n").alias("nodes"), F.max("n").alias("most"), F.max_by("root", F.struct("n", "root")).alias("main")

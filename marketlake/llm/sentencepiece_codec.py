@@ -32,7 +32,7 @@ from marketlake.llm.corpus import table, text_slices, tokenizer_file
 SPACE = "▁"
 MODEL = "piece_bpe_32k.model"
 # Words remembered per worker before the memory is emptied and filled anew.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 200_000
 # The library encodes one text in so many as well.
 CHECKED_EVERY = 16
 # Longer words are merged one by one and not remembered.
