@@ -236,6 +236,16 @@ def components(edges: DataFrame) -> DataFrame:
             return roots
 
 
+def join_parts(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """`node` and `root` after further links, worked out on the roots alone."""
+    ends = links.select(F.col("a").alias("node")).union(links.select("b")).distinct()
+    nodes = roots.select("node").union(ends).distinct().join(roots, "node", "left")
+    nodes = nodes.select("node", F.coalesce("root", "node").alias("root")).checkpoint()
+    parts = links.join(nodes.toDF("a", "root_a"), "a").join(nodes.toDF("b", "root_b"), "b")
+    joined = components(parts.select(F.col("root_a").alias("a"), F.col("root_b").alias("b")).distinct())
+    return nodes.join(joined.toDF("root", "top"), "root", "left").select("node", F.coalesce("top", "root").alias("root"))
+
+
 def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document: its id, `node`, `class_id` and `is_first`.
 
@@ -264,7 +274,7 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
 
     more = link_the_rest(tried, roots, docs, id_column, text_column).checkpoint()
     if not more.isEmpty():
-        roots = components(links.union(more))
+        roots = join_parts(roots, more)
 
     rows = sketched(docs, id_column, text_column, "node").join(roots, "node", "left")
     rows = rows.select("id", "node", F.coalesce("root", "node").alias("root")).checkpoint()
