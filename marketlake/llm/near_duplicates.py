@@ -8,8 +8,8 @@ similarity of their documents. Arrivals later than the last slot's first one
 cannot matter, so most shingles of a long text stop before their first.
 
 Documents with the same shingles are one node from the start. Sketch bands
-bring similar nodes into buckets; each bucket compares its nodes with a centre
-of its own, so a large group of copies costs a few comparisons per document.
+bring similar nodes into buckets; each bucket compares its nodes with its
+smallest one, so a large group of copies costs a few comparisons per document.
 Where centres leave nodes apart that buckets connect, those nodes are compared
 with all others so connected, a block of nodes against a block at a time.
 Every comparison is exact, on whole shingle sets.
@@ -260,10 +260,8 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
     bands = sketched(docs, id_column, text_column, "bands").where("node is not null")
     nodes = bands.groupBy("node").agg(F.first("bands").alias("bands"))
     placed = nodes.select("node", F.explode("bands").alias("bucket"))
-    # A centre per bucket, another one in every band of the same group.
-    centre = placed.groupBy("bucket").agg(
-        F.min_by("node", F.xxhash64("node", "bucket")).alias("centre"), F.count("*").alias("n")
-    )
+    # Buckets of one group mostly share their smallest node, so a node has few centres.
+    centre = placed.groupBy("bucket").agg(F.min("node").alias("centre"), F.count("*").alias("n"))
     shared = placed.join(centre.where("n > 1"), "bucket").select("node", "centre")
     tried = shared.where("node <> centre").select(
         F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")
