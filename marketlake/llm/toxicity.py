@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
@@ -172,9 +172,9 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     altogether, every text scores 0.
     """
     work_root(docs.sparkSession)
-    order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
-    drawn = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-    drawn = drawn.withColumn("n", F.row_number().over(order)).where(F.col("n") <= SAMPLE_TEXTS).drop("n")
+    known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id")
+    # A sorted limit keeps the first rows of each partition before any meet.
+    drawn = known.where("toxic = 1").limit(SAMPLE_TEXTS).union(known.where("toxic = 0").limit(SAMPLE_TEXTS))
     texts = docs.where("text is not null").select("doc_id", "text")
     sample = texts.join(F.broadcast(drawn), "doc_id").checkpoint()  # two times SAMPLE_TEXTS ids at most
     counts = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
