@@ -67,7 +67,7 @@ def corporate_actions(adjusted_prices: DataFrame, threshold: float = 0.01) -> Da
 
     ratio = f / prev; above 1 is a dividend adjustment, otherwise a split
     adjustment.  The logged factor is the ratio rounded to ten places and
-    dated on the later row.
+    dated on the later row; a ratio too large for its type is logged as NULL.
     """
     pairs = _factor_pairs(adjusted_prices)
     f, prev = F.col("factor"), F.col("prev")
@@ -78,7 +78,7 @@ def corporate_actions(adjusted_prices: DataFrame, threshold: float = 0.01) -> Da
         F.col("security_id").cast("long"), F.col("date").alias("action_date"),
         F.when(ratio > 1, F.lit("dividend_adjustment"))
          .otherwise(F.lit("split_adjustment")).alias("action_type"),
-        F.round(ratio, 10).cast("decimal(18,10)").alias("factor"),
+        F.round(ratio, 10).try_cast("decimal(18,10)").alias("factor"),
         factor_change_description(prev, f, ratio).alias("description"))
 
 

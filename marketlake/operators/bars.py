@@ -102,6 +102,7 @@ def append_after_watermark(polls: DataFrame, stored_bars: DataFrame) -> DataFram
 def daily_last_close(bars: DataFrame, limit_days: int | None = None) -> DataFrame:
     """Per symbol and UTC date, the close of the latest bar with a close.
 
+    Of bars that start together, the interval last in alphabetical order counts.
     With ``limit_days`` only dates on or after the newest bar date minus
     that many days are kept.
     """
@@ -111,7 +112,7 @@ def daily_last_close(bars: DataFrame, limit_days: int | None = None) -> DataFram
         if newest is not None:
             df = df.filter(F.col("date") >= F.lit(newest - dt.timedelta(days=int(limit_days))))
     return df.groupBy("symbol", "date").agg(
-        F.max_by("close", "ts").alias("close"), F.max("ts").alias("ts"))
+        F.max_by("close", F.struct("ts", "interval")).alias("close"), F.max("ts").alias("ts"))
 
 
 def union_symbol_tables(bars: DataFrame, universe: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -75,8 +75,10 @@ def adjusted_latest_upsert(store: Warehouse, daily_bars: DataFrame,
     day_rows = adj_ops.latest_day_slice(download_at(daily_bars, at))
     rows = adj_ops.adjustment_factors(day_rows, securities)
     newest = day_rows.agg(F.max("date").alias("date"))
-    written = _merge_partial_into(store, rows, _now(run_at))
-    result = written.join(F.broadcast(newest), "date", "left_semi")
+    _merge_partial_into(store, rows, _now(run_at))
+    # Read back, since stored rows of the day count even if nothing was merged.
+    month = newest.select(F.trunc("date", "MM").alias("month"))
+    result = store.partitions_of("adjusted_prices", month).join(F.broadcast(newest), "date", "left_semi")
     listed = securities.select(F.col("yf_ticker").alias("symbol")).distinct()
     fetched = rows.select("security_id").distinct().count()
     total = listed.count()

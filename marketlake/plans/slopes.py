@@ -20,7 +20,7 @@ SLOPE_COLUMNS = ["lookback", "date", "security_id", "slope"]
 
 
 def stored_form(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("slope", F.round(F.col("slope"), 10).cast("decimal(18,10)"))
+    return rows.withColumn("slope", F.round(F.col("slope"), 10).try_cast("decimal(18,10)"))
 
 
 def replace_slope_dates(store: Warehouse, rows: DataFrame) -> None:

@@ -35,13 +35,14 @@ def listed_feed(feed: DataFrame, uni: DataFrame) -> DataFrame:
     return feed.join(uni.select(F.col("yf_ticker").alias("symbol")), "symbol", "left_semi")
 
 
-def price_rows(field_dates: DataFrame, feed: DataFrame, uni: DataFrame) -> DataFrame:
+def price_rows(field_dates: DataFrame, feed: DataFrame, uni: DataFrame,
+               rounding=round_price_column) -> DataFrame:
     """One row per (field, date) key and listed symbol with the rounded value."""
     grid = universe_grid(field_dates.select("field", "date"), uni)
     vals = feed.select(F.col("symbol").alias("yf_ticker"), "date", "close", "high", "low")
     joined = grid.join(vals, ["yf_ticker", "date"], "left")
     return joined.select("field", "date", F.col("column_name").alias("symbol"),
-                         round_price_column(_field_value()).alias("value"))
+                         rounding(_field_value()).alias("value"))
 
 
 def wide_backfill(store: Warehouse, daily_bars: DataFrame, universe: DataFrame,
@@ -200,7 +201,8 @@ def wide_from_bars(store: Warehouse, bars: DataFrame, universe: DataFrame,
     dates = daily.select("date").distinct().withColumn("field", F.lit("close"))
     feed = daily.select("symbol", "date", "close", F.lit(None).alias("high"),
                         F.lit(None).alias("low"))
-    rows = price_rows(dates, feed, uni)
+    # Stored closes are rounded already; a way through doubles would change large ones.
+    rows = price_rows(dates, feed, uni, lambda price: price.cast("decimal(18,6)"))
     touched = rows.select("field", F.trunc("date", "MM").alias("month")).distinct()
     old = store.partitions_of("prices", touched).drop("month")
     kept = old.join(dates, ["field", "date"], "left_anti")

@@ -46,6 +46,14 @@ def test_corporate_action_cases(spark):
         "Factor increased from 0.5050000000 to 0.5201500000 (ratio 1.030000)"
 
 
+def test_factor_jump_beyond_the_type_is_logged_without_factor(spark):
+    df = spark.createDataFrame([(1, DAY, "0.0000000001"), (1, DAY + dt.timedelta(1), "1.0")],
+                               "security_id bigint, date date, adj_factor string") \
+        .withColumn("adj_factor", F.col("adj_factor").cast("decimal(18,10)"))
+    [action] = adjusted.corporate_actions(df).collect()
+    assert action.action_type == "dividend_adjustment" and action.factor is None
+
+
 def test_merges(spark):
     t = spark.createDataFrame([("close", DAY, "a", 1), ("close", DAY, "b", None)],
                               "field string, date date, symbol string, value int")

@@ -28,6 +28,30 @@ def test_adjusted_gap_fill_twice(spark, small):
     assert n_first >= 0
 
 
+def test_latest_upsert_returns_stored_rows_without_valid_feed_rows(spark, small):
+    store = _store(spark, small)
+    bars = load(spark, small, "daily_bars")
+    before, _ = adj_plans.adjusted_latest_upsert(store, bars)
+    stored = sorted((r.security_id, r.date, r.raw_close) for r in before.collect())
+    invalid = bars.withColumn("close", F.lit(None).cast("double"))
+    after, _ = adj_plans.adjusted_latest_upsert(store, invalid)
+    assert stored and sorted((r.security_id, r.date, r.raw_close) for r in after.collect()) == stored
+
+
+def test_wide_from_bars_keeps_large_closes_and_breaks_ties(spark, small):
+    store = _store(spark, small)
+    universe = load(spark, small, "universe")
+    symbol = universe.selectExpr("trim(yf_ticker) s").where("s <> ''").first().s
+    # Made-up closes of two bars that start together.
+    bars = spark.createDataFrame(
+        [(symbol, "1h", "2031-01-02 15:00:00", "98765432109.123457"), (symbol, "15m", "2031-01-02 15:00:00", "5")],
+        "symbol string, interval string, ts string, close string",
+    ).selectExpr("symbol", "interval", "cast(ts as timestamp) ts", "cast(close as decimal(18,6)) close")
+    table, _ = wide_plans.wide_from_bars(store, bars, universe)
+    values = {str(r.value) for r in table.where("date = '2031-01-02' and value is not null").collect()}
+    assert values == {"98765432109.123457"}
+
+
 def test_wide_gap_fill_twice(spark, small):
     store = _store(spark, small)
     bars, universe = load(spark, small, "daily_bars"), load(spark, small, "universe")
