@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 # Text handled at once inside a task: the working arrays of the vectorised
 # operators take some tens of bytes for each byte of text.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -17,7 +17,7 @@ BASE = 0x9E3779B97F4A7C15 | 5
 INVERSE = pow(BASE, -1, 2**64)
 _rng = np.random.default_rng(20)
 BYTE_VALUES = _rng.integers(1, 2**63, 256, dtype=np.uint64)
-STRETCH = 1 << 20  # bytes hashed at once
+STRETCH = 1 << 18  # bytes hashed at once
 IS_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 
 
