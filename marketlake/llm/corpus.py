@@ -20,6 +20,11 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def release_unused() -> None:
+    """Give Arrow's freed memory back: workers live on after a task, beside the executor."""
+    pa.default_memory_pool().release_unused()
+
+
 def text_slices(
     batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
@@ -28,6 +33,7 @@ def text_slices(
     Rows are never cut: a longer text makes a slice of its own.
     """
     for batch in batches:
+        release_unused()
         sizes = pc.binary_length(batch.column(column)).fill_null(0).to_pylist()
         start, held = 0, 0
         for row, size in enumerate(sizes):

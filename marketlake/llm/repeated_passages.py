@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from marketlake.llm.corpus import table
+from marketlake.llm.corpus import release_unused, table
 from marketlake.llm.words import Words, mix, run_hashes, split_words, text_of_words
 
 WINDOW = 20
@@ -86,9 +86,9 @@ def name_pairs(symbols: Symbols, most_words: int, turn: int) -> Symbols:
 
 def symbol_edges(words: Words) -> np.ndarray:
     """First words of last-round symbols that have their whole context in the text."""
-    texts = text_of_words(words.counts)
+    texts = text_of_words(words.counts).astype(np.int32)  # narrow types halve the memory of the rounds
     count = len(words.hashes)
-    symbols = Symbols(words.hashes, np.arange(count), np.ones(count, np.int64), texts)
+    symbols = Symbols(words.hashes, np.arange(count, dtype=np.int32), np.ones(count, np.int8), texts)
     symbols = name_pairs(name_pairs(name_runs(symbols), PAIR_WORDS, 7), LAST_WORDS, 23)
     ends = np.cumsum(words.counts)
     edges, text = symbols.firsts, symbols.texts
@@ -244,6 +244,7 @@ def remove_repeats(
     by_block = blocked.groupBy("block")
 
     def block_of(rows: pa.Table) -> Block:
+        release_unused()
         return Block(rows, id_column, text_column, blocks)
 
     def send_edges(key: tuple, rows: pa.Table) -> pa.Table:

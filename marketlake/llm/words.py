@@ -18,6 +18,7 @@ INVERSE = pow(BASE, -1, 2**64)
 _rng = np.random.default_rng(20)
 BYTE_VALUES = _rng.integers(1, 2**63, 256, dtype=np.uint64)
 STRETCH = 1 << 18  # bytes hashed at once
+KEPT_BITS = 19  # tables of powers up to this size stay in memory
 IS_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 
 
@@ -47,7 +48,9 @@ def _powers(base: int, bits: int) -> np.ndarray:
 
 
 def powers(base: int, count: int) -> np.ndarray:
-    return _powers(base, max(12, int(count).bit_length()))[:count]
+    """The first `count` powers of `base`; tables for very many are not kept."""
+    bits = max(KEPT_BITS, int(count - 1).bit_length())
+    return (_powers if bits == KEPT_BITS else _powers.__wrapped__)(base, bits)[:count]
 
 
 def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
