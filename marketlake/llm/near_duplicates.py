@@ -7,6 +7,11 @@ that arrives first. Two sketches agree in a slot with the probability Jaccard
 similarity of their documents. Arrivals later than the last slot's first one
 cannot matter, so most shingles of a long text stop before their first.
 
+Documents are duplicates by their shingle sets, however often a line repeats.
+A text that repeats shingles therefore has a second sketch in which all weights
+are 1; its slots agree with the plain Jaccard similarity of the sets. For other
+texts both sketches are the same.
+
 Documents with the same shingles are one node from the start. Sketch bands
 bring similar nodes into buckets; each bucket compares its nodes with its
 smallest one, so a large group of copies costs a few comparisons per document.
@@ -31,7 +36,7 @@ from marketlake.session import work_root
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-# A pair of similarity 0.8 shares a bucket with probability 1 - (1 - 0.8**6)**32 = 0.99994.
+# Sets of similarity 0.8 share a bucket of unweighted sketches with probability 1 - (1 - 0.8**6)**32 = 0.99994.
 BANDS, BAND_SLOTS = 32, 6
 SLOTS = BANDS * BAND_SLOTS
 STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -100,6 +105,22 @@ def band_keys(slots: np.ndarray) -> np.ndarray:
     return mix(grouped.sum(axis=2, dtype=np.uint64) + np.arange(1, BANDS + 1, dtype=np.uint64) * STEP)
 
 
+def buckets(text: np.ndarray, hashes: np.ndarray, counts: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray]:
+    """Bucket keys of all texts and the text of each, in text order.
+
+    Texts that repeat shingles have the keys of their set as well.
+    """
+    keys = band_keys(sketch(text, hashes, counts.astype(float), texts))
+    repeats = np.zeros(texts, bool)
+    repeats[text[counts > 1]] = True
+    inside = repeats[text]
+    number = np.cumsum(repeats) - 1
+    of_sets = band_keys(sketch(number[text[inside]], hashes[inside], np.ones(inside.sum()), int(repeats.sum())))
+    owner = np.repeat(np.concatenate([np.arange(texts), np.flatnonzero(repeats)]), BANDS)
+    order = np.argsort(owner, kind="stable")
+    return np.concatenate([keys, of_sets]).ravel()[order], owner[order]
+
+
 def _per_text(values: np.ndarray, text: np.ndarray, texts: int) -> pa.Array:
     offsets = np.searchsorted(text, np.arange(texts + 1)).astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
@@ -123,8 +144,8 @@ def sketched(docs: DataFrame, id_column: str, text_column: str, output: str) ->
             node = mix(sums[edges[1:]] - sums[edges[:-1]]).view(np.int64)
             columns = [part.column("id"), pa.array(node, mask=edges[1:] == edges[:-1])]
             if output == "bands":
-                keys = band_keys(sketch(text, hashes, counts.astype(float), n)).view(np.int64)
-                columns.append(_per_text(keys.ravel(), np.repeat(np.arange(n), BANDS), n))
+                keys, owner = buckets(text, hashes, counts, n)
+                columns.append(_per_text(keys.view(np.int64), owner, n))
             elif output == "shingles":
                 columns.append(_per_text(hashes.astype(np.uint32).view(np.int32), text, n))
             yield pa.RecordBatch.from_arrays(columns, names=["id", "node", output][: len(columns)])
@@ -259,7 +280,7 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
     work_root(docs.sparkSession)  # sets the checkpoint folder where none is set
     bands = sketched(docs, id_column, text_column, "bands").where("node is not null")
     nodes = bands.groupBy("node").agg(F.first("bands").alias("bands"))
-    placed = nodes.select("node", F.explode("bands").alias("bucket"))
+    placed = nodes.select("node", F.explode(F.array_distinct("bands")).alias("bucket"))
     # Buckets of one group mostly share their smallest node, so a node has few centres.
     centre = placed.groupBy("bucket").agg(F.min("node").alias("centre"), F.count("*").alias("n"))
     shared = placed.join(centre.where("n > 1"), "bucket").select("node", "centre")

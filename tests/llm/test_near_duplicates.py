@@ -45,6 +45,17 @@ def test_classes_match_brute_force(spark):
     assert got == sorted((r[0], c) for r, c in zip(rows, brute_force(rows), strict=True))
 
 
+def test_copies_that_repeat_a_line_differently(spark):
+    rows = []
+    for group in range(12):
+        words = [f"g{group}w{i}" for i in range(204)]
+        line = " ".join(f"g{group}line{i}" for i in range(10))
+        rows += [(2 * group, " ".join(words)), (2 * group + 1, " ".join(words) + f" {line}" * 40)]
+        assert len(grams(rows[-2][1]) & grams(rows[-1][1])) > 0.9 * len(grams(rows[-1][1]))
+    got = near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in got} == {i: i - i % 2 for i, _ in rows}
+
+
 def test_sketch_estimates_probability_jaccard():
     left = " ".join(f"a{i}" for i in range(300))
     right = " ".join(f"a{i}" for i in range(40, 300)) + " a40 a41 a42 a43 a44" * 9
