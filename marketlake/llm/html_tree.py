@@ -8,7 +8,9 @@ from html.parser import HTMLParser
 import numpy as np
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
-HIDDEN = set("script style noscript template head title svg iframe object select textarea button option".split())
+# None of these may leave out its end tag. What a head or an option hides lies in one of them: text right inside a
+# head belongs to the body, and options are hidden by their list.
+HIDDEN = set("script style noscript noframes template title svg iframe object select datalist textarea button".split())
 INLINE = set(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong "
     "sub sup time tt u var wbr".split()
@@ -59,7 +61,7 @@ class PageTree(HTMLParser):
                 self.parts.append(" ")
             return
         self._end_block()
-        if tag in VOID or tag in ("html", "body"):
+        if tag in VOID or tag in ("html", "head", "body"):
             return
         if self.tags[self.open[-1]] in ("p", "h1", "h2", "h3", "h4", "h5", "h6"):
             self.open.pop()  # paragraphs hold no blocks

@@ -1,5 +1,6 @@
 """Main text of pages written for the test."""
 
+from marketlake.llm.html_tree import PageTree
 from marketlake.llm.main_text import add_main_text, learn_layouts
 
 SENTENCE = "The old bridge over the river was closed for repairs in spring, and traders had to take the ferry."
@@ -21,6 +22,18 @@ def test_article_and_odd_pages(spark):
     assert got[2] == got[3] == got[6] == "" and got[5] is not None
 
 
+def test_end_tags_that_may_be_left_out(spark):
+    html = PAGE.format(*ARTICLE)
+    choice = "<body><form><select><optgroup label=l><option>Red<option>Blue</select><datalist><option>Green</datalist></form>"
+    forms = [html, html.replace("</head>", ""), html.replace("</head><body>", ""), html.replace("<body>", choice)]
+    pages = spark.createDataFrame(list(enumerate(forms)), "page_id long, html string")
+    learned = learn_layouts(pages.withColumn("url", pages.page_id.cast("string")))
+    wanted = "\n\n".join(" ".join(block.replace("&amp;", "&").split()) for block in ARTICLE)
+    assert [r.text for r in add_main_text(pages, learned).orderBy("page_id").collect()] == [wanted] * 4
+    shown = [[text for _, text, _ in PageTree(form).blocks] for form in forms]
+    assert shown == [shown[0]] * 4
+
+
 def test_empty_table(spark):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     assert add_main_text(pages, learn_layouts(pages)).count() == 0
