@@ -4,7 +4,8 @@ A suffix automaton holds every substring of a language's sample text. A text
 is parsed greedily into the longest phrases that the sample contains; the
 fewer phrases per letter a language needs, the closer its sample is to the
 text. Automata are tables, so that thousands of stretches of text step
-through all languages at once.
+through all languages at once. A language's frequent letters have columns in
+its table; all its other letters, as in Chinese, are in a sorted list of steps.
 """
 
 from __future__ import annotations
@@ -24,25 +25,26 @@ from marketlake.llm.corpus import learning_rows, table, text_slices
 # The learning sample: so many documents per language, of each so many
 # characters, and of all of them so many letters in the automaton.
 SAMPLE_DOCUMENTS, SAMPLE_CHARACTERS, SAMPLE_LETTERS = 60, 1500, 30_000
-LETTERS = 60  # distinct letters told apart
+COLUMNS = 60  # letters of one language that have columns of their own
 STRETCH = 1024  # letters parsed in one lane; longer texts take several
-UNKNOWN = 1  # any letter outside the alphabet; 0 is everything between words
+UNKNOWN = 1  # any letter that no sample has; 0 is everything between words
+LISTED = 2  # the column of letters whose steps are in the sorted list
 
 
 @lru_cache(maxsize=1)
-def letter_codes() -> np.ndarray:
-    """All code points that are letters."""
-    return np.array([i for i in range(0x110000) if chr(i).isalpha()])
+def letter_codes() -> tuple[np.ndarray, np.ndarray]:
+    """All code points that are letters, and those of their small letters."""
+    codes = [i for i in range(0x110000) if chr(i).isalpha()]
+    return np.array(codes), np.array([ord(chr(i).lower()[0]) for i in codes])
 
 
 def symbol_table(alphabet: str) -> np.ndarray:
     """The symbol of each code point; letters of the alphabet count from 2."""
-    out = np.zeros(0x110000, np.uint8)
-    out[letter_codes()] = UNKNOWN
-    for i, letter in enumerate(alphabet):
-        for form in {letter, letter.upper()}:
-            if len(form) == 1:
-                out[ord(form)] = i + 2
+    small = np.full(0x110000, UNKNOWN, np.min_scalar_type(len(alphabet) + 2))
+    small[[ord(letter) for letter in alphabet]] = np.arange(len(alphabet)) + 2
+    out = np.zeros_like(small)
+    codes, small_codes = letter_codes()
+    out[codes] = small[small_codes]
     return out
 
 
@@ -57,8 +59,11 @@ def symbols(texts: list[str], to_symbol: np.ndarray) -> tuple[np.ndarray, np.nda
     return out[keep], np.diff(kept)
 
 
-def automaton(text: list[int], width: int) -> np.ndarray:
-    """Transitions of the suffix automaton: 0 is none, the start is state 1."""
+def automaton(text: list[int]) -> tuple[int, np.ndarray]:
+    """Number of states of the suffix automaton, and its steps: state, symbol, next state.
+
+    The start is state 1; there is no state 0.
+    """
     following: list[dict[int, int]] = [{}, {}]
     link, length = [0, 0], [0, 0]
     last = 1
@@ -85,32 +90,53 @@ def automaton(text: list[int], width: int) -> np.ndarray:
                     following[at][symbol] = copy
                     at = link[at]
         last = state
-    out = np.zeros((len(following), width), np.int32)
-    for state, steps in enumerate(following):
-        for symbol, target in steps.items():
-            out[state, symbol] = target
-    return out
+    steps = [(state, symbol, target) for state, to in enumerate(following) for symbol, target in to.items()]
+    return len(following), np.array(steps, np.int64).reshape(-1, 3)
 
 
 class LanguageModel:
-    """Automata of all languages in one table."""
+    """Automata of all languages in one table, each with all letters of its sample."""
 
     def __init__(self, samples: dict[str, list[str]]):
-        seen = Counter(c for texts in samples.values() for t in texts for c in t.lower() if c.isalpha())
-        self.alphabet = "".join(c for c, _ in seen.most_common(LETTERS))
+        self.alphabet = "".join(sorted({c.lower()[0] for texts in samples.values() for t in texts for c in t if c.isalpha()}))
         self.languages = sorted(samples)
-        self.width = len(self.alphabet) + 2
+        self.symbols = len(self.alphabet) + 2
         to_symbol = symbol_table(self.alphabet)
-        tables, self.roots = [], []
-        offset = 0
-        for language in self.languages:
+        self.columns = np.full((len(self.languages), self.symbols), UNKNOWN, np.uint8)
+        self.columns[:, 0] = 0
+        parts, self.roots, states = [np.zeros((0, 4), np.int64)], [], 0
+        for columns, language in zip(self.columns, self.languages, strict=True):
             text = symbols(samples[language], to_symbol)[0][:SAMPLE_LETTERS].tolist()
-            steps = automaton(text, self.width)
-            steps[:, UNKNOWN] = 0  # letters that are not told apart match nothing
-            tables.append(np.where(steps > 0, steps + offset, 0))
-            self.roots.append(offset + 1)
-            offset += len(steps)
-        self.steps = np.concatenate(tables).ravel() if tables else np.zeros(0, np.int32)
+            letters = [s for s, _ in Counter(s for s in text if s).most_common()]
+            columns[letters] = LISTED
+            columns[letters[:COLUMNS]] = np.arange(len(letters[:COLUMNS])) + LISTED + 1
+            count, steps = automaton(text)
+            parts.append(np.column_stack([steps + [states, 0, states], columns[steps[:, 1]]]))
+            self.roots.append(states + 1)
+            states += count
+        state, symbol, target, column = np.concatenate(parts).T
+        self.width = int(self.columns.max(initial=LISTED)) + 1
+        self.steps = np.zeros(states * self.width, np.int32)
+        listed = column == LISTED
+        self.steps[(state * self.width + column)[~listed]] = target[~listed]
+        keys = (state * self.symbols + symbol)[listed]
+        order = np.argsort(keys)
+        self.keys, self.targets = keys[order], target[listed][order]
+        # Where a new phrase stands after its first letter.
+        roots = np.array(self.roots, np.int64)[:, None]
+        begun = self.follow(np.repeat(roots, self.symbols, axis=1), np.arange(self.symbols))
+        self.begun = np.where(begun == 0, roots, begun)
+
+    def follow(self, state: np.ndarray, symbol: np.ndarray) -> np.ndarray:
+        """The states after one more symbol, one row per language; 0 where the phrase ends."""
+        column = self.columns[:, symbol]
+        after = self.steps[state * self.width + column]
+        if len(self.keys):
+            row, lane = np.nonzero(column == LISTED)
+            keys = state[row, lane] * self.symbols + symbol[lane]
+            at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+            after[row, lane] = np.where(self.keys[at] == keys, self.targets[at], 0)
+        return after
 
     def phrases(self, text: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Phrases that each text needs in each language."""
@@ -128,11 +154,10 @@ class LanguageModel:
         for place in range(int(size.max(initial=0))):
             n = going[place]
             symbol = text[begin[:n] + place]
-            after = self.steps[state[:, :n] * self.width + symbol]
+            after = self.follow(state[:, :n], symbol)
             ended = after == 0
             count[:, :n] += ended
-            again = self.steps[roots * self.width + symbol]
-            state[:, :n] = np.where(ended, np.where(again == 0, roots, again), after)
+            state[:, :n] = np.where(ended, self.begun[:, symbol], after)
         out = np.zeros((len(roots), len(lengths)))
         for row, some in zip(out, count + 1, strict=True):
             row += np.bincount(owner, some, len(lengths))

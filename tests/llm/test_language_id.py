@@ -27,6 +27,25 @@ def test_held_out_texts_and_odd_rows(spark):
     assert all(r.score == 0 for r in got if r.wanted == "und")
 
 
+def test_many_letters_and_scripts(spark):
+    pick = random.Random(4)
+    # Made up for the test: words of random letters, in five small alphabets and two of 1,000 letters.
+    scripts = {"ar": (0x0621, 26), "el": (0x03B1, 17), "hy": (0x0561, 38), "ka": (0x10D0, 33), "ru": (0x0430, 32)}
+    scripts |= {"ja": (0x4E00, 1000), "zh": (0x5000, 1000)}
+
+    def rows(texts):
+        out = []
+        for lang, (first, n) in scripts.items():
+            words = ["".join(chr(first + pick.randrange(n)) for _ in range(3)) for _ in range(150)] if texts > 5 else known[lang]
+            known[lang] = words
+            out += [(len(out) + i, " ".join(pick.choices(words, k=60)), lang) for i in range(texts)]
+        return spark.createDataFrame(out, "doc_id long, text string, lang string")
+
+    known = {}
+    model = learn_languages(rows(20))
+    assert all(r.lang_pred == r.lang and r.score > 0.3 for r in identify(rows(5), model).collect())
+
+
 def test_nothing_learned(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, lang string")
     model = learn_languages(empty)
