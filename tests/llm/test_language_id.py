@@ -2,7 +2,7 @@
 
 import random
 
-from marketlake.llm.language_id import identify, learn_languages
+from marketlake.llm.language_id import SAMPLE_DOCUMENTS, UNKNOWN, LanguageModel, identify, learn_languages
 
 SYLLABLES = {"aa": "ba ko mi ru ta ne so", "bb": "sch ein cht ung er ach ist", "cc": "quo ille eau que ent oux is"}
 
@@ -46,6 +46,20 @@ def test_many_letters_and_scripts(spark):
     assert all(r.lang_pred == r.lang and r.score > 0.3 for r in identify(rows(5), model).collect())
 
 
+def test_learns_from_whole_texts(spark):
+    pick = random.Random(6)
+    header = "this notice opens every text and says nothing of its language " * 30
+    known = [(i, header + text(lang, pick, 600), lang) for i, lang in enumerate(list(SYLLABLES) * 10)]
+    model = learn_languages(spark.createDataFrame(known, "doc_id long, text string, lang string"))
+    rows = spark.createDataFrame([(i, text(lang, pick), lang) for i, lang in enumerate(list(SYLLABLES) * 10)], "doc_id long, text string, lang string")
+    assert all(r.lang_pred == r.lang and r.score > 0.2 for r in identify(rows, model).collect())
+
+
+def test_all_sampled_texts_share_the_automaton():
+    texts = [chr(0x4E00 + i) * 1400 + " " for i in range(SAMPLE_DOCUMENTS)]
+    assert (LanguageModel({"zh": texts}).columns > UNKNOWN).sum() == SAMPLE_DOCUMENTS
+
+
 def test_nothing_learned(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, lang string")
     model = learn_languages(empty)
