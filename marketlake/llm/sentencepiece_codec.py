@@ -8,8 +8,8 @@ each distinct word is merged once per worker and looked up afterwards. New
 words of ordinary length are merged together: their agendas are the rows of
 one matrix, and every step merges the best pair of each row.
 
-In every Arrow batch, one whole text in sixteen is also encoded by the
-sentencepiece library; a difference stops the job. Decoding is the library's.
+Every whole text is also encoded by the sentencepiece library; a difference
+stops the job. Decoding is the library's.
 """
 
 from __future__ import annotations
@@ -33,8 +33,8 @@ SPACE = "▁"
 MODEL = "piece_bpe_32k.model"
 # Words remembered per worker before the memory is emptied and filled anew.
 REMEMBERED_WORDS = 200_000
-# The library encodes one text in so many as well.
-CHECKED_EVERY = 16
+# Texts compared with the library at once, so that few of its ids are held.
+COMPARED = 16
 # Longer words are merged one by one and not remembered.
 SHORT_WORD = 40
 NO_PAIR = np.iinfo(np.int32).max
@@ -238,9 +238,10 @@ class AgendaEncoder:
         for word in new:
             if len(word) > SHORT_WORD:
                 del known[word]
-        theirs = self.library.encode(texts[::CHECKED_EVERY], add_eos=True, num_threads=1)
-        if theirs != out[::CHECKED_EVERY]:
-            raise ValueError("the agenda and the library encode a text differently")
+        for at in range(0, len(texts), COMPARED):
+            theirs = self.library.encode(texts[at : at + COMPARED], add_eos=True, num_threads=1)
+            if theirs != out[at : at + COMPARED]:
+                raise ValueError("the agenda and the library encode a text differently")
         return out
 
 

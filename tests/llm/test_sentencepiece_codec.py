@@ -21,6 +21,19 @@ def test_random_texts_match_the_library(encoder):
     assert encoder.encode(texts) == encoder.library.encode(texts, add_eos=True)
 
 
+def test_a_difference_in_any_text_stops(encoder):
+    texts = [f"text {i} of forty" for i in range(40)]
+    encoder.encode([*texts, "odd"])
+    right = encoder.known["▁odd"]
+    encoder.known["▁odd"] = (5, *right)  # a wrong encoding, made up for the test
+    try:
+        for place in (0, 7, 16, 39):
+            with pytest.raises(ValueError, match="differently"):
+                encoder.encode([*texts[:place], "odd", *texts[place:]])
+    finally:
+        encoder.known["▁odd"] = right
+
+
 def test_long_text_without_spaces(encoder):
     text = "abc" * 20_000
     assert encoder.encode([text])[0][:-1] == encoder.library.encode(text)
