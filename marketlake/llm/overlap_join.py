@@ -34,7 +34,7 @@ from marketlake.session import work_root
 PERCENT = 80
 COUNTERS = 1 << 18  # documents are counted per hashed shingle, to tell common ones from rare ones
 PARTIAL_SUMS = 16
-SMALLEST_POINT = 16  # coordinates; larger sets have one for every two to four shingles
+SMALLEST_POINT = 16  # coordinates; larger sets have one or two for every shingle, so that few dissimilar pairs pass
 FANOUT = 16
 CELL_SETS = 5000  # a bucket with more sets is searched in parts, each part with every other
 RUN_SETS, ASKING_AT_ONCE, PAIRS_AT_ONCE = 20000, 500, 1 << 15
@@ -83,7 +83,7 @@ def shingle_counts(docs: DataFrame) -> np.ndarray:
 
 def points_of(text: np.ndarray, hashes: np.ndarray, sizes: np.ndarray) -> pa.Array:
     """The point of each set: a byte per group, 16 groups or a higher power of two."""
-    groups = np.maximum(SMALLEST_POINT, 2 ** np.ceil(np.log2(np.maximum(sizes, 1) / 4))).astype(np.int64)
+    groups = np.maximum(SMALLEST_POINT, 2 ** np.ceil(np.log2(np.maximum(sizes, 1)))).astype(np.int64)
     offsets = np.concatenate([[0], np.cumsum(groups)])
     place = offsets[text] + ((hashes >> np.uint64(24)).astype(np.int64) & (groups[text] - 1))
     counts = np.minimum(np.bincount(place, minlength=offsets[-1]), 255).astype(np.uint8)
