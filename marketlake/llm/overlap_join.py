@@ -34,7 +34,7 @@ from marketlake.session import work_root
 PERCENT = 80
 COUNTERS = 1 << 18  # documents are counted per hashed shingle, to tell common ones from rare ones
 PARTIAL_SUMS = 16
-SMALLEST_POINT = 16  # coordinates; larger sets have one or two for every shingle, so that few dissimilar pairs pass
+SMALLEST_POINT = 16  # coordinates; larger sets have one for every one or two shingles
 FANOUT = 16
 CELL_SETS = 5000  # a bucket with more sets is searched in parts, each part with every other
 RUN_SETS, ASKING_AT_ONCE, PAIRS_AT_ONCE = 20000, 500, 1 << 15
@@ -48,7 +48,7 @@ class Sets(NamedTuple):
     cells: np.ndarray  # numbers of their buckets
     sizes: np.ndarray
     roots: np.ndarray  # what they are linked with
-    nodes: np.ndarray
+    rows: np.ndarray
 
 
 def sets_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -83,7 +83,7 @@ def shingle_counts(docs: DataFrame) -> np.ndarray:
 
 def points_of(text: np.ndarray, hashes: np.ndarray, sizes: np.ndarray) -> pa.Array:
     """The point of each set: a byte per group, 16 groups or a higher power of two."""
-    groups = np.maximum(SMALLEST_POINT, 2 ** np.ceil(np.log2(np.maximum(sizes, 1)))).astype(np.int64)
+    groups = np.maximum(SMALLEST_POINT, 2 ** np.ceil(np.log2(np.maximum(sizes, 1) / 2))).astype(np.int64)
     offsets = np.concatenate([[0], np.cumsum(groups)])
     place = offsets[text] + ((hashes >> np.uint64(24)).astype(np.int64) & (groups[text] - 1))
     counts = np.minimum(np.bincount(place, minlength=offsets[-1]), 255).astype(np.uint8)
@@ -115,7 +115,7 @@ def profiles(docs: DataFrame, percent: int) -> DataFrame:
 
 
 def search_tree(sets: Sets, asking: Sets, percent: int) -> list[np.ndarray]:
-    """Nodes (that asks, found) of all pairs in one bucket that may be similar and have different roots.
+    """Rows (that asks, found) of all pairs in one bucket that may be similar and have different roots.
 
     Runs of sets are the leaves of the tree, runs of leaves the nodes above.
     """
@@ -126,10 +126,10 @@ def search_tree(sets: Sets, asking: Sets, percent: int) -> list[np.ndarray]:
         bounds = (np.maximum, np.minimum, np.maximum, np.minimum, np.maximum, np.minimum, np.maximum)
         levels.append(tuple(f.reduceat(column, starts) for f, column in zip(bounds, levels[-1], strict=True)))
     found = []
-    for start in range(0, len(asking.nodes), ASKING_AT_ONCE):
+    for start in range(0, len(asking.rows), ASKING_AT_ONCE):
         own = Sets(*(column[start : start + ASKING_AT_ONCE] for column in asking))
         at = np.arange(len(levels[-1][0]))
-        asks, at = np.repeat(np.arange(len(own.nodes)), len(at)), np.tile(at, len(own.nodes))
+        asks, at = np.repeat(np.arange(len(own.rows)), len(at)), np.tile(at, len(own.rows))
         for depth in reversed(range(len(levels))):
             tops, low_cell, high_cell, low_size, high_size, low_root, high_root = levels[depth]
             cell, size, root = own.cells[asks], own.sizes[asks], own.roots[asks]
@@ -148,10 +148,25 @@ def search_tree(sets: Sets, asking: Sets, percent: int) -> list[np.ndarray]:
                 asks, at = np.repeat(asks, FANOUT), (at[:, None] * FANOUT + np.arange(FANOUT)).ravel()
                 inside = at < len(levels[depth - 1][0])
                 asks, at = asks[inside], at[inside]
-        found.append(np.stack([own.nodes[asks], sets.nodes[at]]))
+        found.append(np.stack([own.rows[asks], sets.rows[at]]))
     return found
 
 
+def meet_first(pairs: np.ndarray, bucket: np.ndarray, buckets: pa.ListArray) -> np.ndarray:
+    """Which pairs of rows have no common bucket before the one that they were found in."""
+    names, codes = np.unique(buckets.flatten().to_numpy(), return_inverse=True)
+    starts, lengths = buckets.offsets.to_numpy(), buckets.value_lengths().to_numpy().astype(np.int64)
+    number = np.arange(pairs.shape[1], dtype=np.int64)
+    sides = []
+    for row in pairs:
+        pair = np.repeat(number, lengths[row])
+        place = np.arange(len(pair)) - np.repeat(np.cumsum(lengths[row]) - lengths[row], lengths[row])
+        sides.append(pair << 32 | codes[np.repeat(starts[row] - starts[0], lengths[row]) + place])
+    common = np.intersect1d(*sides, assume_unique=True)
+    first = common[np.searchsorted(common, number << 32)] & 0xFFFFFFFF
+    return names[first] == bucket[pairs[0]]
+
+
 def search_run(rows: pa.Table, percent: int) -> pa.RecordBatch:
     """Pairs `a` < `b` that may be similar, from whole buckets."""
     place = np.stack([rows.column(c).to_numpy() for c in ("bucket", "x", "y")])
@@ -164,7 +179,7 @@ def search_run(rows: pa.Table, percent: int) -> pa.RecordBatch:
     for width in np.unique(widths).tolist():
         some = order[widths[order] == width]
         counts = np.frombuffer(b"".join(points.take(pa.array(some)).to_pylist()), np.uint8).reshape(-1, width)
-        by_width[width] = Sets(counts, cells[some], sizes[some].astype(np.int64), roots[some], nodes[some]), asks[some]
+        by_width[width] = Sets(counts, cells[some], sizes[some].astype(np.int64), roots[some], some), asks[some]
     found = [np.zeros((2, 0), np.int64)]
     for width, (sets, _) in by_width.items():
         for other, (asking, marked) in by_width.items():
@@ -172,12 +187,19 @@ def search_run(rows: pa.Table, percent: int) -> pa.RecordBatch:
             if max(width, other) <= 2 * least:  # similar sets have similar sizes; the finer points are folded
                 a, b = (s._replace(points=s.points.reshape(len(s.points), -1, least).sum(axis=1, dtype=np.uint16)) for s in (sets, asking))
                 found += search_tree(a, Sets(*(column[marked] for column in b)), percent)
-    pairs = np.unique(np.sort(np.concatenate(found, axis=1), axis=0), axis=1)
+    pairs = np.concatenate(found, axis=1)
+    if pairs.size and rows.column("buckets").null_count == 0:
+        steps = [pairs[:, i : i + PAIRS_AT_ONCE] for i in range(0, pairs.shape[1], PAIRS_AT_ONCE)]
+        pairs = np.concatenate([p[:, meet_first(p, place[0], rows.column("buckets").combine_chunks())] for p in steps], axis=1)
+    pairs = np.unique(np.sort(nodes[pairs], axis=0), axis=1)
     return pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["a", "b"])
 
 
 def search(members: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """Pairs that the trees find among `members` (bucket, x, y, node, root, asks)."""
+    """Pairs that the trees find among `members` (bucket, x, y, node, root, asks, buckets).
+
+    Where `buckets` lists all buckets of a set, a pair is told only in the first that both are in.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -246,7 +268,7 @@ def linked_documents(
     # Every bucket's smallest set asks; buckets with the same smallest set are one.
     met = members.select(F.col("smallest").alias("bucket"), "node").distinct()
     place = F.when(F.col("node") == F.col("bucket"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array("own"))
-    first = parts(met).select("bucket", F.explode(place).alias("x"), F.lit(0).alias("y"), "node", F.col("node").alias("root"), F.expr("node = bucket").alias("asks"))
+    first = parts(met).select("bucket", F.explode(place).alias("x"), F.lit(0).alias("y"), "node", F.col("node").alias("root"), F.expr("node = bucket").alias("asks"), F.lit(None).cast("array<long>").alias("buckets"))
     links = similar(search(first, nodes, percent).checkpoint(), docs, profile, percent).checkpoint()
     roots = components(links)
 
@@ -258,9 +280,11 @@ def linked_documents(
     )
     open_buckets = content.where("n > 2 and low <> high").groupBy("n", "sets", "low", "high").agg(F.min("bucket").alias("bucket"))
     other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    rest = parts(rooted.join(open_buckets.select("bucket"), "bucket")).withColumn("with", other)
+    rest = rooted.join(open_buckets.select("bucket"), "bucket").checkpoint()
+    listed = rest.groupBy("node").agg(F.collect_set("bucket").alias("buckets"))
+    rest = parts(rest).withColumn("with", other)
     rest = rest.select("bucket", F.least("own", "with").alias("x"), F.greatest("own", "with").alias("y"), "node", "root", F.lit(True).alias("asks"))
-    more = similar(search(rest, nodes, percent).checkpoint(), docs, profile, percent).checkpoint()
+    more = similar(search(rest, nodes.join(listed, "node"), percent).checkpoint(), docs, profile, percent).checkpoint()
     roots = join_parts(roots, more)
 
     rows = profile.select("id", "node", "n").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")).checkpoint()
