@@ -373,6 +373,39 @@ def interval_bars_scan(spark, folder, symbols=None, interval="1m",
                                     as_of, period_days)
 
 
+# ------------------------------------------------------------------ run reports
+
+def live_price_runs(spark, folder):
+    """The log of live price runs, kept in the store's ``price_runs``."""
+    store = _store(spark, folder, "live_price_runs")
+    runs = reports.price_runs(*[_t(spark, folder, n) for n in ("daily_bars", "universe", "securities")])
+    store.replace_groups("price_runs", runs, ["polled_at", "table_name"])
+    return store.read("price_runs")
+
+
+def live_bar_runs(spark, folder):
+    """The log of bar polls, kept in the store's ``bar_runs``."""
+    store = _store(spark, folder, "live_bar_runs")
+    runs = bar_ops.poll_log(bar_ops.counted_polls(_t(spark, folder, "interval_bars")), store.read("bars"))
+    store.replace_groups("bar_runs", runs, ["symbol", "interval", "polled_at"])
+    return store.read("bar_runs")
+
+
+def slope_table_stats(spark, folder, lookbacks=slope_ops.LOOKBACKS):
+    """What the slope table holds per lookback after the backfill."""
+    store = _store(spark, folder, "slope_table_stats")
+    slope_plans.slope_backfill(store, lookbacks)
+    return reports.slope_table_stats(store.read("slopes"), lookbacks)
+
+
+def newest_wide_row(spark, folder, symbols=None):
+    return analytics.newest_wide_row(_t(spark, folder, "prices"), symbols)
+
+
+def performance_summary(spark, folder, n: int = 252):
+    return analytics.performance_summary(_t(spark, folder, "adjusted_prices"), _t(spark, folder, "securities"), n)
+
+
 # ------------------------------------------------------------------ gaps
 
 def proxy_calendar(spark, folder, as_of=AS_OF, days_back: int = 30, proxy="SPY"):
@@ -446,6 +479,10 @@ def date_windows(spark, folder):
 
 # ------------------------------------------------------------------ snapshots
 
+def membership_changes(spark, folder):
+    return snap.membership_changes(_t(spark, folder, "workbook_rows"))
+
+
 def workbook_scan(spark, folder):
     return snap.workbook_scan(_t(spark, folder, "workbook_rows")).select(
         "filename", "modified_at", F.col("row_no").cast("int"), "ticker")

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.dates import as_date, end_of_day
+from marketlake.operators.master import active_securities
+from marketlake.operators.reports import WIDE_TABLES
 from marketlake.sources.feeds import daily_feed, latest_dates
 
 
@@ -20,6 +22,10 @@ def recent_closes(prices: DataFrame, symbols=None, n: int = 252) -> DataFrame:
     A date counts even when the chosen symbols are NULL on it; a missing
     row gives a NULL value.
     """
+    return _closes(prices, symbols, n).orderBy("date", "symbol")
+
+
+def _closes(prices: DataFrame, symbols, n: int) -> DataFrame:
     close = prices.filter(F.col("field") == "close")
     dates = latest_dates(close, n)
     if symbols is None:
@@ -32,8 +38,7 @@ def recent_closes(prices: DataFrame, symbols=None, n: int = 252) -> DataFrame:
         keyed = _dates_by_symbols(dates, syms)
     vals = close.join(F.broadcast(dates), "date", "left_semi").select("date", "symbol", "value")
     return (keyed.join(vals, ["date", "symbol"], "left")
-            .select("date", "symbol", F.col("value").cast("decimal(18,6)"))
-            .orderBy("date", "symbol"))
+            .select("date", "symbol", F.col("value").cast("decimal(18,6)")))
 
 
 def _dates_by_symbols(dates: DataFrame, syms: DataFrame) -> DataFrame:
@@ -51,7 +56,7 @@ def rebase_100(prices: DataFrame, symbols=None, n: int = 252) -> DataFrame:
 
     A NULL base makes the whole series NULL; a zero base or NULL value gives NULL.
     """
-    rows = recent_closes(prices, symbols, n)
+    rows = _closes(prices, symbols, n)
     w = Window.partitionBy("symbol").orderBy("date").rowsBetween(
         Window.unboundedPreceding, Window.unboundedFollowing)
     base = F.first("value", ignorenulls=False).over(w)
@@ -108,6 +113,44 @@ def slope_compare(slopes: DataFrame, securities: DataFrame, yf_ticker: str,
                        ).orderBy("date")
 
 
+def newest_wide_row(prices: DataFrame, symbols=None) -> DataFrame:
+    """Close, high and low of chosen symbols on the newest date stored for each.
+
+    A date counts even if all its values are NULL; nothing is carried forward.
+    """
+    newest = prices.groupBy("field").agg(F.max("date").alias("date"))  # three rows
+    chosen = prices.select("field", "symbol").distinct() if symbols is None else newest.select(
+        "field", F.explode(F.array(*[F.lit(s) for s in symbols])).alias("symbol"))
+    values = prices.join(F.broadcast(newest), ["field", "date"]).select("field", "symbol", "value")
+    names = F.create_map(*[F.lit(x) for table, field in WIDE_TABLES.items() for x in (field, table)])
+    return chosen.join(F.broadcast(newest), "field").join(values, ["field", "symbol"], "left").select(
+        names[F.col("field")].alias("table_name"), "date", "symbol", F.col("value").cast("decimal(18,6)"))
+
+
+def performance_summary(adjusted: DataFrame, securities: DataFrame, n: int = 252) -> DataFrame:
+    """Return, yearly volatility and largest fall of each active security.
+
+    Taken over the ``n`` latest trading days, with missing closes left out. All
+    three are NULL with fewer than two closes, or if one is 0 or negative.
+    """
+    recent = adjusted.join(F.broadcast(latest_dates(adjusted, n)), "date", "left_semi").where("adj_close is not null")
+    so_far = Window.partitionBy("security_id").orderBy("date")
+    close = F.col("adj_close").cast("double")
+    steps = recent.select("security_id", "date", close.alias("close"), (
+        F.try_divide(close, F.lag(close).over(so_far)) - 1).alias("change"),
+        (F.try_divide(close, F.max(close).over(so_far)) - 1).alias("fall"))
+    sums = steps.groupBy("security_id").agg(
+        F.count("*").alias("days"), F.min("close").alias("lowest"),
+        (F.try_divide(F.max_by("close", "date"), F.min_by("close", "date")) - 1).alias("total_return"),
+        F.when(F.count("change") > 1, F.stddev_samp("change") * F.sqrt(F.lit(252.0))).alias("volatility"),
+        F.min("fall").alias("max_drawdown"))
+    usable = (F.col("days") >= 2) & (F.col("lowest") > 0)
+    listed = active_securities(securities).select("security_id", "yf_ticker")
+    return listed.join(sums, "security_id", "left").select(
+        "security_id", "yf_ticker", F.coalesce("days", F.lit(0)).alias("days"),
+        *[F.when(usable, F.col(c)).alias(c) for c in ("total_return", "volatility", "max_drawdown")])
+
+
 def latest_price_asof(daily_bars: DataFrame, uni: DataFrame, as_of="2025-11-28",
                       fields=("close", "high", "low")) -> DataFrame:
     """Per listed symbol and field, the last non-NULL value within the five
@@ -115,9 +158,9 @@ def latest_price_asof(daily_bars: DataFrame, uni: DataFrame, as_of="2025-11-28",
     from marketlake.plans.wide import latest_values
 
     day = as_date(as_of)
-    feed = daily_feed(daily_bars, polled_until=end_of_day(day)).filter(F.col("date") <= F.lit(day))
-    window = latest_dates(feed, 5)
-    recent = feed.join(F.broadcast(window), "date", "left_semi")
+    known = daily_bars.filter((F.col("polled_at") < F.lit(end_of_day(day))) & (F.col("date") <= F.lit(day)))
+    window = latest_dates(known, 5)
+    recent = daily_feed(known.join(F.broadcast(window), "date", "left_semi"))
     listed = recent.join(uni.select(F.col("yf_ticker").alias("symbol")), "symbol", "left_semi")
     return latest_values(listed, uni, fields).select(
         "column_name", "field", F.col("value").cast("double"), "source_date")

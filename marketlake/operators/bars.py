@@ -62,19 +62,25 @@ def market_hours_filter(bars: DataFrame, ts_col: str = "ts") -> DataFrame:
     return bars.filter(in_market_session(F.col(ts_col)))
 
 
-def append_after_watermark(polls: DataFrame, stored_bars: DataFrame) -> DataFrame:
-    """Bars of raw ``polls`` newer than their (symbol, interval) high-water mark.
+def bars_by_poll(polls: DataFrame) -> DataFrame:
+    """One bar per poll and minute, prices rounded half away from zero to six places.
 
-    The mark of a poll is the greatest ts among stored bars and all earlier
-    polls of the key.  Within one poll, two rows flooring to the same minute
-    resolve to the later original timestamp.  Prices are stored rounded
-    half away from zero to six places.
+    Of two rows of one poll in the same minute, the one stamped later counts;
+    ``stamp`` is its original time.
     """
-    norm = _normalized(polls)
-    keys = ["symbol", "interval", "polled_at", "ts"]
-    one_per_ts = norm.groupBy(*keys).agg(
-        *[F.max_by(c, "orig_ts").alias(c) for c in (*PRICES4, "volume")])
-    per_poll = one_per_ts.groupBy("symbol", "interval", "polled_at").agg(
+    picked = _normalized(polls).groupBy("symbol", "interval", "polled_at", "ts").agg(
+        *[F.max_by(c, "orig_ts").alias(c) for c in (*PRICES4, "volume")], F.max("orig_ts").alias("stamp"))
+    return picked.select("symbol", "interval", "ts", *[round_half_up_exact(F.col(p), 6).alias(p) for p in PRICES4],
+                         "volume", "polled_at", "stamp")
+
+
+def high_water_marks(polled: DataFrame, stored_marks: DataFrame) -> DataFrame:
+    """Per poll of a symbol and interval, the greatest ts before it (``mark``).
+
+    ``polled`` holds bars with their poll; ``stored_marks`` has the greatest ts
+    stored before all of these polls (symbol, interval, stored_max).
+    """
+    per_poll = polled.groupBy("symbol", "interval", "polled_at").agg(
         F.max("ts").alias("poll_max")).withColumn("poll_day", F.to_date("polled_at"))
     # The running maximum over earlier polls is taken in two levels so that
     # no window holds more than one poll day of one key, however often a
@@ -86,17 +92,53 @@ def append_after_watermark(polls: DataFrame, stored_bars: DataFrame) -> DataFram
     earlier_days = days.select(*key, "poll_day", F.max("day_max").over(
         Window.partitionBy(*key).orderBy("poll_day").rowsBetween(*before)).alias("days_max"))
     same_day = Window.partitionBy(*key, "poll_day").orderBy("polled_at").rowsBetween(*before)
-    stored_mark = stored_bars.groupBy(*key).agg(F.max("ts").alias("stored_max"))
-    marks = (per_poll.withColumn("day_prior", F.max("poll_max").over(same_day))
-             .join(earlier_days, [*key, "poll_day"])
-             .join(stored_mark, key, "left")
-             .select(*key, "polled_at",
-                     F.greatest("days_max", "day_prior", "stored_max").alias("mark")))
-    fresh = one_per_ts.join(marks, ["symbol", "interval", "polled_at"]).filter(
+    return (per_poll.withColumn("day_prior", F.max("poll_max").over(same_day))
+            .join(earlier_days, [*key, "poll_day"])
+            .join(stored_marks, key, "left")
+            .select(*key, "polled_at",
+                    F.greatest("days_max", "day_prior", "stored_max").alias("mark")))
+
+
+def latest_stored(bars: DataFrame) -> DataFrame:
+    return bars.groupBy("symbol", "interval").agg(F.max("ts").alias("stored_max"))
+
+
+def append_after_watermark(polls: DataFrame, stored_bars: DataFrame) -> DataFrame:
+    """Bars of raw ``polls`` newer than their (symbol, interval) high-water mark.
+
+    The mark of a poll is the greatest ts among stored bars and all earlier
+    polls of the key.
+    """
+    polled = bars_by_poll(polls)
+    marks = high_water_marks(polled, latest_stored(stored_bars))
+    fresh = polled.join(marks, ["symbol", "interval", "polled_at"]).filter(
         F.col("mark").isNull() | (F.col("ts") > F.col("mark")))
-    return fresh.select(
-        "symbol", "interval", "ts",
-        *[round_half_up_exact(F.col(p), 6).alias(p) for p in PRICES4], "volume")
+    return fresh.select(*BAR_COLUMNS)
+
+
+def counted_polls(polls: DataFrame) -> DataFrame:
+    """Daily polls, and intraday ones stamped inside the market session."""
+    return polls.filter((F.col("interval") == "1d") | in_market_session(F.col("polled_at")))
+
+
+def poll_log(polls: DataFrame, stored_bars: DataFrame) -> DataFrame:
+    """Per symbol, interval and poll: its high-water mark and its new, late and rejected bars.
+
+    Exact copies of a row count once; a poll with only rejected rows has its row.
+    """
+    key = ["symbol", "interval", "polled_at"]
+    polls = polls.distinct()
+    polled = bars_by_poll(polls)
+    counts = polls.select(*key).distinct().join(
+        rejected_bars(polls).groupBy(*key).agg(F.count("*").alias("rejected")), key, "left")
+    # Polls without a usable bar have no mark of their own; a bar without time stands in for theirs.
+    every_poll = polled.select(*key, "ts").unionByName(counts.select(*key, F.lit(None).cast("timestamp").alias("ts")))
+    marks = high_water_marks(every_poll, latest_stored(stored_bars))
+    late = F.col("ts") <= F.col("mark")
+    seen = polled.join(marks, key).groupBy(*key).agg(
+        F.count_if(late).alias("late_bars"), F.count_if(late.isNull() | ~late).alias("new_bars"))
+    return (counts.join(marks, key).join(seen, key, "left").fillna(0, ["new_bars", "late_bars", "rejected"])
+            .select(*key, F.col("mark").alias("high_water_mark"), "new_bars", "late_bars", "rejected"))
 
 
 def daily_last_close(bars: DataFrame, limit_days: int | None = None) -> DataFrame:

@@ -68,6 +68,7 @@ def require_calendar(calendar: DataFrame, what: str = "proxy calendar") -> DataF
 
 
 def missing_days(expected: DataFrame, present_dates: DataFrame) -> DataFrame:
-    """Expected days with no row at all in ``present_dates`` (anti join)."""
-    return expected.select("date").join(present_dates.select("date").distinct(), "date",
-                                        "left_anti")
+    """Expected days with no row at all in ``present_dates``, of which only that span is read."""
+    first, last = expected.agg(F.min("date"), F.max("date")).first()
+    present = present_dates.where(F.col("date").between(F.lit(first), F.lit(last)))
+    return expected.select("date").join(present.select("date").distinct(), "date", "left_anti")

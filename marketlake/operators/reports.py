@@ -5,6 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.functions.dates import in_market_session
+from marketlake.sources.feeds import nan_as_null
+from marketlake.sources.tables import typed_daily_bars
+from marketlake.sources.universe import universe_load
+
 WIDE_TABLES = {"closing_prices": "close", "high_prices": "high", "low_prices": "low"}
 
 
@@ -59,6 +64,47 @@ def coverage(download: DataFrame, listed: DataFrame) -> DataFrame:
         "first_date", "last_date")
 
 
+def price_runs(daily_bars: DataFrame, universe: DataFrame, securities: DataFrame) -> DataFrame:
+    """Per poll in market hours and stored price table: how many listed symbols it brought.
+
+    Close, high and low count on any date of the poll, adjusted prices on its
+    newest date and only for symbols that the security master knows.
+    """
+    rows = nan_as_null(typed_daily_bars(daily_bars)).where(in_market_session(F.col("polled_at")))
+    runs = rows.groupBy("polled_at").agg(F.max("date").alias("newest"))
+    known = securities.select("yf_ticker", F.lit(1).alias("known")).distinct()
+    listed = (universe_load(universe).groupBy("yf_ticker").agg(F.count("*").alias("n"))
+              .join(known, "yf_ticker", "left").withColumnRenamed("yf_ticker", "symbol"))
+    total, total_known = listed.agg(F.sum("n"), F.sum(F.when(F.col("known") == 1, F.col("n")))).first()
+    brought = {t: F.col(f).isNotNull() for t, f in WIDE_TABLES.items()} | {
+        "adjusted_prices": (F.col("date") == F.col("newest")) & F.col("adj_close").isNotNull() & (F.col("close") != 0)}
+    per_symbol = rows.join(runs, "polled_at").groupBy("polled_at", "symbol").agg(
+        *[F.max(F.coalesce(has, F.lit(False))).alias(t) for t, has in brought.items()])
+    counted = per_symbol.join(listed, "symbol").withColumn("adjusted_prices", F.col("adjusted_prices") & F.col("known").isNotNull())
+    sums = counted.groupBy("polled_at").agg(*[F.sum(F.when(F.col(t), F.col("n"))).alias(t) for t in brought])
+    tables = F.explode(F.array(*[
+        F.struct(F.lit(t).alias("table_name"), F.coalesce(F.col(t), F.lit(0)).alias("fetched"),
+                 F.lit((total_known if t == "adjusted_prices" else total) or 0).cast("long").alias("expected"),
+                 F.when(F.lit(t == "adjusted_prices"), F.col("newest")).otherwise(F.to_date("polled_at")).alias("target_date"))
+        for t in brought]))
+    out = runs.join(sums, "polled_at", "left").select("polled_at", tables.alias("t")).select("polled_at", "t.*")
+    listed_n = F.lit(total or 0).cast("long")
+    rate = F.try_divide((F.col("fetched") * 100).cast("decimal(20,6)"), listed_n.cast("decimal(20,0)"))
+    return out.select("polled_at", "table_name", "target_date", listed_n.alias("listed"), "fetched",
+                      (F.col("expected") - F.col("fetched")).alias("failed"), F.round(rate, 2).cast("decimal(5,2)").alias("success_rate"))
+
+
+def slope_table_stats(slopes: DataFrame, lookbacks) -> DataFrame:
+    """Dates, span, securities and slopes stored per lookback, and in total (NULL lookback)."""
+    filled = F.when(F.col("slope").isNotNull(), F.col("security_id"))
+    stats = slopes.rollup("lookback").agg(
+        F.count_distinct("lookback", "date").alias("rows"), F.min("date").alias("first_date"), F.max("date").alias("last_date"),
+        F.count_distinct(filled).alias("securities"), F.count("slope").alias("slopes")).withColumnRenamed("lookback", "stored")
+    every = slopes.sparkSession.createDataFrame([(int(n),) for n in lookbacks] + [(None,)], "lookback int")
+    return every.join(stats, F.col("lookback").eqNullSafe(F.col("stored")), "left").drop("stored").fillna(
+        0, ["rows", "securities", "slopes"])
+
+
 def _dupes(df: DataFrame, keys) -> DataFrame:
     """Rows beyond the first per key."""
     return (df.groupBy(*keys).count()

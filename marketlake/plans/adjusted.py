@@ -56,8 +56,7 @@ def adjusted_backfill(store: Warehouse, daily_bars: DataFrame, as_of="2025-11-28
 def _merge_partial_into(store: Warehouse, rows: DataFrame, now: Column) -> DataFrame:
     """Partial upsert of ``rows`` into the months they touch; returns those months' new rows."""
     source = _stamped(rows, now)
-    keys = source.select(F.trunc("date", "MM").alias("month"))
-    target = store.partitions_of("adjusted_prices", keys).drop("month")
+    target = store.partitions_of("adjusted_prices", source)
     merged = merge_ops.merge_partial(target, source.select(*target.columns), KEYS, UPDATED,
                                      updated_at=now)
     return store.replace_partitions("adjusted_prices", merged)
@@ -77,8 +76,7 @@ def adjusted_latest_upsert(store: Warehouse, daily_bars: DataFrame,
     newest = day_rows.agg(F.max("date").alias("date"))
     _merge_partial_into(store, rows, _now(run_at))
     # Read back, since stored rows of the day count even if nothing was merged.
-    month = newest.select(F.trunc("date", "MM").alias("month"))
-    result = store.partitions_of("adjusted_prices", month).join(F.broadcast(newest), "date", "left_semi")
+    result = store.partitions_of("adjusted_prices", newest).join(F.broadcast(newest), "date", "left_semi")
     listed = securities.select(F.col("yf_ticker").alias("symbol")).distinct()
     fetched = rows.select("security_id").distinct().count()
     total = listed.count()

@@ -25,11 +25,7 @@ def stored_form(rows: DataFrame) -> DataFrame:
 
 def replace_slope_dates(store: Warehouse, rows: DataFrame) -> None:
     """Replace whole (lookback, date) groups of the slope table with ``rows``."""
-    groups = rows.select("lookback", "date").distinct()
-    touched = rows.select("lookback", F.trunc("date", "MM").alias("month")).distinct()
-    old = store.partitions_of("slopes", touched).drop("month")
-    kept = old.join(groups, ["lookback", "date"], "left_anti")
-    store.replace_partitions("slopes", kept.unionByName(stored_form(rows).select(*kept.columns)))
+    store.replace_groups("slopes", stored_form(rows), ["lookback", "date"])
 
 
 def slope_backfill(store: Warehouse, lookbacks=slope_ops.LOOKBACKS) -> tuple[DataFrame, DataFrame]:

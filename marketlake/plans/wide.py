@@ -7,13 +7,12 @@ the symbol had no price, so "this date exists" keeps its meaning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.dates import as_date, as_timestamp, start_of_day
 from marketlake.operators.adjusted import round_price_column
 from marketlake.operators.calendar import proxy_calendar, require_calendar
-from marketlake.operators.joins import slices
 from marketlake.operators.reshape import universe_grid
 from marketlake.sources.feeds import daily_feed, download_at, nan_as_null
 from marketlake.sources.tables import typed_daily_bars
@@ -113,26 +112,39 @@ def latest_values(download: DataFrame, uni: DataFrame, fields=FIELDS,
     return stacked.select(*keys, "column_name", "_v.field", "_v.value", "_v.source_date")
 
 
+def polls_as_of(polls: DataFrame, targets: DataFrame) -> DataFrame:
+    """Each symbol's newest poll at or before each target time.
+
+    ``targets`` has a row per target ``date``, its time ``at`` on that day, and
+    ``yf_ticker``. On the day itself polls and targets meet by day. For all
+    earlier days the last poll of each day is carried forward in order of time,
+    so a symbol has one row per day there, however often it is polled.
+    """
+    polls = polls.select("symbol", F.to_date("polled_at").alias("date"), "polled_at")
+    targets = targets.select(F.col("yf_ticker").alias("symbol"), "date", "at")
+    same_day = (polls.join(targets, ["symbol", "date"]).where("polled_at <= at")
+                .groupBy("symbol", "date").agg(F.max("polled_at").alias("today")))
+    last_of_day = polls.groupBy("symbol", "date").agg(F.max("polled_at").alias("polled_at"))
+    by_time = last_of_day.unionByName(targets, allowMissingColumns=True)
+    earlier = Window.partitionBy("symbol").orderBy(F.unix_date("date")).rangeBetween(Window.unboundedPreceding, -1)
+    carried = by_time.withColumn("before", F.max("polled_at").over(earlier)).where("at is not null")
+    found = carried.join(same_day, ["symbol", "date"], "left")
+    return found.select("symbol", F.col("date").alias("target"), F.coalesce("today", "before").alias("polled_at")).where(
+        "polled_at is not null")
+
+
 def live_rows(polls: DataFrame, universe: DataFrame, times: DataFrame,
               fields=FIELDS) -> DataFrame:
     """Live upsert rows for many target dates at once.
 
     ``times`` has one row per target ``date`` with its poll time ``at``.
     Per target and listed symbol the download is the newest poll at or
-    before ``at``.  That poll is found on the poll keys alone (one row per
-    symbol and poll, two columns read), matched to the targets by a range
-    join against the broadcast targets; only then are the rows of the
-    chosen polls read, by an equi join on (symbol, poll time).
+    before ``at``, found on the poll keys alone (two columns read); only then
+    are the rows of the chosen polls read, by an equi join on (symbol, poll time).
     """
     uni = universe_load(universe)
     typed = typed_daily_bars(polls)
-    keys = listed_feed(typed.select("symbol", "polled_at").distinct(), uni)
-    targets = times.select(F.col("date").alias("target"), "at")
-    matched = [keys.join(part, F.col("polled_at") <= F.col("at")) for part in slices(targets)]
-    cand = matched[0]
-    for more in matched[1:]:
-        cand = cand.unionByName(more)
-    chosen = cand.groupBy("target", "symbol").agg(F.max("polled_at").alias("polled_at"))
+    chosen = polls_as_of(typed.select("symbol", "polled_at"), universe_grid(times.select("date", "at"), uni))
     rows = listed_feed(nan_as_null(typed), uni)
     download = (rows.join(chosen, ["symbol", "polled_at"])
                 .dropDuplicates(["target", "symbol", "date"]))
@@ -165,7 +177,7 @@ def wide_live_upsert(store: Warehouse, daily_bars: DataFrame, universe: DataFram
         return empty, report
     download = listed_feed(download_at(daily_bars, ts), uni).checkpoint(eager=True)
     if download.isEmpty():
-        stored = store.read("prices").filter(F.col("date") == F.lit(target))
+        stored = store.read("prices", target, target)
         report = spark.createDataFrame([("empty_download", target, 0, uni.count(), 0.0)],
                                        "status string, date date, fetched long, failed long, "
                                        "success_rate double")
@@ -174,10 +186,7 @@ def wide_live_upsert(store: Warehouse, daily_bars: DataFrame, universe: DataFram
     rows = values.select("field", F.lit(target).alias("date"),
                          F.col("column_name").alias("symbol"),
                          round_price_column(F.col("value")).alias("value"), "source_date")
-    touched = rows.select("field", F.trunc("date", "MM").alias("month")).distinct()
-    old = store.partitions_of("prices", touched).drop("month")
-    kept = old.join(rows.select("field", "date").distinct(), ["field", "date"], "left_anti")
-    store.replace_partitions("prices", kept.unionByName(rows.select(*PRICE_COLUMNS)))
+    store.replace_groups("prices", rows, ["field", "date"])
     fetched = values.filter(F.col("field") == "close").filter(F.col("value").isNotNull()).count()
     listed = uni.count()
     report = spark.createDataFrame(
@@ -203,10 +212,7 @@ def wide_from_bars(store: Warehouse, bars: DataFrame, universe: DataFrame,
                         F.lit(None).alias("low"))
     # Stored closes are rounded already; a way through doubles would change large ones.
     rows = price_rows(dates, feed, uni, lambda price: price.cast("decimal(18,6)"))
-    touched = rows.select("field", F.trunc("date", "MM").alias("month")).distinct()
-    old = store.partitions_of("prices", touched).drop("month")
-    kept = old.join(dates, ["field", "date"], "left_anti")
-    store.replace_partitions("prices", kept.unionByName(rows))
+    store.replace_groups("prices", rows, ["field", "date"])
     skipped = uni.join(daily.select(F.col("symbol").alias("yf_ticker")).distinct(), "yf_ticker",
                        "left_anti").count()
     report = store.spark.createDataFrame([(skipped, dates.count())],
@@ -229,7 +235,7 @@ def wide_gap_fill(store: Warehouse, daily_bars: DataFrame, universe: DataFrame,
     uni = universe_load(universe)
     expected = require_calendar(proxy_calendar(daily_bars, as_of, days_back, proxy))
     expected = expected.checkpoint(eager=True)
-    existing = store.read("prices").select("field", "date").distinct()
+    existing = store.read("prices", *expected.agg(F.min("date"), F.max("date")).first()).select("field", "date").distinct()
     wanted = expected.withColumn("field", F.explode(F.array(*[F.lit(f) for f in fields])))
     missing = wanted.join(existing, ["field", "date"], "left_anti").checkpoint(eager=True)
     feed = gap_feed(daily_bars, uni, as_of).join(
@@ -246,11 +252,7 @@ def wide_gap_fill(store: Warehouse, daily_bars: DataFrame, universe: DataFrame,
 
 def overwrite_dates(store: Warehouse, rows: DataFrame) -> DataFrame:
     """Replace whole (field, date) groups with ``rows``; returns the new table."""
-    groups = rows.select("field", "date").distinct()
-    touched = rows.select("field", F.trunc("date", "MM").alias("month")).distinct()
-    old = store.partitions_of("prices", touched).drop("month")
-    kept = old.join(groups, ["field", "date"], "left_anti")
-    store.replace_partitions("prices", kept.unionByName(rows.select(*PRICE_COLUMNS)))
+    store.replace_groups("prices", rows, ["field", "date"])
     return store.read("prices")
 
 

@@ -1,14 +1,15 @@
 """Fixed schemas of the stored tables and how each is laid out on disk.
 
 Facts are partitioned by month (bars by day), never by symbol, so a merge
-rewrites only the months it touches and date filters prune partitions.
+rewrites only the months it touches. Partition columns are derived from a time;
+reads through the store filter on both, so that they skip other folders.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -68,9 +69,28 @@ BARS = TableSpec(
     f"close {PRICE}, volume BIGINT",
     ("symbol", "interval", "ts"), ("interval", "day"))
 
-# Newest stored bar per key before a stream's first batch.
-BAR_MARKS = TableSpec("bar_marks", "symbol STRING, interval STRING, ts TIMESTAMP",
-                      ("symbol", "interval"))
+# What a bar stream has read: its bars with their polls (those that an earlier
+# poll overtook are no longer accepted), and the newest bar per day of polls.
+POLLED_BARS = TableSpec(
+    "polled_bars",
+    f"symbol STRING, interval STRING, ts TIMESTAMP, open {PRICE}, high {PRICE}, low {PRICE}, "
+    f"close {PRICE}, volume BIGINT, polled_at TIMESTAMP, stamp TIMESTAMP, accepted BOOLEAN",
+    ("symbol", "interval", "ts", "polled_at"), ("poll_day",))
+
+BAR_MARKS = TableSpec("bar_marks", "symbol STRING, interval STRING, date DATE, ts TIMESTAMP",
+                      ("symbol", "interval", "date"), ("month",))
+
+BAR_RUNS = TableSpec(
+    "bar_runs",
+    "symbol STRING, interval STRING, polled_at TIMESTAMP, high_water_mark TIMESTAMP, new_bars BIGINT, "
+    "late_bars BIGINT, rejected BIGINT",
+    ("symbol", "interval", "polled_at"), ("poll_day",))
+
+PRICE_RUNS = TableSpec(
+    "price_runs",
+    "polled_at TIMESTAMP, table_name STRING, target_date DATE, listed BIGINT, fetched BIGINT, failed BIGINT, "
+    "success_rate DECIMAL(5,2)",
+    ("polled_at", "table_name"), ("poll_day",))
 
 NAMES = TableSpec("names", "symbol STRING, name STRING", ("symbol",))
 SOURCES = TableSpec("sources", "symbol STRING, source STRING", ("symbol",))
@@ -79,13 +99,13 @@ IDENTITY = TableSpec(
     "identity",
     "ticker STRING, date DATE, isin STRING, name STRING, gics_sector STRING, gics_ind STRING, "
     "gics_subind STRING, currency STRING",
-    ("ticker", "date"))
+    ("ticker", "date"), ("month",))
 
 INDEX_MEMBERSHIP = TableSpec(
     "index_membership",
     f"ticker STRING, date DATE, in_dji BOOLEAN, in_sp500 BOOLEAN, in_nasdaq100 BOOLEAN, "
     f"sic {FUNDAMENTAL}, market_cap {FUNDAMENTAL}, cap_class STRING",
-    ("ticker", "date"))
+    ("ticker", "date"), ("month",))
 
 FUNDAMENTALS = TableSpec(
     "fundamentals",
@@ -93,7 +113,20 @@ FUNDAMENTALS = TableSpec(
     f"best_target {FUNDAMENTAL}, total_buy {FUNDAMENTAL}, total_hold {FUNDAMENTAL}, "
     f"total_sell {FUNDAMENTAL}, div_yield {FUNDAMENTAL}, ev_ebitda {FUNDAMENTAL}, "
     f"pe {FUNDAMENTAL}, pb {FUNDAMENTAL}",
-    ("ticker", "date"))
+    ("ticker", "date"), ("month",))
+
+# Rows of workbooks that a stream has loaded, and files that no load can date.
+LANDED_WORKBOOKS = TableSpec(
+    "landed_workbooks",
+    "filename STRING, modified_at TIMESTAMP, row_no INT, ticker STRING, isin STRING, name STRING, currency STRING, "
+    "gics_sector STRING, gics_ind STRING, gics_subind STRING, cap_class STRING, "
+    "in_dji STRUCT<number: DOUBLE, text: STRING>, in_sp500 STRUCT<number: DOUBLE, text: STRING>, "
+    "in_nasdaq100 STRUCT<number: DOUBLE, text: STRING>, sic STRING, market_cap STRING, shares_outstanding STRING, "
+    "best_target STRING, total_buy STRING, total_hold STRING, total_sell STRING, div_yield STRING, "
+    "ev_ebitda STRING, pe STRING, pb STRING",
+    ("filename", "row_no"), ("filename",))
+
+REJECTED_FILES = TableSpec("rejected_files", "filename STRING, status STRING, found_at TIMESTAMP", ("filename",))
 
 FILES_PROCESSED = TableSpec(
     "files_processed", "filename STRING, processed_at TIMESTAMP, rows_ingested INT",
@@ -107,6 +140,7 @@ DAILY_POLLS = TableSpec(
     "adj_close DOUBLE, volume DOUBLE, polled_at TIMESTAMP",
     ("symbol", "date", "polled_at"), ("poll_day",))
 
+# Polls as they land.
 INTERVAL_POLLS = TableSpec(
     "interval_polls",
     "symbol STRING, interval STRING, ts TIMESTAMP, open DOUBLE, high DOUBLE, low DOUBLE, "
@@ -120,20 +154,29 @@ LIVE_PRICES = TableSpec(
 
 ADJUSTED_POLL_MARKS = TableSpec(
     "adjusted_poll_marks",
-    "security_id BIGINT, date DATE, first_polled_at TIMESTAMP, last_polled_at TIMESTAMP, "
-    "stored_before BOOLEAN",
+    "security_id BIGINT, date DATE, first_polled_at TIMESTAMP, last_polled_at TIMESTAMP",
     ("security_id", "date"), ("month",))
 
+# Adjusted rows as they were before a stream first wrote them; not stored_before: there was none.
+ADJUSTED_BEFORE = TableSpec("adjusted_before", f"{ADJUSTED_PRICES.ddl}, stored_before BOOLEAN",
+                            ("security_id", "date"), ("month",))
+
 STORED_TABLES = {spec.name: spec for spec in (
     SECURITIES, ADJUSTED_PRICES, CORPORATE_ACTIONS, PRICES, SLOPES, BARS, NAMES, SOURCES,
-    IDENTITY, INDEX_MEMBERSHIP, FUNDAMENTALS, FILES_PROCESSED, DAILY_POLLS, INTERVAL_POLLS, BAR_MARKS,
-    LIVE_PRICES, ADJUSTED_POLL_MARKS)}
-
-# Derived partition columns, computed from a column of the table.
-PARTITION_COLUMNS = {
-    "month": lambda: month_bucket(F.col("date")),
-    "day": lambda: F.to_date(F.col("ts")),
-    "poll_day": lambda: F.to_date(F.col("polled_at")),
+    IDENTITY, INDEX_MEMBERSHIP, FUNDAMENTALS, LANDED_WORKBOOKS, REJECTED_FILES, FILES_PROCESSED, DAILY_POLLS, POLLED_BARS, BAR_MARKS,
+    BAR_RUNS, PRICE_RUNS, LIVE_PRICES, ADJUSTED_POLL_MARKS, ADJUSTED_BEFORE)}
+
+def bar_folder(ts: Column) -> Column:
+    """The day of an intraday bar; a month's daily bars share the folder of its first day."""
+    return F.when(F.col("interval") == "1d", F.trunc(ts, "MM")).otherwise(F.to_date(ts))
+
+
+# Derived partition columns: the column that each is computed from, and how.
+# Each value lies between the first of the row's month and the row's day.
+PARTITION_TIMES = {
+    "month": ("date", month_bucket),
+    "day": ("ts", bar_folder),
+    "poll_day": ("polled_at", F.to_date),
 }
 
 
@@ -151,6 +194,7 @@ def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
 
 def with_partitions(df: DataFrame, spec: TableSpec) -> DataFrame:
     for col in spec.partition_by:
-        if col in PARTITION_COLUMNS and col not in df.columns:
-            df = df.withColumn(col, PARTITION_COLUMNS[col]())
+        if col in PARTITION_TIMES and col not in df.columns:
+            time, bucket = PARTITION_TIMES[col]
+            df = df.withColumn(col, bucket(F.col(time)))
     return df

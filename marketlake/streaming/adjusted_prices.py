@@ -1,11 +1,14 @@
 """Newest-day adjusted rows kept current from daily polls.
 
-Each counted poll (stamped inside the market session) upserts the adjusted
-rows of its own newest day.  A per-row poll mark remembers the earliest and
-latest poll that covered the row and whether the row was stored before the
-stream, so that the final state is the same for any batch split or file
-order: values come from the latest poll, the raw close from the stored row
-or else from the earliest poll.
+Each counted poll (stamped inside the market session) upserts the adjusted rows
+of its own newest day. Polls are archived by day, so the newest day of a poll
+that arrives in parts is that of the whole poll. A batch works out anew the days
+that its polls decide: values come from the latest poll, the raw close from the
+row stored before the stream or else from the earliest poll.
+
+A day's rows are saved as they were before the stream first writes them, and
+the marks of the polls that decided them are written last. A batch that is
+handled again finds both and reaches the same rows.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.dates import as_timestamp, in_market_session
 from marketlake.operators.adjusted import ADJUSTED_COLUMNS, adjustment_factors
+from marketlake.operators.merge import insert_only
 from marketlake.schemas import DAILY_POLLS
 from marketlake.sources.feeds import nan_as_null
 from marketlake.sources.warehouse import Warehouse
@@ -23,68 +27,62 @@ from marketlake.streaming.runner import file_stream, run_available
 KEYS = ["security_id", "date"]
 
 
-def poll_rows(batch: DataFrame, securities: DataFrame) -> DataFrame:
-    """Adjusted rows of each counted poll's newest day, tagged with the poll time."""
-    counted = nan_as_null(batch.filter(in_market_session(F.col("polled_at"))))
-    newest = counted.groupBy("polled_at").agg(F.max("date").alias("date"))
-    rows = counted.join(newest, ["polled_at", "date"], "left_semi").dropDuplicates(
-        ["symbol", "date", "polled_at"])
-    return adjustment_factors(rows, securities, keep=["polled_at"])
+def newest_days(polls: DataFrame) -> DataFrame:
+    """The newest day of each poll."""
+    return polls.groupBy("polled_at").agg(F.max("date").alias("date"))
 
 
 def handle_batch(store: Warehouse, batch: DataFrame, run_at) -> None:
-    run_at = as_timestamp(run_at)
-    securities = store.read("securities")
-    polled = poll_rows(batch, securities)
-    per_key = polled.groupBy(*KEYS).agg(
-        F.max_by(F.struct("adj_factor", "adj_close", "volume"), "polled_at").alias("last"),
-        F.min_by("raw_close", "polled_at").alias("first_raw"),
-        F.min("polled_at").alias("first_polled_at"), F.max("polled_at").alias("last_polled_at"))
-    per_key = per_key.checkpoint(eager=True)
-    if per_key.isEmpty():
+    counted = batch.where(in_market_session(F.col("polled_at"))).checkpoint()
+    first, last = counted.agg(F.to_date(F.min("polled_at")), F.to_date(F.max("polled_at"))).first()
+    if first is None:
         return
-    months = per_key.select(F.trunc("date", "MM").alias("month")).distinct()
-    target = store.partitions_of("adjusted_prices", months).drop("month")
-    marks = store.partitions_of("adjusted_poll_marks", months).drop("month")
-    t = target.alias("t")
-    m = marks.alias("m")
-    b = per_key.alias("b")
-    # Materialised: the same join feeds both writes below, and the first
-    # write replaces the files it reads.
-    j = b.join(t, KEYS, "left").join(m, KEYS, "left").checkpoint(eager=True)
-    has_row = F.col("t.created_at").isNotNull()
-    stored_before = (F.when(F.col("m.stored_before").isNotNull(), F.col("m.stored_before"))
-                     .otherwise(has_row))
-    newer = (F.col("m.last_polled_at").isNull()
-             | (F.col("b.last_polled_at") > F.col("m.last_polled_at")))
-    earlier = (F.col("m.first_polled_at").isNull()
-               | (F.col("b.first_polled_at") < F.col("m.first_polled_at")))
-    new_rows = j.select(
-        *KEYS,
-        F.when(stored_before, F.col("t.raw_close")).when(earlier, F.col("b.first_raw"))
-         .otherwise(F.col("t.raw_close")).alias("raw_close"),
-        F.when(newer, F.col("b.last.adj_factor")).otherwise(F.col("t.adj_factor")).alias("adj_factor"),
-        F.when(newer, F.col("b.last.adj_close")).otherwise(F.col("t.adj_close")).alias("adj_close"),
-        F.when(newer, F.col("b.last.volume")).otherwise(F.col("t.volume")).alias("volume"),
-        F.coalesce(F.col("t.created_at"), F.lit(run_at)).alias("created_at"),
-        F.lit(run_at).alias("updated_at"))
-    new_marks = j.select(
-        *KEYS,
-        F.least(F.col("m.first_polled_at"), F.col("b.first_polled_at")).alias("first_polled_at"),
-        F.greatest(F.col("m.last_polled_at"), F.col("b.last_polled_at")).alias("last_polled_at"),
-        stored_before.alias("stored_before"))
-    untouched = target.join(per_key.select(*KEYS), KEYS, "left_anti")
-    store.replace_partitions("adjusted_prices", untouched.unionByName(new_rows))
-    kept_marks = marks.join(per_key.select(*KEYS), KEYS, "left_anti")
-    store.replace_partitions("adjusted_poll_marks", kept_marks.unionByName(new_marks))
+    store.append("daily_polls", counted)
+    polls = counted.select("polled_at").distinct()
+    whole = store.read("daily_polls", first, last).join(polls, "polled_at", "left_semi")
+    newest = newest_days(whole).checkpoint()
+    # A part of a poll that came earlier may have decided an older day.
+    marks = store.read("adjusted_poll_marks", whole.agg(F.min("date")).first()[0])
+    decided = marks.select("date", F.explode(F.array("first_polled_at", "last_polled_at")).alias("polled_at"))
+    outdated = decided.join(newest.withColumnRenamed("date", "newest"), "polled_at").where("date < newest").select("date")
+    days = newest.select("date").union(outdated).distinct().checkpoint()  # one row a day
+
+    since = min(first, days.agg(F.min("date")).first()[0])
+    archived = store.read("daily_polls", since).dropDuplicates(["symbol", "date", "polled_at"])
+    deciding = newest_days(archived).join(F.broadcast(days), "date", "left_semi")
+    rows = adjustment_factors(nan_as_null(archived.join(deciding, ["polled_at", "date"], "left_semi")),
+                              store.read("securities"), keep=["polled_at"])
+    polled = rows.groupBy(*KEYS).agg(
+        F.max_by(F.struct("adj_factor", "adj_close", "volume"), "polled_at").alias("latest"),
+        F.min_by("raw_close", "polled_at").alias("first_close"),
+        F.min("polled_at").alias("first_polled_at"), F.max("polled_at").alias("last_polled_at")).checkpoint()
+
+    stored = store.partitions_of("adjusted_prices", days)
+    saved = store.partitions_of("adjusted_before", days)
+    new = insert_only(saved, polled.select(*KEYS), KEYS).join(stored.withColumn("stored_before", F.lit(True)), KEYS, "left")
+    store.append("adjusted_before", new.fillna(False, ["stored_before"]))
+
+    now = F.lit(as_timestamp(run_at))
+    before = store.partitions_of("adjusted_before", days).join(F.broadcast(days), "date", "left_semi")
+    both = before.join(polled, KEYS, "left")
+    covered = F.col("last_polled_at").isNotNull()
+    decided_rows = both.where(covered | F.col("stored_before")).select(
+        *KEYS, F.when(F.col("stored_before"), F.col("raw_close")).otherwise(F.col("first_close")).alias("raw_close"),
+        *[F.when(covered, F.col(f"latest.{c}")).otherwise(F.col(c)).alias(c) for c in ("adj_factor", "adj_close", "volume")],
+        F.coalesce("created_at", now).alias("created_at"), F.when(covered, now).otherwise(F.col("updated_at")).alias("updated_at"))
+    kept = stored.join(before.select(*KEYS), KEYS, "left_anti")
+    store.replace_partitions("adjusted_prices", kept.unionByName(decided_rows))
+
+    other_days = store.partitions_of("adjusted_poll_marks", days).join(F.broadcast(days), "date", "left_anti")
+    store.replace_partitions("adjusted_poll_marks", other_days.unionByName(polled.select(*other_days.columns)))
 
 
 def stream_adjusted_prices(store: Warehouse, landing: str, checkpoint: str, run_at,
-                           once: bool = True,
-                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run the stream; returns all adjusted rows of every day a poll updated."""
+                           once: bool = True, max_files_per_trigger: int | None = None,
+                           after_batch=None) -> DataFrame:
+    """Run the stream; returns all adjusted rows of every day that a poll decided."""
     stream = file_stream(store.spark, landing, DAILY_POLLS.schema, max_files_per_trigger)
-    run_available(stream, lambda df, _id: handle_batch(store, df, run_at), checkpoint, once)
-    days = store.read("adjusted_poll_marks").select("date").distinct()
+    run_available(stream, lambda batch: handle_batch(store, batch, run_at), checkpoint, once, after_batch=after_batch)
+    days = newest_days(store.read("daily_polls")).select("date").distinct()
     return (store.read("adjusted_prices").join(F.broadcast(days), "date", "left_semi")
             .select(*ADJUSTED_COLUMNS))

@@ -1,12 +1,10 @@
 """Bars appended from intraday and daily polls by high-water mark.
 
-Intraday polls (1m, 5m) count only inside the market session; daily polls
-always count.  Counted polls are archived; for the (symbol, interval) keys a
-batch touches, the appended bars are recomputed from all archived polls of
-those keys against the marks of the bars stored before the first batch.
-Those stored bars are never changed or removed.  The result is that
-of processing every poll in ``polled_at`` order, whatever the batch split,
-file order or restarts.
+The stream keeps the bars it has read beside the poll that each came from, by
+day of polls. A batch reads only the days from its own oldest poll on, which is
+today's folder as long as polls arrive in order. If an older poll arrives late,
+bars of newer polls that it overtakes are taken back. Bars that other jobs
+stored are never changed, removed or doubled.
 """
 
 from __future__ import annotations
@@ -14,47 +12,67 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.functions.dates import in_market_session
-from marketlake.operators.bars import BAR_COLUMNS, append_after_watermark
+from marketlake.operators.bars import (BAR_COLUMNS, bars_by_poll, counted_polls, high_water_marks,
+                                       latest_stored, rejected_bars)
 from marketlake.schemas import INTERVAL_POLLS
 from marketlake.sources.warehouse import Warehouse
 from marketlake.streaming.runner import file_stream, run_available
 
 KEY = ["symbol", "interval"]
+BAR, POLL = [*KEY, "ts"], [*KEY, "polled_at"]
+BEFORE_ALL_POLLS = "1900-01-01"
 
 
-def counted_polls(polls: DataFrame) -> DataFrame:
-    intraday = F.col("interval").isin("1m", "5m")
-    return polls.filter(~intraday | in_market_session(F.col("polled_at")))
+def handle_batch(store: Warehouse, batch: DataFrame) -> None:
+    counted = counted_polls(batch).distinct().checkpoint()
+    since = counted.agg(F.to_date(F.min("polled_at"))).first()[0]
+    if since is None:
+        return
+    if not store.written("bar_marks"):
+        first = latest_stored(store.read("bars")).withColumnRenamed("stored_max", "ts")
+        store.overwrite("bar_marks", first.withColumn("date", F.lit(BEFORE_ALL_POLLS).cast("date")))
 
-
-def handle_batch(store: Warehouse, batch: DataFrame) -> DataFrame:
-    counted = counted_polls(batch).checkpoint(eager=True)
-    if counted.isEmpty():
-        return counted.limit(0)
-    if not store.written("bar_marks"):  # before any poll is archived
-        store.overwrite("bar_marks", store.read("bars").groupBy(*KEY).agg(F.max("ts").alias("ts")))
-    store.append("interval_polls", counted)
     keys = counted.select(*KEY).distinct()
-    polls = store.read("interval_polls").join(keys, KEY, "left_semi")
-    marks = store.read("bar_marks").join(keys, KEY, "left_semi")
-    appended = append_after_watermark(polls, marks)
-    before = marks.withColumnRenamed("ts", "mark")
-    initial = store.read("bars").join(before, KEY).filter("ts <= mark").drop("mark")
-    new_rows = initial.unionByName(appended.select(*initial.columns)).checkpoint(eager=True)
-    current = store.read("bars")
-    old_rows = current.join(keys, KEY, "left_semi")
-    days = (old_rows.unionByName(new_rows)
-            .select("interval", F.to_date("ts").alias("day")).distinct())
-    part = store.partitions_of("bars", days).drop("day")
-    kept = part.join(keys, KEY, "left_anti")
-    store.replace_partitions("bars", kept.unionByName(new_rows))
-    return appended
+    known = store.read("polled_bars", since).join(keys, KEY, "left_semi")
+    polled = known.unionByName(bars_by_poll(counted), allowMissingColumns=True).groupBy(*BAR, "polled_at").agg(
+        *[F.max_by(c, F.struct("stamp", F.col("accepted").isNotNull())).alias(c) for c in ("open", "high", "low", "close", "volume")],
+        F.max("stamp").alias("stamp"), F.max(F.col("accepted").isNotNull()).alias("known"))
+    earlier = store.read("bar_marks").where(F.col("date") < F.lit(since)).groupBy(*KEY).agg(F.max("ts").alias("stored_max"))
+    marks = high_water_marks(polled, earlier)
+    judged = polled.join(marks, POLL).withColumn("accepted", F.col("mark").isNull() | (F.col("ts") > F.col("mark")))
+    judged = judged.checkpoint()
+
+    # What the stream has not read before but is stored belongs to another job.
+    fresh = judged.where("accepted and not known")
+    own = judged.where("known").select(*BAR).distinct()
+    foreign = store.partitions_of("bars", fresh).select(*BAR).join(own, BAR, "left_anti")
+    state = judged.where("known").unionByName(fresh.join(foreign, BAR, "left_anti")).checkpoint()
+
+    store.replace_groups("polled_bars", state, KEY)
+    newest = state.groupBy(*KEY, F.to_date("polled_at").alias("date")).agg(F.max("ts").alias("ts"))
+    store.replace_groups("bar_marks", newest, [*KEY, "date"])
+    # Bars of this batch's polls, and all places where a bar was taken back.
+    touched = state.join(counted.select(*POLL).distinct(), POLL, "left_semi").select(*BAR).union(
+        state.where("not accepted").select(*BAR)).distinct().checkpoint()
+    if not touched.isEmpty():
+        kept = store.partitions_of("bars", touched).join(touched, BAR, "left_anti")
+        accepted = state.where("accepted").join(touched, BAR, "left_semi")
+        store.replace_partitions("bars", kept.unionByName(accepted.select(*kept.columns)))
+
+    rejected = rejected_bars(counted).groupBy(*POLL).agg(F.count("*").alias("rejected"))
+    counts = judged.groupBy(*POLL).agg(
+        F.max("mark").alias("high_water_mark"), F.count_if("accepted").alias("new_bars"), F.count_if(~F.col("accepted")).alias("late_bars"))
+    report = counted.select(*POLL).distinct().join(counts, POLL, "left").join(rejected, POLL, "left")
+    store.replace_groups("bar_runs", report.fillna(0, ["new_bars", "late_bars", "rejected"]), POLL)
 
 
 def stream_bars(store: Warehouse, landing: str, checkpoint: str, once: bool = True,
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run the stream; returns the full bars table afterwards."""
+                max_files_per_trigger: int | None = None, after_batch=None) -> DataFrame:
+    """Run the stream; returns the full bars table afterwards.
+
+    ``bar_runs`` tells for each poll how many new, late and rejected bars it
+    had when it was read.
+    """
     stream = file_stream(store.spark, landing, INTERVAL_POLLS.schema, max_files_per_trigger)
-    run_available(stream, lambda df, _id: handle_batch(store, df), checkpoint, once)
+    run_available(stream, lambda batch: handle_batch(store, batch), checkpoint, once, after_batch=after_batch)
     return store.read("bars").select(*BAR_COLUMNS)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.dates import in_market_session
 from marketlake.operators.joins import broadcast_if_small
+from marketlake.operators.reports import price_runs
 from marketlake.plans.wide import PRICE_COLUMNS, live_rows, overwrite_dates
 from marketlake.schemas import DAILY_POLLS
 from marketlake.sources.warehouse import Warehouse
@@ -27,6 +28,10 @@ def handle_batch(store: Warehouse, universe: DataFrame, batch: DataFrame) -> Non
             return
         store.append("daily_polls", batch)
         counted = batch.filter(in_market_session(F.col("polled_at")))
+        first, last = counted.agg(F.to_date(F.min("polled_at")), F.to_date(F.max("polled_at"))).first()
+        if first is not None:  # a poll can land in parts, so its coverage is that of all rows so far
+            whole = store.read("daily_polls", first, last).join(counted.select("polled_at").distinct(), "polled_at", "left_semi")
+            store.replace_groups("price_runs", price_runs(whole, universe, store.read("securities")), ["polled_at", "table_name"])
         # One row per poll date: the newest counted poll of that date in the batch.
         newest = counted.groupBy(F.to_date("polled_at").alias("date")).agg(
             F.max("polled_at").alias("at"))
@@ -49,10 +54,7 @@ def handle_batch(store: Warehouse, universe: DataFrame, batch: DataFrame) -> Non
         rows = live_rows(store.read("daily_polls"), universe, times).join(
             broadcast_if_small(times), "date").checkpoint(eager=True)
         live = rows.withColumnRenamed("at", "polled_at")
-        old = store.partitions_of("live_prices", live.select(
-            "field", F.trunc("date", "MM").alias("month"))).drop("month")
-        keep = old.join(live.select("field", "date").distinct(), ["field", "date"], "left_anti")
-        store.replace_partitions("live_prices", keep.unionByName(live.select(*keep.columns)))
+        store.replace_groups("live_prices", live, ["field", "date"])
         overwrite_dates(store, rows.select(*PRICE_COLUMNS))
     finally:
         batch.unpersist()
@@ -60,8 +62,11 @@ def handle_batch(store: Warehouse, universe: DataFrame, batch: DataFrame) -> Non
 
 def stream_wide_prices(store: Warehouse, universe: DataFrame, landing: str, checkpoint: str,
                        once: bool = True,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run the stream over ``landing``; returns the live rows of every updated date."""
+                       max_files_per_trigger: int | None = None, after_batch=None) -> DataFrame:
+    """Run the stream over ``landing``; returns the live rows of every updated date.
+
+    ``price_runs`` tells for each poll how many listed symbols it covered.
+    """
     stream = file_stream(store.spark, landing, DAILY_POLLS.schema, max_files_per_trigger)
-    run_available(stream, lambda df, _id: handle_batch(store, universe, df), checkpoint, once)
+    run_available(stream, lambda df: handle_batch(store, universe, df), checkpoint, once, after_batch=after_batch)
     return store.read("live_prices").select("field", "date", "symbol", "value", "source_date")

@@ -89,3 +89,96 @@ def test_damaged_table_is_an_error(spark, tmp_path):
     with pytest.raises(Exception, match="(?i)parquet|footer"):
         store.read("prices").count()
     assert store.read("slopes").count() == 0
+
+
+def _bar(ts, close, polled_at):
+    """A made-up daily bar as a poll returns it."""
+    return f"SELECT 'A' symbol, '1d' interval, timestamp'{ts}' ts, {close}D open, {close}D high, {close}D low, {close}D close, 1D volume, timestamp'{polled_at}' polled_at"
+
+
+def _poll(spark, landing, *rows):
+    conform(spark.sql(" UNION ALL ".join(rows)), INTERVAL_POLLS).coalesce(1).write.mode("append").parquet(landing)
+
+
+def test_bar_stream_leaves_bars_of_other_jobs_alone(spark):
+    base = scratch_folder(spark, "test-other")
+    store, landing = Warehouse(spark, f"{base}/tables"), f"{base}/landing"
+    _poll(spark, landing, _bar("2025-11-24 15:00:00", 1, "2025-11-24 15:00:30"))
+    bar_stream.stream_bars(store, landing, f"{base}/ckpt")
+    other = spark.sql(_bar("2025-11-24 15:05:00", 2, "2025-11-24 15:05:30"))
+    store.append("bars", other)
+    _poll(spark, landing, _bar("2025-11-24 15:05:00", 9, "2025-11-24 15:10:30"), _bar("2025-11-24 15:10:00", 3, "2025-11-24 15:10:30"))
+    rows = bar_stream.stream_bars(store, landing, f"{base}/ckpt").orderBy("ts").collect()
+    assert [(r.ts.minute, int(r.close)) for r in rows] == [(0, 1), (5, 2), (10, 3)]
+
+
+def test_late_poll_takes_back_overtaken_bars(spark):
+    base = scratch_folder(spark, "test-late")
+    store, landing = Warehouse(spark, f"{base}/tables"), f"{base}/landing"
+    late = [_bar("2025-11-24 15:00:00", 1, "2025-11-24 15:06:00"), _bar("2025-11-24 15:05:00", 1, "2025-11-24 15:06:00")]
+    newer = [_bar(f"2025-11-24 15:0{m}:00", 2, "2025-11-25 15:09:00") for m in (0, 3, 5, 8)]
+    _poll(spark, landing, *newer)
+    bar_stream.stream_bars(store, landing, f"{base}/ckpt")
+    _poll(spark, landing, *late)
+    rows = bar_stream.stream_bars(store, landing, f"{base}/ckpt").orderBy("ts").collect()
+    assert [(r.ts.minute, int(r.close)) for r in rows] == [(0, 1), (5, 1), (8, 2)]
+    runs = {r.polled_at.day: (r.new_bars, r.late_bars, r.rejected) for r in store.read("bar_runs").collect()}
+    assert runs == {24: (2, 0, 0), 25: (4, 0, 0)}
+
+
+def test_adjusted_stream_takes_the_newest_day_of_the_whole_poll(spark):
+    from marketlake.schemas import DAILY_POLLS
+    from marketlake.streaming import adjusted_prices as adj_stream
+
+    base = scratch_folder(spark, "test-parts")
+    store, landing = Warehouse(spark, f"{base}/tables"), f"{base}/landing"
+    store.overwrite("securities", spark.sql("SELECT 1L security_id, 'A' yf_ticker, 'a' column_name, true is_active"))
+    stored = "1L security_id, 7.0 raw_close, 1.0 adj_factor, 7.0 adj_close, 1L volume, timestamp'2025-11-21 22:00:00' created_at, timestamp'2025-11-21 22:00:00' updated_at"
+    store.overwrite("adjusted_prices", spark.sql(f"SELECT date'2025-11-21' date, {stored}"))
+    # Made-up polls: the first brings the older day alone, then its newer day lands.
+    row = "SELECT 'A' symbol, date'2025-11-{}' date, {}D close, {}D adj_close, 1D volume, timestamp'2025-11-24 15:00:00' polled_at"
+    for day, close in ((21, 8), (24, 9)):
+        conform(spark.sql(row.format(day, close, close)), DAILY_POLLS).write.mode("append").parquet(landing)
+        out = adj_stream.stream_adjusted_prices(store, landing, f"{base}/ckpt", "2025-11-24 22:00:00")
+    assert [(r.date.day, int(r.adj_close)) for r in out.collect()] == [(24, 9)]
+    table = {r.date.day: (int(r.raw_close), int(r.adj_close)) for r in store.read("adjusted_prices").collect()}
+    assert table == {21: (7, 7), 24: (9, 9)}
+
+
+def test_workbook_in_two_parts_is_loaded_whole(spark, small):
+    from marketlake.streaming import snapshots
+
+    base = scratch_folder(spark, "test-book")
+    store, landing = Warehouse(spark, f"{base}/tables"), f"{base}/landing"
+    rows = load(spark, small, "workbook_rows").where("filename = 'Muestra_251031.xlsx'")
+    for part in ("row_no % 2 = 0", "row_no % 2 = 1"):
+        rows.where(part).write.mode("append").parquet(landing)
+        got = snapshots.stream_snapshots(store, landing, rows.schema, f"{base}/ckpt", "2025-11-28 22:00:00")
+    # A newer copy of a loaded workbook is skipped.
+    rows.selectExpr("* except (modified_at, pe)", "modified_at + interval 1 day modified_at", "'77' pe").write.mode("append").parquet(landing)
+    got = snapshots.stream_snapshots(store, landing, rows.schema, f"{base}/ckpt", "2025-11-29 22:00:00")
+    once = Warehouse(spark, f"{base}/once")
+    from marketlake.plans.snapshots import snapshot_ingest
+    want, ledger, _ = snapshot_ingest(once, rows, "2025-11-28 22:00:00")
+    assert want.count() > 1 and sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+    assert store.read("files_processed").first().rows_ingested == ledger.first().rows_ingested
+
+
+def test_cut_off_bar_stream_ends_like_an_uninterrupted_one(spark, small):
+    from pyspark.errors import StreamingQueryException
+
+    def stop(number):
+        if number == 1:
+            raise RuntimeError("cut off for the test")
+
+    base = scratch_folder(spark, "test-cut")
+    polls = conform(load(spark, small, "interval_bars"), INTERVAL_POLLS).where("interval <> '1d'")
+    polls.repartition(3, "polled_at").write.parquet(f"{base}/landing")
+    results = []
+    for name in ("cut", "whole"):
+        store = Warehouse(spark, f"{base}/{name}", seed_folder=small)
+        if name == "cut":
+            with pytest.raises(StreamingQueryException):
+                bar_stream.stream_bars(store, f"{base}/landing", f"{base}/ckpt-{name}", max_files_per_trigger=1, after_batch=stop)
+        results.append(sorted(bar_stream.stream_bars(store, f"{base}/landing", f"{base}/ckpt-{name}", max_files_per_trigger=1).collect()))
+    assert results[0] == results[1]
