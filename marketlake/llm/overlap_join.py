@@ -198,7 +198,7 @@ def search_run(rows: pa.Table, percent: int) -> pa.RecordBatch:
 def search(members: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """Pairs that the trees find among `members` (bucket, x, y, node, root, asks, buckets).
 
-    Where `buckets` lists all buckets of a set, a pair is told only in the first that both are in.
+    Where `buckets` lists the buckets of a set, a pair is told only in the first that both are in.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -215,7 +215,8 @@ def search(members: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
         if held:
             yield search_run(pa.Table.from_batches(held), percent)
 
-    rows = members.join(nodes, "node").repartition("bucket", "x", "y").sortWithinPartitions("bucket", "x", "y")
+    rows = members.join(nodes, "node").withColumn("buckets", F.filter("buckets", lambda b: b <= F.col("bucket")))
+    rows = rows.repartition("bucket", "x", "y").sortWithinPartitions("bucket", "x", "y")
     return rows.mapInArrow(run, PAIRS).distinct()
 
 
