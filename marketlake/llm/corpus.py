@@ -20,6 +20,11 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Send rows with whole texts to tasks in smaller Arrow batches than the default of 10,000 rows."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2000")
+
+
 def release_unused() -> None:
     """Give Arrow's freed memory back: workers live on after a task, beside the executor."""
     pa.default_memory_pool().release_unused()

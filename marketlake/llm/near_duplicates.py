@@ -29,8 +29,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from marketlake.llm.corpus import table, text_slices
+from marketlake.llm.corpus import bound_batches, table, text_slices
 from marketlake.llm.words import mix, powers, run_hashes, split_words, text_of_words
 from marketlake.session import work_root
 
@@ -126,6 +127,14 @@ def _per_text(values: np.ndarray, text: np.ndarray, texts: int) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
 
 
+def nodes_of(text: np.ndarray, hashes: np.ndarray, counts: np.ndarray, texts: int) -> pa.Array:
+    """A hash of the shingles of each text, null without words."""
+    sums = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(mix(hashes * STEP + counts.astype(np.uint64)), out=sums[1:])
+    edges = np.searchsorted(text, np.arange(texts + 1))
+    return pa.array(mix(sums[edges[1:]] - sums[edges[:-1]]).view(np.int64), mask=edges[1:] == edges[:-1])
+
+
 def sketched(docs: DataFrame, id_column: str, text_column: str, output: str) -> DataFrame:
     """`id`, `node` (a hash of the shingles, null without words) and `output`.
 
@@ -138,11 +147,7 @@ def sketched(docs: DataFrame, id_column: str, text_column: str, output: str) ->
         for part in text_slices(batches, "text"):
             n = part.num_rows
             text, hashes, counts = shingles(part.column("text"))
-            sums = np.zeros(len(hashes) + 1, np.uint64)
-            np.cumsum(mix(hashes * STEP + counts.astype(np.uint64)), out=sums[1:])
-            edges = np.searchsorted(text, np.arange(n + 1))
-            node = mix(sums[edges[1:]] - sums[edges[:-1]]).view(np.int64)
-            columns = [part.column("id"), pa.array(node, mask=edges[1:] == edges[:-1])]
+            columns = [part.column("id"), nodes_of(text, hashes, counts, n)]
             if output == "bands":
                 keys, owner = buckets(text, hashes, counts, n)
                 columns.append(_per_text(keys.view(np.int64), owner, n))
@@ -154,6 +159,21 @@ def sketched(docs: DataFrame, id_column: str, text_column: str, output: str) ->
     return source.mapInArrow(run, f"id {dict(source.dtypes)['id']}, node long{kinds[output]}")
 
 
+def with_nodes(docs: DataFrame, text_column: str) -> DataFrame:
+    """The rows of `docs` and, as a last column, the node of each."""
+    name = "node"
+    while name in docs.columns:
+        name += "_"
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches, text_column):
+            text, hashes, counts = shingles(part.column(text_column))
+            node = nodes_of(text, hashes, counts, part.num_rows)
+            yield pa.RecordBatch.from_arrays([*part.columns, node], names=[*part.schema.names, name])
+
+    return docs.mapInArrow(run, StructType([*docs.schema.fields, StructField(name, LongType())]))
+
+
 def shingle_sets(nodes: DataFrame, docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """`node` and `shingles` of the given nodes, once each."""
     sets = sketched(docs, id_column, text_column, "shingles").select("node", "shingles")
@@ -311,12 +331,18 @@ def keep_first(docs: DataFrame, id_column: str = "doc_id", text_column: str = "t
     All columns pass through. Of repeated rows one stays; rows without words
     are no duplicates and stay.
     """
+    bound_batches(docs.sparkSession)
     firsts = near_duplicate_classes(docs, id_column, text_column).where("is_first and node is not null")
-    firsts = firsts.select(F.struct(F.col(id_column).alias("id"), "node").alias("key")).distinct()
-    rows = sketched(docs.select(F.struct("*").alias("row"), text_column), "row", text_column, "node")
-    keyed = rows.select(F.struct(F.col(f"id.{id_column}").alias("id"), "node").alias("key"), F.col("id").alias("row"))
-    with_words = keyed.where("key.node is not null").join(firsts, "key", "left_semi").dropDuplicates(["key"])
-    return with_words.unionByName(keyed.where("key.node is null")).select("row.*")
+    # A null id equals a null id within a struct.
+    firsts = firsts.groupBy(F.struct(F.col(id_column).alias("id"), "node").alias("key")).agg(F.count("*").alias("copies")).checkpoint()
+    rows = with_nodes(docs, text_column)
+    node = F.col(rows.columns[-1])
+    keyed = rows.select(F.struct(*docs.columns).alias("row"), F.struct(F.col(id_column).alias("id"), node.alias("node")).alias("key"))
+    kept = keyed.join(firsts, "key", "left").where("key.node is null or copies is not null")
+    if not firsts.where("copies > 1").isEmpty():  # only repeated rows need a shuffle of whole texts
+        apart = F.when(F.col("key.node").isNull(), F.monotonically_increasing_id())
+        kept = kept.withColumn("apart", apart).dropDuplicates(["key", "apart"])
+    return kept.select("row.*")
 
 
 def document_classes(spark: SparkSession, folder: str) -> DataFrame:
