@@ -3,7 +3,7 @@ WITH counted AS (
   SELECT DISTINCT * FROM interval_bars
   WHERE "interval" = '1d' OR (isodow(polled_at) <= 5 AND hour(polled_at) * 60 + minute(polled_at) BETWEEN 14 * 60 + 30 AND 21 * 60 - 1)),
 judged AS (
-  SELECT *, coalesce(isnan(open), true) OR coalesce(isnan(high), true) OR coalesce(isnan(low), true) OR coalesce(isnan(close), true) AS bad
+  SELECT *, coalesce(open::VARCHAR = 'nan', true) OR coalesce(high::VARCHAR = 'nan', true) OR coalesce(low::VARCHAR = 'nan', true) OR coalesce(close::VARCHAR = 'nan', true) AS bad
   FROM counted),
 polls AS (SELECT symbol, "interval", polled_at, count(*) FILTER (bad) AS rejected,
                  max(date_trunc('minute', ts)) FILTER (NOT bad) AS newest FROM judged GROUP BY ALL),

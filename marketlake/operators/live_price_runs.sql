@@ -12,8 +12,8 @@ u1 AS (
 u AS (SELECT yf_ticker, column_name, yf_ticker IN (SELECT yf_ticker FROM securities) AS known
       FROM u1 QUALIFY row_number() OVER (PARTITION BY column_name ORDER BY line_no) = 1),
 polls AS (
-  SELECT symbol, date, polled_at, nullif(high, 'nan'::DOUBLE) AS high, nullif(low, 'nan'::DOUBLE) AS low,
-         nullif(close, 'nan'::DOUBLE) AS close, nullif(adj_close, 'nan'::DOUBLE) AS adj_close,
+  SELECT symbol, date, polled_at, CASE WHEN high::VARCHAR <> 'nan' THEN high END AS high, CASE WHEN low::VARCHAR <> 'nan' THEN low END AS low,
+         CASE WHEN close::VARCHAR <> 'nan' THEN close END AS close, CASE WHEN adj_close::VARCHAR <> 'nan' THEN adj_close END AS adj_close,
          max(date) OVER (PARTITION BY polled_at) AS newest
   FROM daily_bars
   WHERE isodow(polled_at) <= 5 AND hour(polled_at) * 60 + minute(polled_at) BETWEEN 14 * 60 + 30 AND 21 * 60 - 1),
