@@ -18,10 +18,11 @@ import heapq
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -156,11 +157,13 @@ class AgendaEncoder:
     def merge_short(self, words: list[str]) -> list[tuple[int, ...]]:
         """Ids of many short words, merged side by side."""
         lengths = np.fromiter(map(len, words), np.int64, len(words))
-        width = int(lengths.max())
         codes = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
-        symbols = np.full((len(words), width + 1), -1, np.int32)
-        inside = np.arange(width + 1) < lengths[:, None]
-        symbols[inside] = self.letters[codes]
+        width = int(lengths.max()) + 1  # each row ends with an empty place
+        places = np.arange(len(words) * width).reshape(-1, width)
+        symbols = np.full(places.shape, -1, np.int32)
+        symbols[np.arange(width) < lengths[:, None]] = self.letters[codes]
+        after, before = places + 1, places - 1
+        after[:, -1] = before[:, 0] = places[:, -1]
 
         def propose(left: np.ndarray, right: np.ndarray) -> np.ndarray:
             pieces = np.full(left.shape, -1, np.int32)
@@ -168,32 +171,24 @@ class AgendaEncoder:
             pieces[real] = self.pairs.find(left[real].astype(np.int64) * self.size + right[real])
             return pieces
 
-        offered = propose(symbols[:, :-1], symbols[:, 1:])  # pieces that neighbours would make
+        offered = np.full(places.shape, -1, np.int32)  # pieces that neighbours would make
+        offered[:, :-1] = propose(symbols[:, :-1], symbols[:, 1:])
         agenda = self.rank[offered]
-        done = symbols.copy()
-        rows, columns = np.arange(len(words)), np.arange(width + 1)
-        while True:
-            best = agenda.argmin(axis=1)
-            line = np.arange(len(best))
-            going = agenda[line, best] != NO_PAIR
-            done[rows[~going], : symbols.shape[1]] = symbols[~going]
-            if not going.any():
-                break
+        rows = np.arange(len(words))
+        done, ranks = symbols, agenda
+        symbols, offered, agenda, after, before = (x.reshape(-1) for x in (symbols, offered, agenda, after, before))
+        while len(rows):
+            best = rows * width + ranks[rows].argmin(axis=1)
+            going = agenda[best] != NO_PAIR
             rows, best = rows[going], best[going]
-            symbols, offered, agenda = symbols[going], offered[going], agenda[going]
-            line = np.arange(len(best))
-            symbols[line, best] = offered[line, best]
-            # Close the gap that the right symbol of each merged pair leaves.
-            shifted = columns[None, :-1] > best[:, None]
-            symbols[:, :-1] = np.where(shifted, symbols[:, 1:], symbols[:, :-1])
-            symbols[:, -1] = -1
-            offered[:, :-1] = np.where(shifted[:, :-1], offered[:, 1:], offered[:, :-1])
-            offered[:, -1] = -1
-            offered[line, best] = propose(symbols[line, best], symbols[line, best + 1])
-            later = np.flatnonzero(best)
-            at = best[later]
-            offered[later, at - 1] = propose(symbols[later, at - 1], symbols[later, at])
-            agenda = self.rank[offered]
+            gone = after[best]
+            symbols[best], symbols[gone] = offered[best], -1
+            agenda[gone] = NO_PAIR
+            after[best] = after[gone]
+            before[after[gone]] = best
+            left = np.concatenate([before[best], best])
+            offered[left] = propose(symbols[left], symbols[np.concatenate([best, after[best]])])
+            agenda[left] = self.rank[offered[left]]
         counts = (done >= 0).sum(axis=1)
         ids, ends = done[done >= 0].tolist(), np.cumsum(counts).tolist()
         out = [tuple(ids[a:b]) for a, b in zip([0, *ends], ends, strict=False)]
@@ -214,35 +209,61 @@ class AgendaEncoder:
         merged += map(self.merge, words[len(merged) :])
         return dict(zip(words, merged, strict=True))
 
-    def cut(self, text: str) -> list[str]:
-        """The stretches of a text that merge on their own."""
-        if not text:
-            return []
+    def cut(self, text: str) -> str:
+        """The normalised text, with a space between stretches that merge on their own."""
         text = self.library.normalize(text)
-        if self.crosses:
-            return [text]
+        if self.crosses or not text:
+            return text
         if SPACE * 2 in text or not text.startswith(SPACE) or text.endswith(SPACE):
-            return self.words.findall(text)
-        return text.replace(SPACE, " " + SPACE)[1:].split(" ")
+            return " ".join(self.words.findall(text))
+        return text.replace(SPACE, " " + SPACE)[1:]
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        """Ids of each whole text, closed by the end id."""
-        cut = [self.cut(text) for text in texts]
+    def encode_flat(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all whole texts end to end, each closed by the end id, and where each text starts.
+
+        The last start is the number of ids.
+        """
+        cut = pc.split_pattern(pa.array([self.cut(text) for text in texts], pa.large_string()), " ")
+        words = cut.flatten().dictionary_encode()
+        names, codes = words.dictionary.to_pylist(), words.indices.to_numpy()
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-        known = self.known
-        new = set().union(*cut).difference(known)
+        new = [name for name in names if name and name not in self.known]
         if new:
-            known.update(self.learn(list(new)))
-        out = [[*chain.from_iterable(map(known.__getitem__, words)), self.end] for words in cut]
-        for word in new:
-            if len(word) > SHORT_WORD:
-                del known[word]
+            self.known.update(self.learn(new))
+        pieces = [self.known[name] if name else () for name in names]  # an empty text is one empty word
+        for name in new:
+            if len(name) > SHORT_WORD:
+                del self.known[name]
+
+        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        held = np.fromiter(chain.from_iterable(pieces), np.int32, int(sizes.sum()))
+        taken = sizes[codes]  # ids of each word of the texts
+        before = np.concatenate([[0], np.cumsum(taken)])
+        texts_end = before[cut.offsets.to_numpy()[1:]]
+        starts = np.concatenate([[0], texts_end + np.arange(1, len(texts) + 1)])
+        ids = np.full(starts[-1], self.end, np.int32)
+        inside = np.ones(len(ids), bool)
+        inside[starts[1:] - 1] = False
+        ids[inside] = held[np.arange(before[-1]) + np.repeat((np.cumsum(sizes) - sizes)[codes] - before[:-1], taken)]
+        return ids, starts
+
+    def compare(self, texts: list[str], ids: np.ndarray, starts: np.ndarray) -> list[str]:
+        """Stop if the library encodes any text differently; return the decoded texts."""
+        decoded: list[str] = []
         for at in range(0, len(texts), COMPARED):
             theirs = self.library.encode(texts[at : at + COMPARED], add_eos=True, num_threads=1)
-            if theirs != out[at : at + COMPARED]:
-                raise ValueError("the agenda and the library encode a text differently")
-        return out
+            for row, listed in enumerate(theirs, at):
+                if ids[starts[row] : starts[row + 1]].tolist() != listed:
+                    raise ValueError("the agenda and the library encode a text differently")
+            decoded += map(self.library.decode, theirs)
+        return decoded
+
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        """Ids of each whole text, closed by the end id."""
+        ids, starts = self.encode_flat(texts)
+        self.compare(texts, ids, starts)
+        return [ids[a:b].tolist() for a, b in pairwise(starts)]
 
 
 @lru_cache(maxsize=1)
@@ -266,10 +287,11 @@ def encode_texts(docs: DataFrame, model_file: str, column: str = "text") -> Data
         encoder = encoder_of(model_file)
         for part in text_slices(batches, column):
             texts = [text or "" for text in part.column(column).to_pylist()]
-            ids = encoder.encode(texts)
-            decoded = [encoder.library.decode(x) for x in ids]
+            ids, starts = encoder.encode_flat(texts)
+            decoded = encoder.compare(texts, ids, starts)
+            lists = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(ids))
             yield pa.RecordBatch.from_arrays(
-                [*part.columns, pa.array(ids, pa.list_(pa.int32())), pa.array(decoded, pa.string())],
+                [*part.columns, lists, pa.array(decoded, pa.string())],
                 names=[*part.schema.names, "token_ids", "decoded_text"],
             )
 
