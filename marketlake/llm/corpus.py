@@ -50,6 +50,14 @@ def text_slices(
             yield batch.slice(start)
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """`name`, with underscores before it until no column of `rows` has it in any case."""
+    taken = {column.lower() for column in rows.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def learning_rows(doc_id: str = "doc_id"):
     """Rows that models may learn from: three quarters of the ids, by checksum."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 4, F.lit(0)) != 2

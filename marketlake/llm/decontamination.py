@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from marketlake.llm.corpus import table, text_slices
+from marketlake.llm.corpus import table, text_slices, unused_name
 from marketlake.llm.words import mix, run_hashes, split_words
 
 SHINGLE_WORDS = 5
@@ -171,15 +171,16 @@ def find_leaks(
 
 
 def _search_part(docs: DataFrame, ids: list, texts: list[str], text_column: str) -> DataFrame:
-    schema = StructType([*docs.schema.fields, StructField("found", docs.schema["leaks"].dataType)])
+    column = unused_name(docs, "found")
+    schema = StructType([*docs.schema.fields, StructField(column, docs.schema["leaks"].dataType)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         benchmark = Benchmark(ids, texts)
         for part in text_slices(batches, text_column):
             found = pa.array(benchmark.search(part.column(text_column)), part.schema.field("leaks").type)
-            yield pa.RecordBatch.from_arrays([*part.columns, found], names=[*part.schema.names, "found"])
+            yield pa.RecordBatch.from_arrays([*part.columns, found], names=[*part.schema.names, column])
 
-    return docs.mapInArrow(run, schema).withColumn("leaks", F.concat("leaks", "found")).drop("found")
+    return docs.mapInArrow(run, schema).withColumn("leaks", F.concat("leaks", column)).drop(column)
 
 
 def document_leaks(spark: SparkSession, folder: str) -> DataFrame:

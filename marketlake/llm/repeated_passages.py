@@ -27,12 +27,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from marketlake.llm.corpus import release_unused, table
+from marketlake.llm.corpus import release_unused, table, unused_name
 from marketlake.llm.words import Words, mix, run_hashes, split_words, text_of_words
 
 WINDOW = 20
@@ -108,8 +109,8 @@ class Block:
         self.docs, self.buckets = docs.combine_chunks(), buckets
         texts = self.docs.column(text_column)
         self.words = split_words(texts.chunk(0) if texts.num_chunks else pa.array([], texts.type))
-        ids = self.docs.column(id_column).to_pandas()
-        self.order = ids.rank(method="dense", na_option="bottom").to_numpy(np.int64)
+        ids = self.docs.column(id_column)
+        self.order = pc.rank(ids, "ascending", null_placement="at_end", tiebreaker="dense").to_numpy().astype(np.int64)
         self.edges = symbol_edges(self.words)
         names = run_hashes(self.words.hashes, self.edges - CONTEXT, self.edges + CONTEXT)
         self.edge_names, self.edge_at, uses = np.unique(names, return_inverse=True, return_counts=True)
@@ -214,8 +215,10 @@ def directory(step: int) -> Callable[[pa.Table], pa.Table]:
     return answer
 
 
-def in_blocks(docs: DataFrame, id_column: str, text_column: str, block_bytes: int) -> tuple[DataFrame, int]:
-    """Documents with a `block` number that rises with the id; null ids come last."""
+def in_blocks(
+    docs: DataFrame, id_column: str, text_column: str, block_bytes: int, block: str
+) -> tuple[DataFrame, int]:
+    """Documents with a number `block` that rises with the id, and how many there are; null ids come last."""
     place = F.coalesce(F.col(id_column).cast("double"), F.lit(float("inf")))
     held = docs.agg(F.sum(F.octet_length(text_column))).first()[0] or 0
     blocks = max(1, -(-held // block_bytes))
@@ -223,8 +226,9 @@ def in_blocks(docs: DataFrame, id_column: str, text_column: str, block_bytes: in
     cuts = docs.agg(F.percentile_approx(place, shares, 100 * blocks)).first()[0] if shares else []
     inner = sorted({x for x in cuts or [] if abs(x) != float("inf")}) or [0.0]
     splits = [-float("inf"), *inner, float("inf")]
-    dealt = Bucketizer(splits=splits, inputCol="_place", outputCol="_block").transform(docs.withColumn("_place", place))
-    return dealt.withColumn("block", F.col("_block").cast("int")).drop("_place", "_block"), len(splits) - 1
+    placed = unused_name(docs, "place")
+    dealt = Bucketizer(splits=splits, inputCol=placed, outputCol=block).transform(docs.withColumn(placed, place))
+    return dealt.withColumn(block, F.col(block).cast("int")).drop(placed), len(splits) - 1
 
 
 def remove_repeats(
@@ -239,9 +243,10 @@ def remove_repeats(
     the same places, so neither removes the other. Null texts have no words
     and an empty `kept_text`. Columns with the three new names are replaced.
     """
-    docs = docs.drop("kept_text", "n_words", "n_removed", "block")
-    blocked, blocks = in_blocks(docs, id_column, text_column, block_bytes)
-    by_block = blocked.groupBy("block")
+    docs = docs.drop("kept_text", "n_words", "n_removed")
+    block_column = unused_name(docs, "block")
+    blocked, blocks = in_blocks(docs, id_column, text_column, block_bytes, block_column)
+    by_block = blocked.groupBy(block_column)
 
     def block_of(rows: pa.Table) -> Block:
         release_unused()
@@ -261,7 +266,7 @@ def remove_repeats(
         block.find_windows(answers)
         text, kept = joined_words(block.words, ~block.covered(answers))
         counts = block.words.counts
-        out = block.docs.drop_columns("block")
+        out = block.docs.drop_columns(block_column)
         return out.append_column("kept_text", text).append_column("n_words", pa.array(counts)).append_column(
             "n_removed", pa.array(counts - kept)
         )

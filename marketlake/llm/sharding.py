@@ -53,11 +53,11 @@ def write_shards(
         .join(firsts, "bucket")
         .select("first", F.posexplode("rows").alias("place", "row"))
     )
-    rank = F.col("first") + F.col("place")
-    shard = F.expr(f"(first + place) * {shards} div {max(total, 1)}")
-    placed = shuffled.select("row.*", shard.cast("int").alias("shard"), rank.alias("rank"))
-    start = F.expr(f"(shard * {total}L + {shards - 1}) div {shards}")
-    placed = placed.withColumn("slot", F.col("rank") - start).drop("rank")
+    shard = f"((first + place) * {shards} div {max(total, 1)})"
+    start = f"(({shard} * {total}L + {shards - 1}) div {shards})"
+    placed = shuffled.select(
+        "row.*", F.expr(shard).cast("int").alias("shard"), F.expr(f"first + place - {start}").alias("slot")
+    )
     placed.write.partitionBy("shard").parquet(folder)
     return rows.sparkSession.read.schema(placed.schema).parquet(folder)
 

@@ -15,6 +15,13 @@ def similarity(a, b):
     return sum((a & b).values()) / sum((a | b).values())
 
 
+def test_a_column_named_found_passes(spark):
+    docs = spark.createDataFrame([(1, "one two three four five six", "mine")], "doc_id long, text string, found string")
+    bench = spark.createDataFrame([(4, "one two three four five six")], "item_id long, text string")
+    row = find_leaks(docs, bench).first()
+    assert row.found == "mine" and [leak.item_id for leak in row.leaks] == [4]
+
+
 def test_matches_brute_force(spark):
     pick = random.Random(8)
     word = lambda: f"w{pick.randint(0, 500)}"

@@ -50,5 +50,12 @@ def test_matches_brute_force(spark, seed):
     assert sum(r.n_removed for r in got) > 1000
 
 
+def test_large_ids_beside_a_null_id(spark):
+    passage = " ".join(f"w{i}" for i in range(60))
+    rows = [(2**62 + 1, passage, 5), (2**62, passage, 6), (None, passage, 7)]
+    got = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string, block int")).collect()
+    assert {(r.doc_id, r.block, r.n_removed) for r in got} == {(2**62, 6, 0), (2**62 + 1, 5, 60), (None, 7, 60)}
+
+
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0

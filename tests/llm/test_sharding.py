@@ -19,6 +19,13 @@ def test_rows_are_spread_evenly_and_whole(spark, tmp_path):
     assert order != sorted(order)
 
 
+def test_columns_named_like_places_pass(spark, tmp_path):
+    rows = spark.createDataFrame([(i, -i, "b") for i in range(50)], "rank long, first long, bucket string")
+    got = write_shards(rows, f"file://{tmp_path / 'd'}", shards=3, bucket_bytes=400).collect()
+    assert sorted((r["rank"], r["first"], r["bucket"]) for r in got) == [(i, -i, "b") for i in range(50)]
+    assert len({(r.shard, r.slot) for r in got}) == 50 and max(r.slot for r in got) == 16
+
+
 def test_empty_table_and_fewer_rows_than_shards(spark, tmp_path):
     assert len(shard_rows(spark, [], tmp_path / "b")) == 0
     got = shard_rows(spark, [(None, None, None), (1, "a", "b")], tmp_path / "c", shards=5)
