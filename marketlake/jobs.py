@@ -26,11 +26,14 @@ from marketlake.operators import master
 from marketlake.operators import merge as merge_ops
 from marketlake.operators import reports
 from marketlake.operators import reshape
+from marketlake.operators import returns
+from marketlake.operators import revisions
 from marketlake.operators import slopes as slope_ops
 from marketlake.operators import snapshots as snap
 from marketlake.plans import adjusted as adj_plans
 from marketlake.plans import bars as bar_plans
 from marketlake.plans import gaps
+from marketlake.plans import routines
 from marketlake.plans import slopes as slope_plans
 from marketlake.plans import snapshots as snap_plans
 from marketlake.plans import wide as wide_plans
@@ -406,6 +409,46 @@ def performance_summary(spark, folder, n: int = 252):
     return analytics.performance_summary(_t(spark, folder, "adjusted_prices"), _t(spark, folder, "securities"), n)
 
 
+def market_beta(spark, folder, market: str = "^GSPC", days: int = 252):
+    return returns.market_beta(_t(spark, folder, "adjusted_prices"), _t(spark, folder, "securities"), market, days)
+
+
+def sector_performance(spark, folder):
+    return returns.sector_performance(_t(spark, folder, "adjusted_prices"), _t(spark, folder, "securities"),
+                                      load_universe(_t(spark, folder, "universe")), _t(spark, folder, "workbook_rows"))
+
+
+def trend_reversals(spark, folder):
+    return slope_ops.trend_reversals(rolling_slope(spark, folder))
+
+
+def price_revisions(spark, folder):
+    return revisions.price_revisions(_t(spark, folder, "daily_bars"))
+
+
+def rejected_input(spark, folder):
+    """The quarantine, kept in the store's ``rejected_input``."""
+    store = _store(spark, folder, "rejected_input")
+    tables = [_t(spark, folder, n) for n in ("daily_bars", "interval_bars", "workbook_rows", "securities")]
+    return store.overwrite("rejected_input", revisions.rejected_input(*tables))
+
+
+# ------------------------------------------------------------------ routines
+
+def slope_table_after_update(spark, folder):
+    return routines.slope_table_after_update(_store(spark, folder, "slope_table_after_update"))
+
+
+def weekly_refresh_run(spark, folder, as_of=AS_OF):
+    store = _store(spark, folder, "weekly_refresh_run")
+    return routines.weekly_refresh(store, _t(spark, folder, "daily_bars"), as_of, run_at=RUN_AT)
+
+
+def day_end_run(spark, folder, at="2025-11-28 21:00:00"):
+    store = _store(spark, folder, "day_end_run")
+    return routines.day_end(store, _t(spark, folder, "daily_bars"), _t(spark, folder, "universe"), at, run_at=RUN_AT)
+
+
 # ------------------------------------------------------------------ gaps
 
 def proxy_calendar(spark, folder, as_of=AS_OF, days_back: int = 30, proxy="SPY"):
@@ -452,6 +495,12 @@ def bars_ingest(spark, folder):
     return table
 
 
+def half_hour_bars(spark, folder):
+    """Half-hour bars of all stored bars and those that the polls add."""
+    bars = _t(spark, folder, "bars").select(*bar_ops.BAR_COLUMNS)
+    return bar_ops.half_hour_bars(bars.unionByName(append_after_watermark(spark, folder).select(*bar_ops.BAR_COLUMNS)))
+
+
 def bar_metadata(spark, folder):
     store = _store(spark, folder, "bar_metadata")
     meta = bar_ops.bar_metadata(_t(spark, folder, "interval_bars"), _t(spark, folder, "universe"),

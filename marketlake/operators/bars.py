@@ -204,3 +204,18 @@ def bar_metadata(interval_bars: DataFrame, universe: DataFrame,
     names = display_names(universe, workbook_rows).join(polled, "yf_ticker", "left_semi")
     return names.select(F.col("yf_ticker").alias("symbol"), "name",
                         F.lit("yahoo").alias("source"))
+
+
+def half_hour_bars(bars: DataFrame) -> DataFrame:
+    """Intraday bars gathered per symbol, interval and half hour of UTC time.
+
+    ``vwap`` is the mean close weighted by volume, NULL without volume.
+    """
+    start = F.timestamp_seconds(F.floor(F.unix_timestamp("ts") / 1800) * 1800)
+    volume = F.coalesce("volume", F.lit(0))
+    groups = bars.where(F.col("interval").isin("1m", "5m")).groupBy("symbol", "interval", start.alias("start"))
+    return groups.agg(
+        F.min_by("open", "ts").alias("open"), F.max("high").alias("high"), F.min("low").alias("low"),
+        F.max_by("close", "ts").alias("close"), F.sum(volume).alias("volume"), F.count("*").alias("bars"),
+        F.try_divide(F.sum(F.col("close").cast("double") * volume), F.sum(volume)).alias("vwap")
+    ).withColumnRenamed("start", "ts")

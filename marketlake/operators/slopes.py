@@ -197,3 +197,16 @@ def rolling_slope(adjusted_prices: DataFrame, securities: DataFrame, lookbacks=L
     """Long-form rolling slopes: one row per (lookback, date, active security)."""
     wide = rolling_slopes(adjusted_prices, securities, lookbacks, gaps, first_output_idx)
     return to_long(wide, lookbacks)
+
+
+def trend_reversals(slopes: DataFrame) -> DataFrame:
+    """Days on which a trend turned: its sign differs from that of the last trend that had one.
+
+    Missing slopes and those that are 0 at the ten stored places are passed over.
+    """
+    series = Window.partitionBy("lookback", "security_id").orderBy("date")
+    signed = slopes.where(F.round("slope", 10) != 0).withColumns({
+        "previous_slope": F.lag("slope").over(series), "previous_date": F.lag("date").over(series)})
+    return signed.where(F.signum("slope") != F.signum("previous_slope")).select(
+        "lookback", "security_id", "date", F.when(F.col("slope") > 0, "up").otherwise("down").alias("direction"),
+        "slope", "previous_slope", "previous_date")

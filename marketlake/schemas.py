@@ -92,6 +92,16 @@ PRICE_RUNS = TableSpec(
     "success_rate DECIMAL(5,2)",
     ("polled_at", "table_name"), ("poll_day",))
 
+REFRESH_RUNS = TableSpec(
+    "refresh_runs", "as_of DATE, updated BIGINT, inserted BIGINT, actions_logged BIGINT, slopes BIGINT", ("as_of",))
+
+# Landed items that the loads turn away.
+REJECTED_INPUT = TableSpec(
+    "rejected_input",
+    "source STRING, reason STRING, symbol STRING, date DATE, interval STRING, ts TIMESTAMP, polled_at TIMESTAMP, "
+    "filename STRING, row_no INT, landed_rows BIGINT",
+    ("source", "symbol", "date", "interval", "ts", "polled_at", "filename", "row_no"), ("source",))
+
 NAMES = TableSpec("names", "symbol STRING, name STRING", ("symbol",))
 SOURCES = TableSpec("sources", "symbol STRING, source STRING", ("symbol",))
 
@@ -164,7 +174,7 @@ ADJUSTED_BEFORE = TableSpec("adjusted_before", f"{ADJUSTED_PRICES.ddl}, stored_b
 STORED_TABLES = {spec.name: spec for spec in (
     SECURITIES, ADJUSTED_PRICES, CORPORATE_ACTIONS, PRICES, SLOPES, BARS, NAMES, SOURCES,
     IDENTITY, INDEX_MEMBERSHIP, FUNDAMENTALS, LANDED_WORKBOOKS, REJECTED_FILES, FILES_PROCESSED, DAILY_POLLS, POLLED_BARS, BAR_MARKS,
-    BAR_RUNS, PRICE_RUNS, LIVE_PRICES, ADJUSTED_POLL_MARKS, ADJUSTED_BEFORE)}
+    BAR_RUNS, PRICE_RUNS, REFRESH_RUNS, REJECTED_INPUT, LIVE_PRICES, ADJUSTED_POLL_MARKS, ADJUSTED_BEFORE)}
 
 def bar_folder(ts: Column) -> Column:
     """The day of an intraday bar; a month's daily bars share the folder of its first day."""
