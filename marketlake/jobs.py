@@ -28,11 +28,13 @@ from marketlake.operators import reports
 from marketlake.operators import reshape
 from marketlake.operators import returns
 from marketlake.operators import revisions
+from marketlake.operators import screen
 from marketlake.operators import slopes as slope_ops
 from marketlake.operators import snapshots as snap
 from marketlake.plans import adjusted as adj_plans
 from marketlake.plans import bars as bar_plans
 from marketlake.plans import gaps
+from marketlake.plans import load_runs as load_log
 from marketlake.plans import routines
 from marketlake.plans import slopes as slope_plans
 from marketlake.plans import snapshots as snap_plans
@@ -292,10 +294,10 @@ def wide_initial_load(spark, folder, as_of=AS_OF):
     return table
 
 
-def wide_live_upsert(spark, folder, at="2025-11-28 21:00:00"):
+def wide_live_upsert(spark, folder, at="2025-11-28 21:00:00", run_date=AS_OF):
     rows, _ = wide_plans.wide_live_upsert(_store(spark, folder, "wide_live_upsert"),
                                           _t(spark, folder, "daily_bars"),
-                                          _t(spark, folder, "universe"), at)
+                                          _t(spark, folder, "universe"), at, run_date)
     return rows
 
 
@@ -418,6 +420,27 @@ def sector_performance(spark, folder):
                                       load_universe(_t(spark, folder, "universe")), _t(spark, folder, "workbook_rows"))
 
 
+def similar_securities(spark, folder, days: int = 252, most: int = 10):
+    return returns.similar_securities(_t(spark, folder, "adjusted_prices"), _t(spark, folder, "securities"), days, most)
+
+
+def security_screen(spark, folder):
+    return screen.security_screen(_t(spark, folder, "adjusted_prices"), _t(spark, folder, "securities"),
+                                  load_universe(_t(spark, folder, "universe")), _t(spark, folder, "workbook_rows"))
+
+
+def close_reconciliation(spark, folder, threshold: str = "0.01"):
+    return reports.close_reconciliation(
+        _t(spark, folder, "daily_bars"), load_universe(_t(spark, folder, "universe")),
+        *[_t(spark, folder, n) for n in ("securities", "prices", "adjusted_prices")], threshold)
+
+
+def load_runs(spark, folder, as_of=AS_OF):
+    """The log of batch loads, kept in the store's ``load_runs``."""
+    tables = [_t(spark, folder, n) for n in ("universe", "profiles", "daily_bars", "interval_bars")]
+    return load_log.load_runs(_store(spark, folder, "load_runs"), *tables, as_of)
+
+
 def trend_reversals(spark, folder):
     return slope_ops.trend_reversals(rolling_slope(spark, folder))
 
@@ -439,6 +462,13 @@ def slope_table_after_update(spark, folder):
     return routines.slope_table_after_update(_store(spark, folder, "slope_table_after_update"))
 
 
+def first_setup_run(spark, folder, as_of=AS_OF):
+    """The first setup of a new, empty store from the landed inputs alone."""
+    store = Warehouse(spark, scratch_folder(spark, "first_setup_run"))
+    tables = [_t(spark, folder, n) for n in ("universe", "profiles", "daily_bars")]
+    return routines.first_setup(store, *tables, as_of, run_at=RUN_AT)
+
+
 def weekly_refresh_run(spark, folder, as_of=AS_OF):
     store = _store(spark, folder, "weekly_refresh_run")
     return routines.weekly_refresh(store, _t(spark, folder, "daily_bars"), as_of, run_at=RUN_AT)

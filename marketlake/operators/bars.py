@@ -103,17 +103,21 @@ def latest_stored(bars: DataFrame) -> DataFrame:
     return bars.groupBy("symbol", "interval").agg(F.max("ts").alias("stored_max"))
 
 
-def append_after_watermark(polls: DataFrame, stored_bars: DataFrame) -> DataFrame:
-    """Bars of raw ``polls`` newer than their (symbol, interval) high-water mark.
+def new_bars(polls: DataFrame, stored_bars: DataFrame) -> DataFrame:
+    """Bars of raw ``polls`` newer than their (symbol, interval) high-water mark, with their poll.
 
     The mark of a poll is the greatest ts among stored bars and all earlier
     polls of the key.
     """
     polled = bars_by_poll(polls)
     marks = high_water_marks(polled, latest_stored(stored_bars))
-    fresh = polled.join(marks, ["symbol", "interval", "polled_at"]).filter(
+    return polled.join(marks, ["symbol", "interval", "polled_at"]).filter(
         F.col("mark").isNull() | (F.col("ts") > F.col("mark")))
-    return fresh.select(*BAR_COLUMNS)
+
+
+def append_after_watermark(polls: DataFrame, stored_bars: DataFrame) -> DataFrame:
+    """The bars that ``polls`` add to the stored ones."""
+    return new_bars(polls, stored_bars).select(*BAR_COLUMNS)
 
 
 def counted_polls(polls: DataFrame) -> DataFrame:

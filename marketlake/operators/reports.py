@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.dates import in_market_session
+from marketlake.functions.numbers import round_half_up_exact
 from marketlake.sources.feeds import nan_as_null
 from marketlake.sources.tables import typed_daily_bars
 from marketlake.sources.universe import universe_load
@@ -156,3 +157,25 @@ def integrity_check(securities: DataFrame, adjusted: DataFrame, prices: DataFram
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def close_reconciliation(daily_bars: DataFrame, uni: DataFrame, securities: DataFrame, prices: DataFrame,
+                         adjusted: DataFrame, threshold: str = "0.01") -> DataFrame:
+    """Stored closes that differ from the provider's last known close by more than ``threshold``.
+
+    A day's close may have been stored during trading; the provider's newest poll
+    with a close tells what it became. Both stored tables are compared, also for
+    inactive securities. Nothing stored is changed.
+    """
+    last = daily_bars.where("close is not null and not isnan(close)").groupBy(F.col("symbol").alias("yf_ticker"), "date").agg(
+        F.max_by("close", "polled_at").alias("close"))
+    provider = last.select("yf_ticker", "date", round_half_up_exact(F.col("close"), 6).alias("provider_close"))
+    wide = prices.where("field = 'close'").select(F.col("symbol").alias("column_name"), "date", F.col("value").alias("stored_close"))
+    wide = wide.join(uni.select("column_name", "yf_ticker"), "column_name")
+    long = adjusted.select("security_id", "date", F.col("raw_close").alias("stored_close")).join(
+        securities.select("security_id", "column_name", "yf_ticker"), "security_id").drop("security_id")
+    stored = wide.withColumn("table_name", F.lit("closing_prices")).unionByName(
+        long.withColumn("table_name", F.lit("adjusted_prices")))
+    difference = F.col("stored_close") - F.col("provider_close")
+    return stored.join(provider, ["yf_ticker", "date"]).where(F.abs(difference) > F.lit(threshold).cast("decimal(18,6)")).select(
+        "table_name", "column_name", "date", "yf_ticker", "stored_close", "provider_close", difference.alias("difference"))

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from marketlake.functions.dates import as_timestamp
 from marketlake.operators import slopes as slope_ops
 from marketlake.operators.master import active_securities
+from marketlake.operators.reshape import universe_grid
 from marketlake.plans import adjusted as adj_plans
 from marketlake.plans import slopes as slope_plans
 from marketlake.plans import wide as wide_plans
+from marketlake.schemas import STORED_TABLES
 from marketlake.sources.universe import universe_load
 from marketlake.sources.warehouse import Warehouse
 
@@ -66,3 +68,43 @@ def day_end(store: Warehouse, daily_bars: DataFrame, universe: DataFrame, at="20
             .join(adjusted.where(on_day).drop("date"), "security_id", "left").join(trends, "security_id", "left")
             .select("security_id", "yf_ticker", F.lit(day).cast("date").alias("date"), "close", "high", "low", "adj_close",
                     "adj_factor", "volume", *[f"slope_{n}" for n in SHEET_LOOKBACKS]))
+
+
+def require_loaded(store: Warehouse, name: str, expected: DataFrame) -> None:
+    """Fail unless the stored table has as many rows as ``expected``, over the same dates."""
+    found, wanted = (tuple(rows.agg(F.count("*"), F.min("date"), F.max("date")).first()) for rows in (store.read(name), expected))
+    if found != wanted:
+        raise RuntimeError(f"{name} holds (rows, first date, last date) {found} instead of {wanted}")
+
+
+def first_setup(store: Warehouse, universe: DataFrame, profiles: DataFrame, daily_bars: DataFrame, as_of="2025-11-28",
+                run_at=None) -> DataFrame:
+    """Set up an empty store: master, a year of prices and every slope, ready for daily use.
+
+    Each table is checked after its load. Returns one row per security and date
+    with an adjusted price or a row in the close, high or low table; what the day
+    lacks is NULL. A second run changes no value.
+    """
+    for name in STORED_TABLES:
+        store.create_if_absent(name)
+    prices, _ = wide_plans.wide_initial_load(store, daily_bars, universe, as_of)
+    adj_plans.adjusted_initial_load(store, universe, profiles, daily_bars, as_of, run_at=run_at)
+    slopes, _ = slope_plans.slope_backfill(store)
+    uni, securities = universe_load(universe), store.read("securities")
+    days = wide_plans.backfill_feed(daily_bars, uni, as_of).select("date").distinct()
+    fields = F.explode(F.array(*[F.lit(field) for field in wide_plans.FIELDS])).alias("field")
+    require_loaded(store, "prices", universe_grid(days.select("date", fields), uni))
+    require_loaded(store, "adjusted_prices", adj_plans.year_of_rows(daily_bars, securities, as_of))
+    require_loaded(store, "slopes", slopes)
+
+    by_field = [F.max(F.when(F.col("field") == field, F.col("value"))).alias(field) for field in wide_plans.FIELDS]
+    names = securities.select("security_id", "yf_ticker", "column_name")
+    wide = prices.groupBy(F.col("symbol").alias("column_name"), "date").agg(*by_field).join(
+        names.select("security_id", "column_name"), "column_name").drop("column_name")
+    trends = slopes.where(F.col("lookback").isin(*SHEET_LOOKBACKS)).groupBy("security_id", "date").agg(
+        *[F.max(F.when(F.col("lookback") == n, F.col("slope"))).alias(f"slope_{n}") for n in SHEET_LOOKBACKS])
+    adjusted = store.read("adjusted_prices").select(*adj_plans.adj_ops.ADJUSTED_COLUMNS)
+    key = ["security_id", "date"]
+    return wide.join(adjusted, key, "full_outer").join(trends, key, "left").join(names, "security_id").select(
+        *key, "yf_ticker", "column_name", *wide_plans.FIELDS, "raw_close", "adj_factor", "adj_close", "volume",
+        *[f"slope_{n}" for n in SHEET_LOOKBACKS])

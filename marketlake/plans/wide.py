@@ -7,6 +7,8 @@ the symbol had no price, so "this date exists" keeps its meaning.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,6 +46,14 @@ def price_rows(field_dates: DataFrame, feed: DataFrame, uni: DataFrame,
                          rounding(_field_value()).alias("value"))
 
 
+def backfill_feed(daily_bars: DataFrame, uni: DataFrame, as_of, start=None) -> DataFrame:
+    """Listed feed rows dated ``start`` (default: a year before) to the day before ``as_of``, polled before that day."""
+    day = as_date(as_of)
+    first = F.lit(as_date(start)) if start is not None else F.add_months(F.lit(day), -12)
+    feed = listed_feed(daily_feed(daily_bars, polled_until=start_of_day(day)), uni)
+    return feed.filter((F.col("date") < F.lit(day)) & (F.col("date") >= first))
+
+
 def wide_backfill(store: Warehouse, daily_bars: DataFrame, universe: DataFrame,
                   as_of="2025-11-28", start=None, fields=FIELDS) -> tuple[DataFrame, DataFrame]:
     """Load past dates, leaving every (field, date) that already exists untouched.
@@ -52,16 +62,8 @@ def wide_backfill(store: Warehouse, daily_bars: DataFrame, universe: DataFrame,
     [start, as_of) are written.  Returns (full new price table, report of
     rows attempted and inserted per field).  One feed read serves all fields.
     """
-    day = as_date(as_of)
-    first = as_date(start) if start is not None else None
     uni = universe_load(universe)
-    feed = listed_feed(daily_feed(daily_bars, polled_until=start_of_day(day)), uni)
-    feed = feed.filter(F.col("date") < F.lit(day))
-    if first is not None:
-        feed = feed.filter(F.col("date") >= F.lit(first))
-    else:
-        feed = feed.filter(F.col("date") >= F.add_months(F.lit(day), -12))
-    feed = feed.checkpoint(eager=True)
+    feed = backfill_feed(daily_bars, uni, as_of, start).checkpoint(eager=True)
     cand = (feed.select("date").distinct()
             .withColumn("field", F.explode(F.array(*[F.lit(f) for f in fields]))))
     existing = store.read("prices").select("field", "date").distinct()
@@ -159,7 +161,7 @@ def wide_live_upsert(store: Warehouse, daily_bars: DataFrame, universe: DataFram
     """Replace today's close, high and low rows from one download.
 
     The target date is the UTC date of ``at``; a target before ``run_date``
-    is refused with status 'blocked_historical'.  Values carry forward the
+    (default: today) is refused with status 'blocked_historical'.  Values carry forward the
     latest non-NULL value of each symbol's download and overwrite stored
     values, NULL included.  An empty download writes nothing.  Returns
     (rows of the target date with their source dates, report).
@@ -168,7 +170,8 @@ def wide_live_upsert(store: Warehouse, daily_bars: DataFrame, universe: DataFram
     target = ts.date()
     spark = store.spark
     uni = universe_load(universe)
-    if run_date is not None and target < as_date(run_date):
+    today = dt.datetime.now(dt.timezone.utc).date() if run_date is None else as_date(run_date)
+    if target < today:
         report = spark.createDataFrame([("blocked_historical", target, 0, 0, None)],
                                        "status string, date date, fetched long, failed long, "
                                        "success_rate double")

@@ -95,6 +95,13 @@ PRICE_RUNS = TableSpec(
 REFRESH_RUNS = TableSpec(
     "refresh_runs", "as_of DATE, updated BIGINT, inserted BIGINT, actions_logged BIGINT, slopes BIGINT", ("as_of",))
 
+# What each batch load had to write, and what became of it.
+LOAD_RUNS = TableSpec(
+    "load_runs",
+    "job STRING, table_name STRING, offered BIGINT, inserted BIGINT, updated BIGINT, skipped BIGINT, failed BIGINT, "
+    "first_date DATE, last_date DATE",
+    ("job", "table_name"))
+
 # Landed items that the loads turn away.
 REJECTED_INPUT = TableSpec(
     "rejected_input",
@@ -174,7 +181,7 @@ ADJUSTED_BEFORE = TableSpec("adjusted_before", f"{ADJUSTED_PRICES.ddl}, stored_b
 STORED_TABLES = {spec.name: spec for spec in (
     SECURITIES, ADJUSTED_PRICES, CORPORATE_ACTIONS, PRICES, SLOPES, BARS, NAMES, SOURCES,
     IDENTITY, INDEX_MEMBERSHIP, FUNDAMENTALS, LANDED_WORKBOOKS, REJECTED_FILES, FILES_PROCESSED, DAILY_POLLS, POLLED_BARS, BAR_MARKS,
-    BAR_RUNS, PRICE_RUNS, REFRESH_RUNS, REJECTED_INPUT, LIVE_PRICES, ADJUSTED_POLL_MARKS, ADJUSTED_BEFORE)}
+    BAR_RUNS, PRICE_RUNS, REFRESH_RUNS, LOAD_RUNS, REJECTED_INPUT, LIVE_PRICES, ADJUSTED_POLL_MARKS, ADJUSTED_BEFORE)}
 
 def bar_folder(ts: Column) -> Column:
     """The day of an intraday bar; a month's daily bars share the folder of its first day."""

@@ -92,3 +92,10 @@ def test_snapshot_last_duplicate_wins_and_loads_once(spark, tmp_path):
     assert [r.filename for r in quarantined.collect()] == ["Muestra_251340.xlsx"]
     again, ledger2, _ = snap_plans.snapshot_ingest(store, df, "2025-11-21 00:00:00")
     assert again.count() == 0 and ledger2.count() == 0
+
+
+def test_live_upsert_refuses_days_before_today(spark, small):
+    store = Warehouse(spark, scratch_folder(spark, "past_day_test"), seed_folder=small)
+    inputs = load(spark, small, "daily_bars"), load(spark, small, "universe")
+    rows, report = wide_plans.wide_live_upsert(store, *inputs, at="2025-11-28 21:00:00")
+    assert rows.isEmpty() and report.first().status == "blocked_historical"

@@ -1,5 +1,6 @@
 """Turning trends, price versions and whole routines, on small made-up rows and the smallest tables."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from marketlake import jobs
@@ -46,3 +47,24 @@ def test_weekly_refresh_restates_once(spark, small):
     assert all(r.slope == r.previous_slope for r in again)
     runs = store.read("refresh_runs").collect()
     assert [(r.inserted, r.actions_logged, r.slopes) for r in runs] == [(0, 0, len(first))]
+
+
+def test_first_setup_repeats_and_numbers_securities_in_list_order(spark, small):
+    store = Warehouse(spark, scratch_folder(spark, "first_setup_test"))
+    inputs = [load(spark, small, n) for n in ("universe", "profiles", "daily_bars")]
+    first = sorted(map(tuple, routines.first_setup(store, *inputs).collect()), key=lambda r: r[:2])
+    assert sorted(map(tuple, routines.first_setup(store, *inputs).collect()), key=lambda r: r[:2]) == first
+    listed = [r.yf_ticker for r in jobs.universe_load(spark, small).orderBy("ordinal").collect()]
+    assert {r[0]: r[2] for r in first} == dict(enumerate(dict.fromkeys(listed), 1))
+    newest = [r for r in first if str(r[1]) == "2025-11-28"]
+    assert newest and all(r[4] is None and r[7] is not None for r in newest)
+
+
+def test_a_load_that_lost_rows_fails(spark):
+    store = Warehouse(spark, scratch_folder(spark, "lost_rows_test"))
+    rows = spark.createDataFrame([(1, "2025-01-02"), (2, "2025-01-02")], "security_id long, date string")
+    rows = rows.withColumn("date", F.col("date").cast("date"))
+    store.append("adjusted_prices", rows)
+    routines.require_loaded(store, "adjusted_prices", rows)
+    with pytest.raises(RuntimeError, match="adjusted_prices holds"):
+        routines.require_loaded(store, "adjusted_prices", rows.where("security_id = 1"))
