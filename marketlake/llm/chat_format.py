@@ -39,35 +39,26 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     come first, equal turn numbers are ordered by role and text, and repeated
     rows stay repeated. Rows with a null conv_id form one conversation.
     """
-    role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
-    turns = turns.select("conv_id", "turn", role.alias("role"), text.alias("text"))
-    order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
-    first_of_block = ~F.lag("role").over(order).eqNullSafe(F.col("role"))
-    head = F.when(first_of_block, F.concat(F.lit(HEAD + " "), _escape(F.col("role"), ESCAPES), F.lit(": ")))
-    written = turns.select(
-        "conv_id", "role", "turn", "text",
-        F.coalesce(head, F.lit("")).alias("head"),
-        _escape(F.col("text"), TEXT_ESCAPES).alias("body"),
-    )
-    piece = F.concat("head", "body", F.lit(END))
-    ends = F.sum(F.char_length(piece)).over(order.rowsBetween(Window.unboundedPreceding, 0))
-    length = F.char_length("body")
-    pieces = written.select(
-        "conv_id",
-        F.struct(
-            (ends - len(END) - length).alias("start"), length.alias("length"),
-            (F.col("role") == "assistant").alias("in_loss"), piece.alias("piece"),
-        ).alias("turn"),
-    )
-    joined = pieces.groupBy("conv_id").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
-    return joined.select(
-        "conv_id",
-        F.array_join("turns.piece", "").alias("formatted"),
-        F.transform(
-            F.filter("turns", lambda t: t.in_loss),
-            lambda t: F.struct(t.start.alias("start"), t.length.alias("length")),
-        ).alias("loss_spans"),
-    )
+    turn = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+    collected = turns.select("conv_id", turn.alias("turn")).groupBy("conv_id").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+    written = F.transform("turns", lambda t: F.struct(
+        t.role.alias("role"), F.concat(F.lit(HEAD + " "), _escape(t.role, ESCAPES), F.lit(": ")).alias("head"),
+        _escape(t.text, TEXT_ESCAPES).alias("body")))
+    nothing = F.struct(F.lit(None).cast("string").alias("role"), F.lit(0).alias("end"), F.array().cast("array<string>").alias("pieces"),
+                       F.array().cast("array<struct<start:int,length:int>>").alias("spans"))
+    merged = collected.select("conv_id", written.alias("written")).select("conv_id", F.aggregate("written", nothing, _merge).alias("all"))
+    return merged.select("conv_id", F.array_join("all.pieces", "").alias("formatted"), F.col("all.spans").alias("loss_spans"))
+
+
+def _merge(before: Column, turn: Column) -> Column:
+    """What is written so far and one more turn: in the last block if that has the same role, else in a new one."""
+    head = F.when(turn.role.eqNullSafe(before.role), F.lit("")).otherwise(turn["head"])
+    start = before.end + F.char_length(head)
+    span = F.struct(start.alias("start"), F.char_length(turn.body).alias("length"))
+    return F.struct(
+        turn.role.alias("role"), (start + F.char_length(turn.body) + len(END)).alias("end"),
+        F.concat(before.pieces, F.array(head, turn.body, F.lit(END))).alias("pieces"),
+        F.when(turn.role == "assistant", F.concat(before.spans, F.array(span))).otherwise(before.spans).alias("spans"))
 
 
 def read_turns(formatted: DataFrame) -> DataFrame:

@@ -16,16 +16,16 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from marketlake.llm.corpus import learning_rows, table, text_slices
 
-# The learning sample: so many documents per language, of each so many
-# characters from several places, and of all of them so many letters in the automaton.
-SAMPLE_DOCUMENTS, SAMPLE_CHARACTERS, SAMPLE_LETTERS = 60, 1500, 30_000
-PLACES = 3
+# The learning sample: whole texts of each language in hashed order, so many
+# at most, and no further one once they hold so many characters. Texts longer
+# than LONG come after all others, the shortest first.
+SAMPLE_DOCUMENTS, SAMPLE_CHARACTERS, LONG = 60, 40_000, 4000
 COLUMNS = 60  # letters of one language that have columns of their own
 STRETCH = 1024  # letters parsed in one lane; longer texts take several
 UNKNOWN = 1  # any letter that no sample has; 0 is everything between words
@@ -60,23 +60,6 @@ def symbols(texts: list[str], to_symbol: np.ndarray) -> tuple[np.ndarray, np.nda
     return out[keep], np.diff(kept)
 
 
-def shared_letters(text: np.ndarray, lengths: np.ndarray, most: int = SAMPLE_LETTERS) -> np.ndarray:
-    """At most so many symbols of all texts: short texts whole, and equally many from `PLACES` places of each longer one."""
-    ordered = np.sort(lengths)
-    share = (most - np.cumsum(ordered) + ordered) // np.arange(len(ordered), 0, -1)
-    longer = ordered > share
-    if not longer.any():
-        return text
-    whole = share[longer.argmax()]
-    parts = []
-    for own in np.split(text, np.cumsum(lengths)[:-1]):
-        if len(own) <= whole:
-            parts.append(own)
-        else:
-            parts += [np.append(part[: whole // PLACES - 1], 0).astype(text.dtype) for part in np.array_split(own, PLACES)]
-    return np.concatenate(parts)
-
-
 def automaton(text: list[int]) -> tuple[int, np.ndarray]:
     """Number of states of the suffix automaton, and its steps: state, symbol, next state.
 
@@ -124,7 +107,7 @@ class LanguageModel:
         self.columns[:, 0] = 0
         parts, self.roots, states = [np.zeros((0, 4), np.int64)], [], 0
         for columns, language in zip(self.columns, self.languages, strict=True):
-            text = shared_letters(*symbols(samples[language], to_symbol)).tolist()
+            text = symbols(samples[language], to_symbol)[0].tolist()
             letters = [s for s, _ in Counter(s for s in text if s).most_common()]
             columns[letters] = LISTED
             columns[letters[:COLUMNS]] = np.arange(len(letters[:COLUMNS])) + LISTED + 1
@@ -196,21 +179,15 @@ class LanguageModel:
         return names, np.where(letters > 0, np.clip(lead, 0, 1), 0.0)
 
 
-def stretches() -> Column:
-    """A text of bounded size: one stretch from a hashed place in each third of a longer `text`."""
-    size, part = SAMPLE_CHARACTERS // PLACES, F.floor(F.char_length("text") / PLACES)
-    places = [F.lit(i) * part + F.pmod(F.xxhash64("doc_id", "text", F.lit(i)), part - size + 1) + 1 for i in range(PLACES)]
-    some = F.concat_ws(" ", *(F.substring("text", place.cast("int"), F.lit(size)) for place in places))
-    return F.when(F.char_length("text") <= SAMPLE_CHARACTERS, F.col("text")).otherwise(some)
-
-
 def learn_languages(labelled: DataFrame) -> LanguageModel:
     """Fit on a bounded sample of rows with doc_id, text and lang."""
-    usable = labelled.where("text is not null and lang is not null")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id", "text"), "doc_id")
-    sample = usable.select("lang", stretches().alias("text"), F.row_number().over(order).alias("n"))
+    size = F.char_length("text")
+    order = Window.partitionBy("lang").orderBy(F.greatest(size, F.lit(LONG)), F.xxhash64("doc_id", "text"), "doc_id")
+    rows = labelled.where("text is not null and lang is not null").select("lang", "text", F.row_number().over(order).alias("n"))
+    before = F.sum(size).over(Window.partitionBy("lang").orderBy("n").rowsBetween(Window.unboundedPreceding, -1))
+    sample = rows.where(F.col("n") <= SAMPLE_DOCUMENTS).withColumn("before", F.coalesce(before, F.lit(0)))
     samples: dict[str, list[str]] = {}
-    for row in sample.where(F.col("n") <= SAMPLE_DOCUMENTS).orderBy("lang", "n").collect():
+    for row in sample.where(F.col("before") < SAMPLE_CHARACTERS).orderBy("lang", "n").collect():
         samples.setdefault(row.lang, []).append(row.text + " ")
     return LanguageModel(samples)
 

@@ -24,7 +24,8 @@ from marketlake.llm.corpus import table, text_slices
 from marketlake.llm.html_tree import PageTree
 
 # Pages whose text goes into learning pages, and learning pages made of it.
-SAMPLE_PAGES, LAYOUTS = 150, 500
+# Pages longer than LONG characters are taken after all others, the shortest first.
+SAMPLE_PAGES, LONG, LAYOUTS = 150, 100_000, 500
 TREES, DEPTH, RATE, BINS = 40, 4, 0.25, 32
 CHANGE = 2.0  # log odds that it takes to leave the parent's part
 
@@ -153,8 +154,12 @@ def decode(parents: list[int], odds: np.ndarray) -> np.ndarray:
 
 def learn_layouts(pages: DataFrame) -> BoostedTrees:
     """Fit on learning pages made of a bounded sample's text."""
-    sample = pages.where("html is not null").orderBy(F.xxhash64("url", "page_id")).select(F.substring("html", 1, 20_000).alias("html"))
-    blocks = [text for row in sample.limit(SAMPLE_PAGES).collect() for _, text, _ in PageTree(row.html).blocks if len(text) > 30]
+    keyed = pages.where("html is not null").withColumns({
+        "key": F.xxhash64("url", "page_id", "html"), "size": F.greatest(F.char_length("html"), F.lit(LONG))})
+    # Only keys are sorted; then the chosen pages are read whole.
+    chosen = [row.key for row in keyed.select("size", "key").orderBy("size", "key").limit(SAMPLE_PAGES).collect()]
+    sample = keyed.where(F.col("key").isin(chosen)).dropDuplicates(["key"]).orderBy("size", "key").select("html").collect()
+    blocks = [text for row in sample for _, text, _ in PageTree(row.html).blocks if len(text) > 30]
     blocks = blocks or ["A page without text of its own, in a few plain words."]
     pick, inputs, labels = Random(11), [], []
     for _ in range(LAYOUTS):

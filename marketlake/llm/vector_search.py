@@ -26,11 +26,13 @@ ENTRIES = 24
 FOUND = "query_id long, vec_id long, score double"
 
 
-def beam_search(points: np.ndarray, edges: np.ndarray, queries: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The beam of each query when nothing in it is left to expand: nodes and distances."""
+def beam_search(
+    points: np.ndarray, edges: np.ndarray, queries: np.ndarray, entries: np.ndarray, width: int = BEAM
+) -> tuple[np.ndarray, np.ndarray]:
+    """The beam of each query, `width` nodes at least, when nothing in it is left to expand: nodes and distances."""
     count, none = len(queries), len(points)
     padded = np.vstack([points, np.full((1, points.shape[1]), 1e3, points.dtype)])
-    beam = np.full((count, max(BEAM, len(entries))), none)
+    beam = np.full((count, max(width, len(entries))), none)
     beam[:, : len(entries)] = entries
     away = 2 - 2 * np.einsum("qd,qnd->qn", queries, padded[beam])
     away[beam == none] = np.inf
@@ -187,7 +189,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
         ids, own = nodes.column("ids").to_pylist(), queries.column("vec_id").to_pylist()
         out: list[tuple[int, int, float]] = []
         for part in np.array_split(np.arange(len(own)), len(own) // 500 + 1):
-            beam, _ = beam_search(small, edges, wanted[part].astype(np.float32), entries)
+            beam, _ = beam_search(small, edges, wanted[part].astype(np.float32), entries, max(BEAM, 2 * k))
             for row, found in zip(part.tolist(), beam, strict=True):
                 found = found[found < len(points)]
                 scores = (points[found] * wanted[row]).sum(axis=1)

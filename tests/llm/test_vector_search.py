@@ -40,3 +40,15 @@ def test_equal_vectors_and_few_candidates(spark):
     assert [(r.query_id, r["rank"], r.vec_id) for r in got] == [(2, 1, 0), (2, 2, 1), (2, 3, 3), (2, 4, 4), (2, 5, 5), (20, 1, 21)]
     none = vectors.limit(0)
     assert nearest(none, none).count() == 0
+
+
+def test_many_results(spark):
+    pick = np.random.default_rng(8)
+    rows = [(i, pick.normal(size=8).tolist(), "x") for i in range(600)]
+    vectors = spark.createDataFrame(rows, SCHEMA)
+    found = {}
+    for r in nearest(vectors, vectors.where("vec_id % 100 = 0"), k=100).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    best = {query: {i for i, _ in exact([r[:2] for r in rows], query, 100)} for query in found}
+    assert len(found) == 6 and all(len(some) == 100 for some in found.values())
+    assert sum(len(found[q] & best[q]) for q in found) >= 0.9 * 600
