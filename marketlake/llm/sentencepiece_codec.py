@@ -272,16 +272,17 @@ def encoder_of(model_file: str) -> AgendaEncoder:
     return AgendaEncoder(model_file)
 
 
-def encode_texts(docs: DataFrame, model_file: str, column: str = "text") -> DataFrame:
+def encode_texts(docs: DataFrame, model_file: str, column: str = "text", keep_text: bool = True) -> DataFrame:
     """Add `token_ids` (array<int>, closed by the end id) and `decoded_text`.
 
     A null or empty text has the end id alone and decodes to an empty string.
-    All other columns pass through; existing columns of the two new names are
-    replaced.
+    All other columns pass through, and the text itself unless `keep_text` is
+    false; existing columns of the two new names are replaced.
     """
     kept = docs.drop("token_ids", "decoded_text")
     added = [StructField("token_ids", ArrayType(IntegerType())), StructField("decoded_text", StringType())]
-    schema = StructType([*kept.schema.fields, *added])
+    passed = [name for name in kept.columns if keep_text or name != column]
+    schema = StructType([*(kept.schema[name] for name in passed), *added])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoder_of(model_file)
@@ -291,8 +292,8 @@ def encode_texts(docs: DataFrame, model_file: str, column: str = "text") -> Data
             decoded = encoder.compare(texts, ids, starts)
             lists = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(ids))
             yield pa.RecordBatch.from_arrays(
-                [*part.columns, lists, pa.array(decoded, pa.string())],
-                names=[*part.schema.names, "token_ids", "decoded_text"],
+                [*map(part.column, passed), lists, pa.array(decoded, pa.string())],
+                names=[*passed, "token_ids", "decoded_text"],
             )
 
     return kept.mapInArrow(run, schema)
@@ -311,4 +312,4 @@ def piece_digests(encoded: DataFrame) -> DataFrame:
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Every document encoded with the 32,000-piece vocabulary and decoded again."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
-    return piece_digests(encode_texts(docs, tokenizer_file(MODEL)))
+    return piece_digests(encode_texts(docs, tokenizer_file(MODEL), keep_text=False))
