@@ -33,7 +33,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from marketlake.llm.corpus import bound_batches, table, text_slices
 from marketlake.llm.words import mix, powers, run_hashes, split_words, text_of_words
-from marketlake.session import work_root
+from marketlake.session import work_root, written_out
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -259,21 +259,27 @@ def link_the_rest(
     return left.groupBy(*cell).cogroup(right.groupBy(*cell)).applyInArrow(compare_blocks, "a long, b long")
 
 
+def moved(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
+    """`rows` with each root in `column` replaced by the one it moves to."""
+    joined = rows.join(moves.toDF(column, "to"), column, "left")
+    return joined.withColumn(column, F.coalesce("to", column)).select(rows.columns)
+
+
 def components(edges: DataFrame) -> DataFrame:
-    """`node` and `root`, the smallest node it is linked with, for nodes with edges."""
-    both = edges.union(edges.select("b", "a")).toDF("node", "other").distinct().checkpoint()
-    roots = both.groupBy("node").agg(F.min("other").alias("root"))
-    roots = roots.select("node", F.least("node", "root").alias("root")).checkpoint()
+    """`node` and `root`, the smallest node it is linked with, for nodes with edges.
+
+    Each round moves every part to the smallest part beside it and keeps only
+    links between parts, so even a long chain takes few rounds.
+    """
+    links = written_out(edges.union(edges.select("b", "a")).toDF("root", "near").distinct(), "links")
+    roots = links.select(F.col("root").alias("node"), "root").distinct()
     while True:
-        near = both.join(roots.select(F.col("node").alias("other"), "root"), "other").groupBy("node").agg(
-            F.min("root").alias("near")
-        )
-        step = roots.join(near, "node").select("node", "root", F.least("root", "near").alias("new"))
-        jump = step.select(F.col("node").alias("new"), F.col("new").alias("far"))
-        step = step.join(jump, "new").select("node", "root", F.least("new", "far").alias("new")).checkpoint()
-        changed = step.where("new <> root").limit(1).count()
-        roots = step.select("node", F.col("new").alias("root"))
-        if not changed:
+        moves = links.groupBy("root").agg(F.min("near").alias("new")).where("new < root")
+        further = moves.toDF("new", "far")
+        moves = written_out(moves.join(further, "new", "left").select("root", F.coalesce("far", "new").alias("new")), "moves")
+        roots = written_out(moved(roots, "root", moves), "roots")
+        links = written_out(moved(moved(links, "root", moves), "near", moves).where("root <> near").distinct(), "links")
+        if links.isEmpty():
             return roots
 
 

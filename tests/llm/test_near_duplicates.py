@@ -4,8 +4,9 @@ import random
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
-from marketlake.llm.near_duplicates import SLOTS, near_duplicate_classes, shingles, sketch
+from marketlake.llm.near_duplicates import SLOTS, components, near_duplicate_classes, shingles, sketch
 
 
 def grams(text):
@@ -72,3 +73,10 @@ def test_sketch_estimates_probability_jaccard():
 
 def test_empty_table(spark):
     assert near_duplicate_classes(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_size_estimates_of_long_chains_stay_small(spark):
+    links = spark.range(500).select(F.xxhash64("id").alias("a"), F.xxhash64(F.col("id") + 1).alias("b"))
+    roots = components(links)
+    assert len({r.root for r in roots.collect()}) == 1 and roots.count() == 501
+    assert roots._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 2**40
