@@ -11,14 +11,15 @@ def universe_grid(keys: DataFrame, universe: DataFrame) -> DataFrame:
 
     ``universe`` is the output of ``universe_load`` (ordinals 1..U).  Each
     key row is expanded with ``sequence(1, U)`` and matched to the symbol
-    list by an equi-join on the ordinal.
+    list by an equi-join on the ordinal.  The list is the side to broadcast:
+    Spark takes the expanded keys for as small as they were before.
     """
     n = universe.count()  # size of the symbol list, a scalar on the Spark driver
     if n == 0:
         return keys.sparkSession.createDataFrame(
             [], keys.schema.add("yf_ticker", "string").add("column_name", "string"))
     return (keys.withColumn("ordinal", F.explode(F.sequence(F.lit(1), F.lit(n))))
-            .join(universe.select("ordinal", "yf_ticker", "column_name"), "ordinal")
+            .join(F.broadcast(universe.select("ordinal", "yf_ticker", "column_name")), "ordinal")
             .drop("ordinal"))
 
 

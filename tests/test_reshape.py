@@ -6,7 +6,7 @@ import os
 import pandas as pd
 import pytest
 
-from marketlake.operators.reshape import pivot_wide, unpivot_long
+from marketlake.operators.reshape import pivot_wide, universe_grid, unpivot_long
 from marketlake.sources.tables import load
 from marketlake.sources.universe import universe_load
 
@@ -41,3 +41,11 @@ def test_pivot_matches_brute_force(spark, data_root, folder):
 
     long = unpivot_long(got)
     assert long.count() == len(want) * len(names)
+
+
+def test_grid_broadcasts_the_symbol_list(spark):
+    uni = spark.createDataFrame([(1, "A", "a"), (2, "B", "b")], "ordinal int, yf_ticker string, column_name string")
+    grid = universe_grid(spark.createDataFrame([("close",), ("high",)], "field string"), uni)
+    assert sorted(tuple(r) for r in grid.collect()) == [
+        ("close", "A", "a"), ("close", "B", "b"), ("high", "A", "a"), ("high", "B", "b")]
+    assert "rightHint=(strategy=broadcast)" in grid._jdf.queryExecution().optimizedPlan().toString()
