@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, DecimalType, StructField, StructType
 
 
 def universe_grid(keys: DataFrame, universe: DataFrame) -> DataFrame:
@@ -26,20 +29,31 @@ def universe_grid(keys: DataFrame, universe: DataFrame) -> DataFrame:
 def pivot_wide(prices: DataFrame, universe: DataFrame, field: str = "close") -> DataFrame:
     """One field as a date-by-symbol matrix, columns in universe order.
 
-    The pivot values are the symbol list's column names (collected: the
-    only thing that must reach the Spark driver, to name the output columns).
-    Symbols not listed are left out; a listed symbol without data is an
+    The symbol list's column names are collected: the only thing that must
+    reach the Spark driver, to name the output columns. Each date's cells then
+    meet in one group and become one row, so the plan has no expression per
+    symbol. Symbols not listed are left out; a listed symbol without data is an
     all-NULL column.  Stored rows are unique per (field, date, symbol); if a
     key is repeated anyway the greatest value is taken, so the result does
     not depend on row order.
     """
     names = [r["column_name"] for r in universe.orderBy("ordinal").select("column_name").collect()]
+    price = DecimalType(18, 6)
+
+    def row_of_date(cells: pa.Table) -> pa.Table:
+        listed = cells.filter(cells["place"].is_valid())
+        source = np.full(len(names), -1)
+        source[listed["place"].to_numpy()] = np.arange(listed.num_rows)
+        values = pa.concat_arrays(listed["value"].chunks or [pa.array([], pa.decimal128(18, 6))])
+        row = values.take(pa.array(source, mask=source < 0))
+        return pa.table([cells["date"][:1], *[row.slice(i, 1) for i in range(len(names))]], names=["date", *names])
+
+    places = universe.select(F.col("column_name").alias("symbol"), (F.col("ordinal") - 1).alias("place"))
     rows = prices.filter(F.col("field") == field).select("date", "symbol", "value")
-    listed = rows.filter(F.col("symbol").isin(names)) if names else rows.limit(0)
-    wide = listed.groupBy("date").pivot("symbol", names).agg(F.max("value"))
-    dates = rows.select("date").distinct()
-    out = dates.join(wide, "date", "left")
-    return out.select("date", *[F.col(f"`{n}`").cast("decimal(18,6)").alias(n) for n in names])
+    value = F.when(F.col("date").isNotNull(), F.max("value")).cast(price)
+    cells = rows.join(F.broadcast(places), "symbol", "left").groupBy("date", "place").agg(value.alias("value"))
+    schema = StructType([StructField("date", DateType()), *[StructField(n, price) for n in names]])
+    return cells.groupBy("date").applyInArrow(row_of_date, schema)
 
 
 def unpivot_long(wide: DataFrame, value_type: str = "decimal(18,6)") -> DataFrame:
