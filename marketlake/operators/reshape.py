@@ -65,11 +65,10 @@ def unpivot_long(wide: DataFrame, value_type: str = "decimal(18,6)") -> DataFram
     cols = [c for c in wide.columns if c != "date"]
     if not cols:
         return wide.sparkSession.createDataFrame([], f"date date, label string, value {value_type}")
-    stacked = wide.select("date", F.explode(F.array(*[
-        F.struct(F.lit(c).alias("name"), F.col(f"`{c}`").cast(value_type).alias("value"))
-        for c in cols])).alias("_c"))
-    name = F.col("_c.name")
+    cells = wide.select("date", F.posexplode(F.expr("array(* except (date))").cast(f"array<{value_type}>")).alias("place", "value"))
+    name = F.col("name")
     label = F.when(name.startswith("slope_"),
                    F.concat(F.lit("Slope "), F.upper(F.substring(name, 7, 10_000)))
                    ).otherwise(F.upper(name))
-    return stacked.select("date", label.alias("label"), F.col("_c.value").alias("value"))
+    labels = wide.sparkSession.createDataFrame(list(enumerate(cols)), "place int, name string")
+    return cells.join(F.broadcast(labels.select("place", label.alias("label"))), "place").select("date", "label", "value")

@@ -49,3 +49,17 @@ def test_grid_broadcasts_the_symbol_list(spark):
     assert sorted(tuple(r) for r in grid.collect()) == [
         ("close", "A", "a"), ("close", "B", "b"), ("high", "A", "a"), ("high", "B", "b")]
     assert "rightHint=(strategy=broadcast)" in grid._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_unpivot_labels(spark):
+    wide = spark.createDataFrame([(None, 1.5, None)], "date date, slope_ab double, cd double")
+    assert sorted((r.label, r.value) for r in unpivot_long(wide, "double").collect()) == [("CD", None), ("Slope AB", 1.5)]
+
+
+def test_pivot_plan_has_no_expression_per_symbol(spark):
+    uni = spark.createDataFrame([(i + 1, f"s{i}") for i in range(300)], "ordinal int, column_name string")
+    prices = spark.createDataFrame([("close", "s7", 2)], "field string, symbol string, value int").selectExpr(
+        "field", "date'2025-01-02' date", "symbol", "cast(value as decimal(18,6)) value")
+    wide = pivot_wide(prices, uni)
+    assert [c for c, v in wide.first().asDict().items() if v is not None] == ["date", "s7"]
+    assert "pivot" not in wide._jdf.queryExecution().optimizedPlan().toString().lower()
