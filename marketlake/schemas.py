@@ -69,12 +69,12 @@ BARS = TableSpec(
     f"close {PRICE}, volume BIGINT",
     ("symbol", "interval", "ts"), ("interval", "day"))
 
-# What a bar stream has read: its bars with their polls (those that an earlier
-# poll overtook are no longer accepted), and the newest bar per day of polls.
+# What a bar stream has added: its bars with their polls (also those that an
+# earlier poll overtook since), and the newest bar per day of polls.
 POLLED_BARS = TableSpec(
     "polled_bars",
     f"symbol STRING, interval STRING, ts TIMESTAMP, open {PRICE}, high {PRICE}, low {PRICE}, "
-    f"close {PRICE}, volume BIGINT, polled_at TIMESTAMP, stamp TIMESTAMP, accepted BOOLEAN",
+    f"close {PRICE}, volume BIGINT, polled_at TIMESTAMP, stamp TIMESTAMP",
     ("symbol", "interval", "ts", "polled_at"), ("poll_day",))
 
 BAR_MARKS = TableSpec("bar_marks", "symbol STRING, interval STRING, date DATE, ts TIMESTAMP",

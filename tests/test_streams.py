@@ -182,3 +182,17 @@ def test_cut_off_bar_stream_ends_like_an_uninterrupted_one(spark, small):
                 bar_stream.stream_bars(store, f"{base}/landing", f"{base}/ckpt-{name}", max_files_per_trigger=1, after_batch=stop)
         results.append(sorted(bar_stream.stream_bars(store, f"{base}/landing", f"{base}/ckpt-{name}", max_files_per_trigger=1).collect()))
     assert results[0] == results[1]
+
+
+def test_bar_stream_only_adds_to_what_it_has_read(spark):
+    base = scratch_folder(spark, "test-adds")
+    store, landing = Warehouse(spark, f"{base}/tables"), f"{base}/landing"
+    files = []
+    for minute in (0, 5):
+        # Each poll repeats the bars of the one before.
+        at = f"2025-11-24 15:0{minute}:30"
+        _poll(spark, landing, *[_bar(f"2025-11-24 15:0{m}:00", 1, at) for m in range(minute + 1)])
+        bar_stream.stream_bars(store, landing, f"{base}/ckpt")
+        files.append(set(store.read("polled_bars").inputFiles()))
+    assert files[0] < files[1]
+    assert store.read("polled_bars").count() == store.read("bars").count() == 6
