@@ -9,9 +9,11 @@ coordinates. Only pairs that pass this bound are compared, shingle by shingle.
 In so many dimensions a tree over all points would rule out little, so sets
 first meet in buckets. Under one order of all shingles, rare ones first, similar
 sets share one of their first shingles; how many are needed follows from the
-set's size. Each bucket is searched twice. At first only its smallest set
-asks, which links the bulk of any group of copies with little work. Then every
-set asks for sets that it is not linked with yet. No similar pair is missed.
+set's size. Where no set of a bucket has a size between, smaller and larger sets
+are buckets of their own. At first only the smallest set of a bucket asks, which
+links the bulk of any group of copies with little work. In crowded buckets every
+set then asks for the nearest one that it is not linked with. At last every set
+asks for all sets that it is still not linked with. No similar pair is missed.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlake.llm.corpus import table, text_slices
@@ -36,6 +38,7 @@ COUNTERS = 1 << 18  # documents are counted per hashed shingle, to tell common o
 PARTIAL_SUMS = 16
 SMALLEST_POINT = 16  # coordinates; larger sets have one for every one or two shingles
 FANOUT = 16
+CROWD = 64  # sets of a bucket in which similar pairs may be far more than it takes to link them
 CELL_SETS = 5000  # a bucket with more sets is searched in parts, each part with every other
 RUN_SETS, ASKING_AT_ONCE, PAIRS_AT_ONCE = 20000, 500, 1 << 15
 PAIRS = "a long, b long"
@@ -114,10 +117,11 @@ def profiles(docs: DataFrame, percent: int) -> DataFrame:
     return docs.mapInArrow(run, f"id {dict(docs.dtypes)['id']}, node long, n int, keys array<long>, point binary")
 
 
-def search_tree(sets: Sets, asking: Sets, percent: int) -> list[np.ndarray]:
+def search_tree(sets: Sets, asking: Sets, percent: int, nearest: bool = False) -> list[np.ndarray]:
     """Rows (that asks, found) of all pairs in one bucket that may be similar and have different roots.
 
     Runs of sets are the leaves of the tree, runs of leaves the nodes above.
+    With `nearest`, a set that asks has one pair only: the one that may be most similar.
     """
     points, cells, sizes, roots, _ = sets
     levels = [(points, cells, cells, sizes, sizes, roots, roots)]
@@ -138,16 +142,21 @@ def search_tree(sets: Sets, asking: Sets, percent: int) -> list[np.ndarray]:
             asks, at = asks[fits], at[fits]
             # Sets of sizes m and n have the wanted similarity if they share (m + n) * percent / (100 + percent).
             both = own.sizes[asks] + np.maximum(low_size[at], own.sizes[asks] * percent // 100)
-            near = np.zeros(len(asks), bool)
+            near, score = np.zeros(len(asks), bool), np.zeros(len(asks))
             for i in range(0, len(asks), PAIRS_AT_ONCE):
                 some = slice(i, i + PAIRS_AT_ONCE)
                 most = np.minimum(own.points[asks[some]], tops[at[some]]).sum(axis=1, dtype=np.int64)
                 near[some] = most * (100 + percent) >= both[some] * percent
-            asks, at = asks[near], at[near]
+                score[some] = most / both[some]
+            asks, at, score = asks[near], at[near], score[near]
             if depth:
                 asks, at = np.repeat(asks, FANOUT), (at[:, None] * FANOUT + np.arange(FANOUT)).ravel()
                 inside = at < len(levels[depth - 1][0])
                 asks, at = asks[inside], at[inside]
+        if nearest:
+            order = np.lexsort((-score, asks))
+            best = order[np.unique(asks[order], return_index=True)[1]]
+            asks, at = asks[best], at[best]
         found.append(np.stack([own.rows[asks], sets.rows[at]]))
     return found
 
@@ -167,7 +176,7 @@ def meet_first(pairs: np.ndarray, bucket: np.ndarray, buckets: pa.ListArray) ->
     return names[first] == bucket[pairs[0]]
 
 
-def search_run(rows: pa.Table, percent: int) -> pa.RecordBatch:
+def search_run(rows: pa.Table, percent: int, nearest: bool) -> pa.RecordBatch:
     """Pairs `a` < `b` that may be similar, from whole buckets."""
     place = np.stack([rows.column(c).to_numpy() for c in ("bucket", "x", "y")])
     cells = np.concatenate([[0], np.cumsum((place[:, 1:] != place[:, :-1]).any(axis=0))])
@@ -186,7 +195,7 @@ def search_run(rows: pa.Table, percent: int) -> pa.RecordBatch:
             least = min(width, other)
             if max(width, other) <= 2 * least:  # similar sets have similar sizes; the finer points are folded
                 a, b = (s._replace(points=s.points.reshape(len(s.points), -1, least).sum(axis=1, dtype=np.uint16)) for s in (sets, asking))
-                found += search_tree(a, Sets(*(column[marked] for column in b)), percent)
+                found += search_tree(a, Sets(*(column[marked] for column in b)), percent, nearest)
     pairs = np.concatenate(found, axis=1)
     if pairs.size and rows.column("buckets").null_count == 0:
         steps = [pairs[:, i : i + PAIRS_AT_ONCE] for i in range(0, pairs.shape[1], PAIRS_AT_ONCE)]
@@ -195,10 +204,11 @@ def search_run(rows: pa.Table, percent: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["a", "b"])
 
 
-def search(members: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+def search(members: DataFrame, nodes: DataFrame, percent: int, nearest: bool = False) -> DataFrame:
     """Pairs that the trees find among `members` (bucket, x, y, node, root, asks, buckets).
 
     Where `buckets` lists the buckets of a set, a pair is told only in the first that both are in.
+    With `nearest`, each set that asks has a few pairs at most, the likeliest.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -210,10 +220,10 @@ def search(members: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
                 place = np.stack([rows.column(c).to_numpy() for c in ("bucket", "x", "y")])
                 ends = np.flatnonzero((place[:, 1:] != place[:, :-1]).any(axis=0))
                 if len(ends):  # the last bucket may go on in the next batch
-                    yield search_run(rows.slice(0, ends[-1] + 1), percent)
+                    yield search_run(rows.slice(0, ends[-1] + 1), percent, nearest)
                     held = rows.slice(ends[-1] + 1).to_batches()
         if held:
-            yield search_run(pa.Table.from_batches(held), percent)
+            yield search_run(pa.Table.from_batches(held), percent, nearest)
 
     rows = members.join(nodes, "node").withColumn("buckets", F.filter("buckets", lambda b: b <= F.col("bucket")))
     rows = rows.repartition("bucket", "x", "y").sortWithinPartitions("bucket", "x", "y")
@@ -222,10 +232,52 @@ def search(members: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
 
 def parts(members: DataFrame) -> DataFrame:
     """Members with the number of `parts` that their bucket is searched in, and their `own` part."""
-    count = members.groupBy("bucket").agg(F.ceil(F.count("*") / CELL_SETS).cast("int").alias("parts"))
+    count = members.groupBy("bucket").agg(F.count("*").alias("sets")).where("sets > 1")
+    count = count.select("bucket", F.ceil(F.col("sets") / CELL_SETS).cast("int").alias("parts"))
     return members.join(count, "bucket").withColumn("own", F.pmod(F.xxhash64("node"), "parts").cast("int"))
 
 
+def fitting(size: str, other: str, percent: int) -> Column:
+    """Whether sets of these sizes can have the wanted similarity."""
+    return F.least(size, other).cast("long") * 100 >= F.greatest(size, other).cast("long") * percent
+
+
+def shared_buckets(profile: DataFrame, percent: int) -> DataFrame:
+    """`bucket`, `node`, `n` and the `smallest` node of the bucket with its size, where different sets meet.
+
+    Sets too different in size to be similar, with none between them, are in different buckets.
+    """
+    keys = profile.where("node is not null").select("node", "n", F.explode("keys").alias("key"))
+    by_size = Window.partitionBy("key").orderBy("n")
+    whole = by_size.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    met = keys.select("*", F.min("node").over(whole).alias("low"), F.max("node").over(whole).alias("high"), F.lag("n").over(by_size).alias("before"))
+    gap = F.when(fitting("before", "n", percent), 0).otherwise(1)
+    runs = met.where("low <> high").withColumn("run", F.sum(gap).over(by_size.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    run = Window.partitionBy("key", "run")
+    runs = runs.select("*", F.min(F.struct("node", "n")).over(run).alias("smallest"), F.max("node").over(run).alias("other"))
+    return runs.where("smallest.node <> other").select(F.xxhash64("key", "run").alias("bucket"), "node", "n", "smallest")
+
+
+def still_open(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """`bucket`, `node`, `root` and the number of `sets` where a bucket has different roots.
+
+    Buckets with the same sets are one.
+    """
+    rooted = members.select("bucket", "node").distinct().join(roots, "node", "left")
+    rooted = rooted.select("bucket", "node", F.coalesce("root", "node").alias("root")).checkpoint()
+    content = rooted.groupBy("bucket").agg(
+        F.count("*").alias("sets"), F.bit_xor(F.xxhash64("node")).alias("content"), F.min("root").alias("low"), F.max("root").alias("high")
+    )
+    content = content.where("sets > 2 and low <> high").groupBy("sets", "content", "low", "high").agg(F.min("bucket").alias("bucket"))
+    return rooted.join(content.select("bucket", "sets"), "bucket").checkpoint()
+
+
+def all_ask(members: DataFrame) -> DataFrame:
+    """Members for a search in which every set of a bucket asks, part against part."""
+    met = parts(members.select("bucket", "node", "root")).withColumn("with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    return met.select("bucket", F.least("own", "with").alias("x"), F.greatest("own", "with").alias("y"), "node", "root", F.lit(True).alias("asks"))
+
+
 def similar(pairs: DataFrame, docs: DataFrame, profile: DataFrame, percent: int) -> DataFrame:
     """The pairs whose sets have the wanted similarity, by comparing all shingles."""
     asked = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
@@ -262,30 +314,27 @@ def linked_documents(
     profile = profiles(docs, percent).checkpoint()
     nodes = profile.where("node is not null").groupBy("node").agg(F.first("n").alias("n"), F.first("point").alias("point"))
 
-    keys = profile.where("node is not null").select("node", F.explode("keys").alias("bucket"))
-    shared = keys.groupBy("bucket").agg(F.min("node").alias("smallest"), F.max("node").alias("other")).where("smallest <> other")
-    members = keys.join(shared.drop("other"), "bucket").checkpoint()
+    members = shared_buckets(profile, percent).checkpoint()
+    unlisted = F.lit(None).cast("array<long>").alias("buckets")
 
     # Every bucket's smallest set asks; buckets with the same smallest set are one.
-    met = members.select(F.col("smallest").alias("bucket"), "node").distinct()
+    met = members.where(fitting("n", "smallest.n", percent)).select(F.col("smallest.node").alias("bucket"), "node").distinct()
     place = F.when(F.col("node") == F.col("bucket"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array("own"))
-    first = parts(met).select("bucket", F.explode(place).alias("x"), F.lit(0).alias("y"), "node", F.col("node").alias("root"), F.expr("node = bucket").alias("asks"), F.lit(None).cast("array<long>").alias("buckets"))
+    first = parts(met).select("bucket", F.explode(place).alias("x"), F.lit(0).alias("y"), "node", F.col("node").alias("root"), F.expr("node = bucket").alias("asks"), unlisted)
     links = similar(search(first, nodes, percent).checkpoint(), docs, profile, percent).checkpoint()
     roots = components(links)
 
-    # Where a bucket still has different roots, every set asks. Buckets with the same sets are searched once.
-    rooted = members.select("bucket", "node").distinct().join(roots, "node", "left")
-    rooted = rooted.select("bucket", "node", F.coalesce("root", "node").alias("root")).checkpoint()
-    content = rooted.groupBy("bucket").agg(
-        F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("sets"), F.min("root").alias("low"), F.max("root").alias("high")
-    )
-    open_buckets = content.where("n > 2 and low <> high").groupBy("n", "sets", "low", "high").agg(F.min("bucket").alias("bucket"))
-    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    rest = rooted.join(open_buckets.select("bucket"), "bucket").checkpoint()
+    # In a large group of near copies, one link for each set saves comparing nearly all with all.
+    rest = still_open(members, roots)
+    crowded = rest.where(F.col("sets") > CROWD)
+    if not crowded.isEmpty():
+        nearest = search(all_ask(crowded).select("*", unlisted), nodes, percent, nearest=True).checkpoint()
+        roots = join_parts(roots, similar(nearest, docs, profile, percent).checkpoint())
+        rest = still_open(rest, roots)
+
+    # Where a bucket still has different roots, every set asks for all others.
     listed = rest.groupBy("node").agg(F.collect_set("bucket").alias("buckets"))
-    rest = parts(rest).withColumn("with", other)
-    rest = rest.select("bucket", F.least("own", "with").alias("x"), F.greatest("own", "with").alias("y"), "node", "root", F.lit(True).alias("asks"))
-    more = similar(search(rest, nodes.join(listed, "node"), percent).checkpoint(), docs, profile, percent).checkpoint()
+    more = similar(search(all_ask(rest), nodes.join(listed, "node"), percent).checkpoint(), docs, profile, percent).checkpoint()
     roots = join_parts(roots, more)
 
     rows = profile.select("id", "node", "n").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")).checkpoint()

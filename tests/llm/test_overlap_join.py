@@ -61,6 +61,35 @@ def test_large_buckets_are_searched_in_parts(spark, monkeypatch):
     assert sorted(map(tuple, linked_documents(docs).collect())) == sorted(plain_links(rows))
 
 
+def test_crowded_buckets_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(overlap_join, "CROWD", 2)
+    rows = made_up(4)
+    docs = spark.createDataFrame([(*r, "x", 0) for r in rows], SCHEMA)
+    assert sorted(map(tuple, linked_documents(docs).collect())) == sorted(plain_links(rows))
+
+
+def test_candidates_grow_with_a_group_not_with_its_square(spark, monkeypatch):
+    """Copies of one text with changed words, made up so that many pairs are just below the limit."""
+    pick = random.Random(5)
+    base = [f"w{i}" for i in range(150)]
+    rows = []
+    for i in range(600):
+        words = list(base)
+        for _ in range(pick.choice([1, 2, 3, 4])):
+            words[pick.randrange(len(words))] = f"N{pick.random()}"
+        rows.append((i, " ".join(words)))
+    compared, similar = [], overlap_join.similar
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return similar(pairs, *rest)
+
+    monkeypatch.setattr(overlap_join, "similar", counted)
+    docs = spark.createDataFrame([(*r, "x", 0) for r in rows], SCHEMA)
+    assert sorted(map(tuple, linked_documents(docs).collect())) == sorted(plain_links(rows))
+    assert sum(compared) < 20 * len(rows), compared
+
+
 def test_tree_finds_all_pairs_within_the_bound():
     pick = np.random.default_rng(1)
     n = 700
