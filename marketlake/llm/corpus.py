@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 import os
+import sys
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -26,8 +28,11 @@ def bound_batches(spark: SparkSession) -> None:
 
 
 def release_unused() -> None:
-    """Give Arrow's freed memory back: workers live on after a task, beside the executor."""
+    """Give freed memory back to the system: workers live on after a task, beside the executor."""
     pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None) if sys.platform == "linux" else None
+    if trim is not None:  # only glibc keeps what numpy frees
+        trim(0)
 
 
 def text_slices(

@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from marketlake.llm.corpus import release_unused, table, unused_name
-from marketlake.llm.words import Words, mix, run_hashes, split_words, text_of_words
+from marketlake.llm.words import Words, mix, run_hashes, split_words, text_groups, text_of_words
 
 WINDOW = 20
 # Words per symbol after each round: doubled words, pairs, pairs of pairs.
@@ -85,15 +85,14 @@ def name_pairs(symbols: Symbols, most_words: int, turn: int) -> Symbols:
     return join_right(symbols, pair, mix(names[pair] * np.uint64(0xA0761D6478BD642F) + names[after]))
 
 
-def symbol_edges(words: Words) -> np.ndarray:
+def symbol_edges(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """First words of last-round symbols that have their whole context in the text."""
-    texts = text_of_words(words.counts).astype(np.int32)  # narrow types halve the memory of the rounds
-    count = len(words.hashes)
-    symbols = Symbols(words.hashes, np.arange(count, dtype=np.int32), np.ones(count, np.int8), texts)
+    texts = text_of_words(counts)
+    symbols = Symbols(hashes, np.arange(len(hashes)), np.ones(len(hashes), np.int8), texts)
     symbols = name_pairs(name_pairs(name_runs(symbols), PAIR_WORDS, 7), LAST_WORDS, 23)
-    ends = np.cumsum(words.counts)
+    ends = np.cumsum(counts)
     edges, text = symbols.firsts, symbols.texts
-    whole = (edges - (ends - words.counts)[text] >= CONTEXT) & (ends[text] - edges >= CONTEXT)
+    whole = (edges - (ends - counts)[text] >= CONTEXT) & (ends[text] - edges >= CONTEXT)
     return edges[whole]
 
 
@@ -102,6 +101,19 @@ def bucket_of(names: np.ndarray, buckets: int) -> np.ndarray:
     return ((names >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
 
 
+def distinct(names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct names and the place of each name among them, in half the memory of `np.unique`."""
+    order = np.argsort(names)
+    ranked = names[order]
+    new = np.ones(len(names), bool)
+    new[1:] = ranked[1:] != ranked[:-1]
+    ranked = ranked[new]
+    at = np.zeros(len(names), np.int32)
+    at[order] = np.cumsum(new, dtype=np.int32)
+    at -= 1
+    return ranked, at
+
+
 class Block:
     """The words of one block, and what the directory has answered so far."""
 
@@ -111,10 +123,15 @@ class Block:
         self.words = split_words(texts.chunk(0) if texts.num_chunks else pa.array([], texts.type))
         ids = self.docs.column(id_column)
         self.order = pc.rank(ids, "ascending", null_placement="at_end", tiebreaker="dense").to_numpy().astype(np.int64)
-        self.edges = symbol_edges(self.words)
+        # No symbol reaches beyond its text, so a few texts at a time give the same edges.
+        found = [
+            inside.start + symbol_edges(self.words.hashes[inside], self.words.counts[texts])
+            for texts, inside in text_groups(self.words.counts)
+        ]
+        self.edges = np.concatenate([np.zeros(0, np.int64), *found])
         names = run_hashes(self.words.hashes, self.edges - CONTEXT, self.edges + CONTEXT)
-        self.edge_names, self.edge_at, uses = np.unique(names, return_inverse=True, return_counts=True)
-        self.edge_shared = uses > 1
+        self.edge_names, self.edge_at = distinct(names)
+        self.edge_shared = np.bincount(self.edge_at, minlength=len(self.edge_names)) > 1
 
     def answered(self, answers: pa.Table, step: int, names: np.ndarray) -> np.ndarray:
         """The directory's bits for sorted names."""
@@ -129,16 +146,16 @@ class Block:
     def find_windows(self, answers: pa.Table) -> None:
         """Windows in which every edge occurs elsewhere too."""
         shared = self.edge_shared | self.answered(answers, 1, self.edge_names)
-        own = np.zeros(len(self.words.hashes) + 1, np.int64)
+        own = np.zeros(len(self.words.hashes) + 1, np.int32)  # a block has fewer than 2**31 bytes
         own[self.edges + 1] = ~shared[self.edge_at]
-        own = np.cumsum(own)  # edges found nowhere else, before each word
+        own = np.cumsum(own, dtype=np.int32)  # edges found nowhere else, before each word
         firsts = np.cumsum(self.words.counts) - self.words.counts
         n = np.maximum(self.words.counts - WINDOW + 1, 0)
-        starts = np.arange(n.sum()) + np.repeat(firsts - (np.cumsum(n) - n), n)
+        starts = np.arange(n.sum(), dtype=np.int32) + np.repeat((firsts - (np.cumsum(n) - n)).astype(np.int32), n)
         starts = starts[own[starts + WINDOW - CONTEXT + 1] == own[starts + CONTEXT]]
         self.starts = starts
         hashes = run_hashes(self.words.hashes, starts, starts + WINDOW)
-        self.window_names, self.window_at = np.unique(hashes, return_inverse=True)
+        self.window_names, self.window_at = distinct(hashes)
 
     def covered(self, answers: pa.Table) -> np.ndarray:
         """Words inside a window that also starts earlier."""
@@ -149,10 +166,10 @@ class Block:
         first = np.full(len(self.window_names), np.iinfo(np.int64).max)
         np.minimum.at(first, self.window_at, place)
         repeats = self.starts[earlier[self.window_at] | (place > first[self.window_at])]
-        depth = np.zeros(len(self.words.hashes) + 1, np.int64)
+        depth = np.zeros(len(self.words.hashes) + 1, np.int32)
         np.add.at(depth, repeats, 1)
         np.add.at(depth, repeats + WINDOW, -1)
-        return np.cumsum(depth)[:-1] > 0
+        return np.cumsum(depth, dtype=np.int32)[:-1] > 0
 
     def packed(self, block: int, names: np.ndarray, kind: type) -> pa.Table:
         """Names for the directory, one row per bucket that gets any."""
@@ -167,8 +184,8 @@ class Block:
         })
 
 
-def joined_words(words: Words, kept: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-    """Kept words of each text joined by one space, and their counts."""
+def joined_few(words: Words, kept: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """`joined_words` of a few texts."""
     texts = text_of_words(words.counts)[kept]
     counts = np.bincount(texts, minlength=len(words.counts))
     starts, ends = words.starts[kept], words.ends[kept]
@@ -190,6 +207,19 @@ def joined_words(words: Words, kept: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     return pa.LargeStringArray.from_buffers(len(sizes), *buffers[1:]).cast(pa.string()), counts
 
 
+def joined_words(words: Words, kept: np.ndarray) -> tuple[pa.ChunkedArray, np.ndarray]:
+    """Kept words of each text joined by one space, and their counts."""
+    parts, counts = [], [np.zeros(0, np.int64)]
+    for texts, inside in text_groups(words.counts):
+        starts, ends = words.starts[inside], words.ends[inside]
+        low, high = (starts[0], ends[-1]) if len(starts) else (0, 0)
+        few = Words(words.hashes[inside], words.counts[texts], starts - low, ends - low, words.data[low:high])
+        part, count = joined_few(few, kept[inside])
+        parts.append(part)
+        counts.append(count)
+    return pa.chunked_array(parts, pa.string()), np.concatenate(counts)
+
+
 def directory(step: int) -> Callable[[pa.Table], pa.Table]:
     """Answers for one bucket: names that another block has (1) or an earlier one (2)."""
     kind = np.uint32 if step == 1 else np.uint64

@@ -7,6 +7,7 @@ hashes in every task, since nothing but the bytes goes into them.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -17,7 +18,7 @@ BASE = 0x9E3779B97F4A7C15 | 5
 INVERSE = pow(BASE, -1, 2**64)
 _rng = np.random.default_rng(20)
 BYTE_VALUES = _rng.integers(1, 2**63, 256, dtype=np.uint64)
-STRETCH = 1 << 18  # bytes hashed at once
+STRETCH = 1 << 18  # bytes or words hashed at once
 KEPT_BITS = 19  # tables of powers up to this size stay in memory
 IS_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 
@@ -53,11 +54,24 @@ def powers(base: int, count: int) -> np.ndarray:
     return (_powers if bits == KEPT_BITS else _powers.__wrapped__)(base, bits)[:count]
 
 
-def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hash of each run values[start:end], whatever its place."""
-    sums = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * powers(BASE, len(values)), out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * powers(INVERSE, len(values) + 1)[starts] + (ends - starts).astype(np.uint64))
+def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, table: np.ndarray | None = None) -> np.ndarray:
+    """Hash of each run values[start:end], whatever its place; starts ascend.
+
+    With a `table`, values are places in it. A stretch of values is worked on
+    at a time, so the working arrays do not grow with the batch.
+    """
+    hashes = np.zeros(len(starts), np.uint64)
+    cuts = np.searchsorted(starts, np.arange(0, len(values) + STRETCH + 1, STRETCH))
+    for a, b in zip(cuts, cuts[1:], strict=False):
+        if a < b:
+            low = starts[a]
+            part = values[low : ends[a:b].max()]
+            part = part if table is None else table[part]
+            sums = np.zeros(len(part) + 1, np.uint64)
+            np.cumsum(part * powers(BASE, len(part)), out=sums[1:])
+            first, last = starts[a:b] - low, ends[a:b] - low
+            hashes[a:b] = mix((sums[last] - sums[first]) * powers(INVERSE, len(part) + 1)[first] + (last - first).astype(np.uint64))
+    return hashes
 
 
 def split_words(texts: pa.Array) -> Words:
@@ -76,13 +90,7 @@ def split_words(texts: pa.Array) -> Words:
     starting[edges] = inside[edges]  # words end with their text
     ending[edges - 1] = inside[edges - 1]
     starts, ends = np.flatnonzero(starting), np.flatnonzero(ending) + 1
-    hashes = np.zeros(len(starts), np.uint64)
-    cuts = np.searchsorted(starts, np.arange(0, len(data) + STRETCH, STRETCH))
-    for a, b in zip(cuts, cuts[1:], strict=False):  # a stretch of bytes at a time
-        if a < b:
-            low = starts[a]
-            values = BYTE_VALUES[data[low : ends[b - 1]]]
-            hashes[a:b] = run_hashes(values, starts[a:b] - low, ends[a:b] - low)
+    hashes = run_hashes(data, starts, ends, BYTE_VALUES)
     return Words(hashes, np.diff(np.searchsorted(starts, offsets)), starts, ends, data)
 
 
@@ -91,6 +99,16 @@ def text_of_words(counts: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(counts)), counts)
 
 
+def text_groups(counts: np.ndarray) -> Iterator[tuple[slice, slice]]:
+    """Neighbouring whole texts with about `STRETCH` words together, and their words."""
+    ends = np.cumsum(counts)
+    text, word = 0, 0
+    while text < len(counts):
+        last = max(text + 1, int(np.searchsorted(ends, word + STRETCH, "right")))
+        yield slice(text, last), slice(word, int(ends[last - 1]))
+        text, word = last, int(ends[last - 1])
+
+
 def window_hashes(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
     """First words, and hashes, of all windows of `length` words inside one text."""
     firsts = np.cumsum(words.counts) - words.counts

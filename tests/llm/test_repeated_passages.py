@@ -2,10 +2,13 @@
 
 import random
 import re
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from marketlake.llm.repeated_passages import WINDOW, remove_repeats
+from marketlake.llm.repeated_passages import WINDOW, Block, directory, joined_words, remove_repeats
 
 
 def brute_force(rows):
@@ -59,3 +62,22 @@ def test_large_ids_beside_a_null_id(spark):
 
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_a_block_takes_little_memory_for_its_text():
+    pick = random.Random(3)
+    passage = " ".join(f"word{pick.randint(0, 999)}" for _ in range(1000))
+    texts = [passage] * 1000  # made up: every window has copies, so all of them are looked up
+    size = sum(map(len, texts))
+    rows = pa.table({"id": range(len(texts)), "text": texts})
+    tracemalloc.start()
+    try:
+        block = Block(rows, "id", "text", 1)
+        answers = directory(1)(block.packed(0, block.edge_names, np.uint32))
+        block.find_windows(answers)
+        kept = joined_words(block.words, ~block.covered(answers))[0]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert kept.to_pylist() == [passage] + [""] * 999
+    assert peak < 11 * size
